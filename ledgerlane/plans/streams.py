@@ -134,20 +134,7 @@ def compact_latest_totals(spark: SparkSession, table: str, out: str) -> None:
     read_latest_totals(spark, table).write.mode("overwrite").parquet(out)
 
 
-def publish_periodic_report(spark: SparkSession, source: str, work: str,
-                            settings: PaneSettings = TEN_SECOND_PANES, *,
-                            clock: str = COLUMN_CLOCK, close_input: bool = True,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Write every pane as a report line, one text file per window and pane index.
-
-    Text goes to ``<work>/report/batch_id=<n>/window_start_ms=<ms>/pane_index=<i>/``
-    and a typed log of the same panes to ``<work>/log``.  Returns the log:
-    ``window_start, window_end, from_account_id, pane_index, timing, value``.
-    """
-    session.use_utc(spark)
-    stream = _validated_stream(spark, source, work, close_input, max_files_per_trigger)
-    panes = (jobs.pane_stream(stream, settings, clock=clock)
-             .withColumn("value", fmt.periodic_line()))
+def _periodic_report_writer(work: str):
     report, log = f"{work}/report", f"{work}/log"
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -165,8 +152,52 @@ def publish_periodic_report(spark: SparkSession, source: str, work: str,
         finally:
             batch.unpersist()
 
-    jobs.run_batches(panes, write, f"{work}/checkpoint", output_mode="append")
-    return jobs.read_batch_folders(spark, log).drop(jobs.BATCH_COLUMN)
+    return write
+
+
+def _periodic_report_panes(spark: SparkSession, source: str, work: str, settings: PaneSettings,
+                           clock: str, close_input: bool,
+                           max_files_per_trigger: int | None) -> DataFrame:
+    session.use_utc(spark)
+    stream = _validated_stream(spark, source, work, close_input, max_files_per_trigger)
+    return (jobs.pane_stream(stream, settings, clock=clock)
+            .withColumn("value", fmt.periodic_line()))
+
+
+def publish_periodic_report(spark: SparkSession, source: str, work: str,
+                            settings: PaneSettings = TEN_SECOND_PANES, *,
+                            clock: str = COLUMN_CLOCK, close_input: bool = True,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Write every pane as a report line, one text file per window and pane index.
+
+    Text goes to ``<work>/report/batch_id=<n>/window_start_ms=<ms>/pane_index=<i>/``
+    and a typed log of the same panes to ``<work>/log``.  Returns the log:
+    ``window_start, window_end, from_account_id, pane_index, timing, value``.
+    """
+    panes = _periodic_report_panes(spark, source, work, settings, clock, close_input,
+                                   max_files_per_trigger)
+    jobs.run_batches(panes, _periodic_report_writer(work), f"{work}/checkpoint",
+                     output_mode="append")
+    return read_periodic_report(spark, work)
+
+
+def start_periodic_report(spark: SparkSession, source: str, work: str,
+                          settings: PaneSettings = TEN_SECOND_PANES, *,
+                          clock: str = COLUMN_CLOCK, trigger: str = "1 second"):
+    """Start the periodic report as a live query (micro-batch every ``trigger``); returns it.
+
+    With ``clock="wall"`` early and late panes fire by processing time, as
+    in a live deployment where rows are stamped when they happen.
+    """
+    panes = _periodic_report_panes(spark, source, work, settings, clock, False, None)
+    return (panes.writeStream.outputMode("append").foreachBatch(_periodic_report_writer(work))
+            .option("checkpointLocation", f"{work}/checkpoint")
+            .trigger(processingTime=trigger).start())
+
+
+def read_periodic_report(spark: SparkSession, work: str) -> DataFrame:
+    """The typed log of every pane a periodic report published."""
+    return jobs.read_batch_folders(spark, f"{work}/log").drop(jobs.BATCH_COLUMN)
 
 
 def publish_global_report(spark: SparkSession, source: str, work: str,

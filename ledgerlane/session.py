@@ -88,9 +88,19 @@ def _write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
         out.close()
 
 
-def is_directory(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` names a folder in its (Hadoop) file system."""
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` names an existing plain file in its (Hadoop) file system."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB: it spills to disk and is required by stateful processors."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(key, None) != ROCKSDB_PROVIDER:
+        spark.conf.set(key, ROCKSDB_PROVIDER)

@@ -48,7 +48,7 @@ def _read_folder(spark: SparkSession, path: str, max_files_per_trigger: int | No
     reader = spark.readStream.schema(schema.TRANSFER_STREAM)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if session.is_directory(spark, path):
+    if not session.is_file(spark, path):
         return reader.parquet(path)
     folder, _, name = path.rstrip("/").rpartition("/")
     return reader.option("pathGlobFilter", name).parquet(folder or ".")

@@ -40,6 +40,7 @@ def pane_stream(transfers: DataFrame, settings: PaneSettings, *, clock: str = CO
     ticks in the input move the clock and produce nothing.
     """
     session.ship_package(transfers.sparkSession)
+    session.use_rocksdb_state(transfers.sparkSession)
     size_ms = settings.size_ms
     if size_ms is None:
         window_ms = F.lit(0).cast("bigint")
