@@ -2,8 +2,10 @@
 
 Each job gets a work folder (checkpoint, outputs).  Running a job again on
 the same work folder resumes from its checkpoint: nothing already published
-is lost or published twice.  ``close_input=True`` appends a clock tick after
-the data so that a bounded replay ends with every pending pane published.
+is lost or published twice.  ``close_input=True`` appends a clock tick once
+the data is consumed, so that a bounded replay ends with every pending pane
+published; the tick folder is part of every pane job's plan, so a job can be
+stopped and resumed and closed later.
 """
 
 from __future__ import annotations
@@ -37,26 +39,40 @@ DAILY_PANES = PaneSettings(dt.timedelta(days=1), dt.timedelta(days=1),
 PANE_KEY = ["window_start", "from_account_id"]
 
 
-def _validated_stream(spark: SparkSession, source: str, work: str, close_input: bool,
+def _validated_stream(spark: SparkSession, source: str, work: str, *, with_ticks: bool,
                       max_files_per_trigger: int | None) -> DataFrame:
     ticks = None
-    if close_input:
+    if with_ticks:
         ticks = f"{work}/ticks"
-        stream_source.write_clock_tick(spark, ticks)
+        stream_source.ensure_folder(spark, ticks)
     raw = stream_source.read_transfer_stream(spark, source, ticks_path=ticks,
                                              max_files_per_trigger=max_files_per_trigger)
     return stream_source.reject_incomplete(raw)
 
 
+def _run_and_close(spark: SparkSession, work: str, close_input: bool, run) -> None:
+    """Run a replay over everything available; if closing, append a clock tick and run again.
+
+    The tick goes in only after the data is consumed, so it can never pass
+    data that is still waiting in the landing folder.
+    """
+    run()
+    if close_input:
+        stream_source.write_clock_tick(spark, f"{work}/ticks")
+        run()
+
+
 def publish_panes(spark: SparkSession, source: str, work: str, settings: PaneSettings, *,
                   clock: str = COLUMN_CLOCK, close_input: bool = True,
                   max_files_per_trigger: int | None = None,
                   salt_buckets: int = jobs.DEFAULT_SALT_BUCKETS) -> DataFrame:
     """Publish panes of the transfers under ``source`` to ``<work>/panes``; return all panes so far."""
     session.use_utc(spark)
-    stream = _validated_stream(spark, source, work, close_input, max_files_per_trigger)
+    stream = _validated_stream(spark, source, work, with_ticks=True,
+                               max_files_per_trigger=max_files_per_trigger)
     panes = jobs.pane_stream(stream, settings, clock=clock, salt_buckets=salt_buckets)
-    jobs.run_to_files(panes, f"{work}/panes", f"{work}/checkpoint")
+    _run_and_close(spark, work, close_input,
+                   lambda: jobs.run_to_files(panes, f"{work}/panes", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/panes")
 
 
@@ -72,7 +88,8 @@ def latest_pane_totals(panes: DataFrame) -> DataFrame:
 def publish_sender_totals(spark: SparkSession, source: str, work: str, *,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep all-time totals per sender up to date; return the latest published totals."""
-    stream = _validated_stream(spark, source, work, False, max_files_per_trigger)
+    stream = _validated_stream(spark, source, work, with_ticks=False,
+                               max_files_per_trigger=max_files_per_trigger)
     out = f"{work}/updates"
     jobs.run_batches(jobs.running_sender_totals(stream), jobs.batch_folder_writer(out),
                      f"{work}/checkpoint", output_mode="update")
@@ -86,7 +103,8 @@ def publish_event_time_totals(spark: SparkSession, source: str, work: str,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Windowed totals under an event-time watermark; return every published update."""
     session.use_utc(spark)
-    stream = _validated_stream(spark, source, work, False, max_files_per_trigger)
+    stream = _validated_stream(spark, source, work, with_ticks=False,
+                               max_files_per_trigger=max_files_per_trigger)
     out = f"{work}/updates"
     jobs.run_batches(jobs.event_time_totals(stream, window, lateness),
                      jobs.batch_folder_writer(out), f"{work}/checkpoint", output_mode="update")
@@ -106,7 +124,8 @@ def upsert_latest_totals(spark: SparkSession, source: str, work: str,
     row per key.
     """
     session.use_utc(spark)
-    stream = _validated_stream(spark, source, work, close_input, max_files_per_trigger)
+    stream = _validated_stream(spark, source, work, with_ticks=True,
+                               max_files_per_trigger=max_files_per_trigger)
     panes = jobs.pane_stream(stream, settings)
     table = f"{work}/latest_totals"
 
@@ -115,7 +134,9 @@ def upsert_latest_totals(spark: SparkSession, source: str, work: str,
                                                  "pane_index"))
         newest.write.mode("overwrite").parquet(f"{table}/{jobs.BATCH_COLUMN}={batch_id}")
 
-    jobs.run_batches(panes, merge, f"{work}/checkpoint", output_mode="append")
+    _run_and_close(spark, work, close_input,
+                   lambda: jobs.run_batches(panes, merge, f"{work}/checkpoint",
+                                            output_mode="append"))
     return read_latest_totals(spark, table)
 
 
@@ -156,10 +177,11 @@ def _periodic_report_writer(work: str):
 
 
 def _periodic_report_panes(spark: SparkSession, source: str, work: str, settings: PaneSettings,
-                           clock: str, close_input: bool,
+                           clock: str, with_ticks: bool,
                            max_files_per_trigger: int | None) -> DataFrame:
     session.use_utc(spark)
-    stream = _validated_stream(spark, source, work, close_input, max_files_per_trigger)
+    stream = _validated_stream(spark, source, work, with_ticks=with_ticks,
+                               max_files_per_trigger=max_files_per_trigger)
     return (jobs.pane_stream(stream, settings, clock=clock)
             .withColumn("value", fmt.periodic_line()))
 
@@ -174,10 +196,11 @@ def publish_periodic_report(spark: SparkSession, source: str, work: str,
     and a typed log of the same panes to ``<work>/log``.  Returns the log:
     ``window_start, window_end, from_account_id, pane_index, timing, value``.
     """
-    panes = _periodic_report_panes(spark, source, work, settings, clock, close_input,
+    panes = _periodic_report_panes(spark, source, work, settings, clock, True,
                                    max_files_per_trigger)
-    jobs.run_batches(panes, _periodic_report_writer(work), f"{work}/checkpoint",
-                     output_mode="append")
+    _run_and_close(spark, work, close_input,
+                   lambda: jobs.run_batches(panes, _periodic_report_writer(work),
+                                            f"{work}/checkpoint", output_mode="append"))
     return read_periodic_report(spark, work)
 
 
@@ -208,7 +231,8 @@ def publish_global_report(spark: SparkSession, source: str, work: str,
     Text lines go to ``<work>/report/batch_id=<n>``, a typed log to
     ``<work>/log``.  Returns ``from_account_id, pane_index, value``.
     """
-    stream = _validated_stream(spark, source, work, close_input, max_files_per_trigger)
+    stream = _validated_stream(spark, source, work, with_ticks=True,
+                               max_files_per_trigger=max_files_per_trigger)
     panes = (jobs.pane_stream(stream, settings)
              .select("from_account_id", "pane_index", fmt.global_line().alias("value")))
     report, log = f"{work}/report", f"{work}/log"
@@ -222,7 +246,9 @@ def publish_global_report(spark: SparkSession, source: str, work: str,
         finally:
             batch.unpersist()
 
-    jobs.run_batches(panes, write, f"{work}/checkpoint", output_mode="append")
+    _run_and_close(spark, work, close_input,
+                   lambda: jobs.run_batches(panes, write, f"{work}/checkpoint",
+                                            output_mode="append"))
     return jobs.read_batch_folders(spark, log).drop(jobs.BATCH_COLUMN)
 
 
@@ -233,7 +259,8 @@ def read_and_stamp(spark: SparkSession, source: str, work: str, *,
     Exactly-once through the file sink's log: a restart resumes where the
     last committed batch ended.
     """
-    stream = _validated_stream(spark, source, work, False, max_files_per_trigger)
+    stream = _validated_stream(spark, source, work, with_ticks=False,
+                               max_files_per_trigger=max_files_per_trigger)
     stamped = (stream_source.drop_clock_ticks(stream)
                .withColumn("event_time", tm.event_time("timestamp_ms")))
     jobs.run_to_files(stamped, f"{work}/transfers", f"{work}/checkpoint")

@@ -71,6 +71,12 @@ def drop_clock_ticks(stream: DataFrame) -> DataFrame:
     return stream.where(~is_clock_tick())
 
 
+def ensure_folder(spark: SparkSession, folder: str) -> None:
+    """Create an empty landing folder (schema only) unless one exists."""
+    if not session.path_exists(spark, folder):
+        spark.createDataFrame([], schema.TRANSFER_STREAM).write.parquet(folder)
+
+
 def write_clock_tick(spark: SparkSession, folder: str,
                      at: dt.datetime = END_OF_INPUT) -> None:
     """Append one clock-tick record at ``at`` to a landing folder."""
