@@ -27,7 +27,11 @@ from ledgerlane.sources import stream as stream_source
 from ledgerlane.streaming.panes import PaneSettings
 from ledgerlane.streaming.processor import COLUMN_CLOCK, PANE_ROWS, WALL_CLOCK, PaneProcessor
 
-DEFAULT_SALT_BUCKETS = 8
+# Windows of one sender are spread over this many processor keys.  More
+# buckets split a busy sender's backlog across more tasks on a replay, but
+# every extra key costs a Python callback per micro-batch; on a live stream a
+# micro-batch touches only a sender's current windows, so little is gained.
+DEFAULT_SALT_BUCKETS = 4
 BATCH_COLUMN = "batch_id"
 
 
