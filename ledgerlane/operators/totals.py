@@ -66,15 +66,16 @@ def reconcile_windows(transfers: DataFrame,
                       ms_col: str = "timestamp_ms") -> DataFrame:
     """Check each sender's windowed totals add up to their all-time total.
 
-    Per sender: ``all_time_total``, one ``<name>`` column per window size
-    holding the sum of that sender's window totals, and ``consistent``.
-
-    The window totals of every size are the ones :func:`window_totals`
-    reports.  The rows are scanned once: they are reduced to totals of the
-    finest window, and each coarser size is totalled from those (every size
-    must be a multiple of the finest, so a fine window lies in exactly one
-    coarse window).  The coarse aggregates and the per-sender sums then run
-    on the already reduced table.
+    Per sender: ``all_time_total`` (summed straight from the rows), one
+    ``<name>`` column per window size holding the sum of that sender's window
+    totals as :func:`window_totals` reports them, and ``consistent``.
+
+    Plan: the rows are reduced once to totals of the finest window, and each
+    coarser size is totalled from those (every size is a multiple of the
+    finest, so a fine window lies in exactly one coarse window).  The window
+    totals of all sizes and the raw amounts are then tagged, unioned and
+    folded by one aggregate per sender — no joins, and every shuffle carries
+    pre-aggregated rows.
     """
     sizes = sizes or {"ten_minute_sum": dt.timedelta(minutes=10),
                       "hourly_sum": dt.timedelta(hours=1),
@@ -86,14 +87,17 @@ def reconcile_windows(transfers: DataFrame,
     fine = (window_totals(transfers, finest, ms_col)
             .select("from_account_id", F.col("total_amount").alias("amount"),
                     F.unix_millis("window_start").alias("timestamp_ms")))
-    out = sender_totals(transfers).withColumnRenamed("total_amount", "all_time_total")
+    tagged = transfers.select("from_account_id", "amount", F.lit("all_time_total").alias("_of"))
     for name, size_ms in sizes_ms.items():
         windows = fine if size_ms == finest else window_totals(fine, size_ms).select(
             "from_account_id", F.col("total_amount").alias("amount"))
-        per_sender = windows.groupBy("from_account_id").agg(F.sum("amount").alias(name))
-        out = out.join(per_sender, "from_account_id", "full_outer")
+        tagged = tagged.unionByName(
+            windows.select("from_account_id", "amount", F.lit(name).alias("_of")))
+    names = ["all_time_total", *sizes_ms]
+    out = (tagged.groupBy("from_account_id")
+           .agg(*[F.sum(F.when(F.col("_of") == name, F.col("amount"))).alias(name)
+                  for name in names]))
     same = F.lit(True)
     for name in sizes_ms:
         same = same & F.coalesce(F.col(name) == F.col("all_time_total"), F.lit(False))
-    return out.select("from_account_id", "all_time_total", *sizes_ms.keys(),
-                      same.alias("consistent"))
+    return out.select("from_account_id", *names, same.alias("consistent"))
