@@ -110,8 +110,12 @@ def format_global_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- lateness ------------------------------------------------------------------------------
 
 def too_late_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Transfers that arrive after their 20-minute window's 60-minute grace period."""
-    return lateness.too_late_rows(_transfers(spark, tables_dir))
+    """Transfers that arrive after their 20-minute window's 60-minute grace period.
+
+    Streams the table and writes the dropped rows to a side table.
+    """
+    work = session.scratch_dir(spark, "too-late")
+    return streams.publish_too_late(spark, _stream_path(tables_dir), work)
 
 
 def late_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ledgerlane import session
 from ledgerlane.functions import format as fmt
 from ledgerlane.functions import time as tm
+from ledgerlane.operators import lateness as late_rows
 from ledgerlane.sources import stream as stream_source
 from ledgerlane.streaming import jobs
 from ledgerlane.streaming.panes import PaneSettings, all_time
@@ -45,9 +46,8 @@ def _validated_stream(spark: SparkSession, source: str, work: str, *, with_ticks
     if with_ticks:
         ticks = f"{work}/ticks"
         stream_source.ensure_folder(spark, ticks)
-    raw = stream_source.read_transfer_stream(spark, source, ticks_path=ticks,
-                                             max_files_per_trigger=max_files_per_trigger)
-    return stream_source.reject_incomplete(raw)
+    return stream_source.read_transfer_stream(spark, source, ticks_path=ticks,
+                                              max_files_per_trigger=max_files_per_trigger)
 
 
 def _run_and_close(spark: SparkSession, work: str, close_input: bool, run) -> None:
@@ -252,6 +252,24 @@ def publish_global_report(spark: SparkSession, source: str, work: str,
     return jobs.read_batch_folders(spark, log).drop(jobs.BATCH_COLUMN)
 
 
+def publish_too_late(spark: SparkSession, source: str, work: str,
+                     window: dt.timedelta = TWENTY_MINUTE_PANES.window,
+                     lateness: dt.timedelta = TWENTY_MINUTE_PANES.lateness, *,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Route the rows a windowed total drops as too late to a side table; return it.
+
+    The test is stateless (arrival at or after window end + grace period), so
+    it runs as a plain filter on the stream into the exactly-once file sink at
+    ``<work>/too_late``.
+    """
+    session.use_utc(spark)
+    stream = _validated_stream(spark, source, work, with_ticks=False,
+                               max_files_per_trigger=max_files_per_trigger)
+    dropped = late_rows.too_late_rows(stream_source.drop_clock_ticks(stream), window, lateness)
+    jobs.run_to_files(dropped, f"{work}/too_late", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/too_late")
+
+
 def read_and_stamp(spark: SparkSession, source: str, work: str, *,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Copy the stream to ``<work>/transfers`` with its event time; return everything copied.

@@ -1,19 +1,22 @@
 """Transfer streams read from a landing folder of parquet files.
 
-The schema is fixed.  A record with every field null except
-``arrival_time`` is a *clock tick*: it carries no transfer and only moves the
-stream clock forward.  A producer appends one (see :func:`write_clock_tick`)
-to close a bounded replay, so that every deadline the data arms is passed and
-every pending pane is published, or periodically on a quiet stream.  Any
-other record with a null sender, amount, event time or arrival time stops
-the query with an error.
+The schema is fixed.  Every transfer record must carry a sender, an
+amount, an event time and an arrival time; a record without one stops the
+query with an error.
+
+Clock ticks come from a separate folder: records there carry only an
+``arrival_time`` and move the stream clock forward without being transfers.
+A producer appends one (see :func:`write_clock_tick`) to close a bounded
+replay, so that every deadline the data arms is passed and every pending
+pane is published, or periodically on a quiet stream.  Streams carry an
+``is_tick`` column telling the two apart.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlane import schema, session
@@ -22,24 +25,23 @@ from ledgerlane import schema, session
 END_OF_INPUT = dt.datetime(9999, 12, 31, 23, 59, 59, tzinfo=dt.timezone.utc)
 
 
-def is_clock_tick() -> Column:
-    """True for clock-tick records."""
-    return (F.col("from_account_id").isNull() & F.col("to_account_id").isNull()
-            & F.col("amount").isNull() & F.col("timestamp_ms").isNull()
-            & F.col("arrival_time").isNotNull())
-
-
 def read_transfer_stream(spark: SparkSession, path: str, *,
                          max_files_per_trigger: int | None = None,
                          ticks_path: str | None = None) -> DataFrame:
-    """A stream of transfer records from a parquet file or folder, fixed schema.
+    """Validated transfer records from a parquet file or folder, plus ``is_tick``.
 
     ``ticks_path`` names a second folder whose clock ticks are merged in; a
     bounded replay puts its closing tick there after the data.
     """
-    stream = _read_folder(spark, path, max_files_per_trigger)
+    stream = reject_incomplete(_read_folder(spark, path, max_files_per_trigger))
+    stream = stream.withColumn("is_tick", F.lit(False))
     if ticks_path is not None:
-        stream = stream.unionByName(_read_folder(spark, ticks_path, None))
+        ticks = (_read_folder(spark, ticks_path, None)
+                 .where(F.col("arrival_time").isNotNull())
+                 .select(*[F.lit(None).cast(f.dataType).alias(f.name)
+                           for f in schema.TRANSFER_STREAM.fields if f.name != "arrival_time"],
+                         "arrival_time", F.lit(True).alias("is_tick")))
+        stream = stream.unionByName(ticks)
     return stream
 
 
@@ -55,20 +57,19 @@ def _read_folder(spark: SparkSession, path: str, max_files_per_trigger: int | No
 
 
 def reject_incomplete(stream: DataFrame) -> DataFrame:
-    """Stop the query on a record that lacks a required field and is not a clock tick."""
+    """Stop the query on a transfer record that lacks a required field."""
     required = ["from_account_id", "amount", "timestamp_ms", "arrival_time"]
     missing = F.lit(False)
     for name in required:
         missing = missing | F.col(name).isNull()
     message = F.concat(F.lit("transfer record without a required field: "),
                        F.to_json(F.struct(*[F.col(c) for c in stream.columns])))
-    bad = missing & ~is_clock_tick()
-    return stream.where(F.when(bad, F.raise_error(message)).otherwise(F.lit(True)))
+    return stream.where(F.when(missing, F.raise_error(message)).otherwise(F.lit(True)))
 
 
 def drop_clock_ticks(stream: DataFrame) -> DataFrame:
-    """Only the transfers of a stream."""
-    return stream.where(~is_clock_tick())
+    """Only the transfers of a stream, without the ``is_tick`` marker."""
+    return stream.where(~F.col("is_tick")).drop("is_tick")
 
 
 def ensure_folder(spark: SparkSession, folder: str) -> None:

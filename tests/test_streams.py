@@ -148,3 +148,22 @@ def test_upsert_keeps_one_current_total_per_window(spark, work):
     # Running the job again on the same work folder replays nothing new.
     again = streams.upsert_latest_totals(spark, landing, f"{work}/job", max_files_per_trigger=1)
     assert again.count() == table.count()
+
+
+def test_tick_shaped_transfer_is_rejected(spark, work):
+    # A record with only an arrival time in the data folder is a broken transfer.
+    rows = [("a", None, 5, BASE_MS, BASE_MS), (None, None, None, None, BASE_MS)]
+    _write_slices(spark, rows, f"{work}/landing", 1)
+    with pytest.raises(PySparkException, match="required field"):
+        streams.publish_panes(spark, f"{work}/landing", f"{work}/job", streams.TWENTY_MINUTE_PANES)
+
+
+def test_too_late_rows_go_to_a_side_table(spark, work):
+    rows = _rows(seed=17, n=120)
+    _write_slices(spark, rows, f"{work}/landing", 2)
+    side = streams.publish_too_late(spark, f"{work}/landing", f"{work}/job",
+                                    max_files_per_trigger=1)
+    size, grace = 20 * MINUTE, 60 * MINUTE
+    want = sorted((s, a, e) for s, _t, a, e, arr in rows if arr >= e - e % size + size + grace)
+    assert want
+    assert sorted((r.from_account_id, r.amount, r.timestamp_ms) for r in side.collect()) == want
