@@ -131,17 +131,19 @@ FROM transfer_stream
 """
 
 
-def pane_log_sql(size_ms: int, lateness_ms: int, early_ms: int, late_ms: int) -> str:
+def pane_log_sql(size_ms: int, lateness_ms: int, early_ms: int, late_ms: int,
+                 source: str = "transfer_stream") -> str:
     """Every pane of per-(window, sender) totals under the arrival clock, defined recursively.
 
-    Columns: window_start, window_end, from_account_id, total_amount, timing,
-    pane_index, is_last.
+    ``source`` is a table or parenthesised query with ``from_account_id,
+    amount, timestamp_ms, arrival_time``.  Columns: window_start, window_end,
+    from_account_id, total_amount, timing, pane_index, is_last.
     """
     return f"""
 WITH RECURSIVE stamped AS (
     SELECT from_account_id AS k, amount, (epoch_us(arrival_time) // 1000) AS a,
            {_ws('timestamp_ms', size_ms)} + {size_ms} AS e
-    FROM transfer_stream
+    FROM {source}
 ), kept AS (
     SELECT *, a >= e AS late, CASE WHEN a >= e THEN {late_ms} ELSE {early_ms} END AS delay
     FROM stamped WHERE a < e + {lateness_ms}
@@ -230,6 +232,11 @@ GROUP BY ws, from_account_id
 
 
 EVENTS_TEN_MINUTE_TOTALS = _events_window_totals(600_000)
+# Daily panes of the events-derived transfers: grace 1 day, early 6 h, late 3 h.
+EVENTS_PANE_LOG = pane_log_sql(
+    86_400_000, 86_400_000, 21_600_000, 10_800_000,
+    source=f"""(SELECT from_account_id, amount, (epoch_us(event_time) // 1000) AS timestamp_ms,
+                      arrival_time FROM ({EVENTS_TO_TRANSFERS}))""")
 EVENTS_DAILY_TOTALS = _events_window_totals(86_400_000)
 EVENTS_SENDER_TOTALS = f"""
 SELECT from_account_id, CAST(sum(amount) AS BIGINT) AS total_amount

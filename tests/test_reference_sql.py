@@ -22,3 +22,10 @@ def test_job_matches_reference_sql(spark, tables_root, name, scale):
     df = getattr(catalog, name)(spark, tables_dir)
     ok, message = compare(df, reference_sql.BY_JOB[name], tables_dir)
     assert ok, message
+
+
+def test_events_pane_log_matches_its_definition(spark, tables_root):
+    tables_dir = os.path.join(tables_root, "sf0.001")
+    df = catalog.events_pane_log(spark, tables_dir)
+    ok, message = compare(df, reference_sql.EVENTS_PANE_LOG, tables_dir)
+    assert ok, message
