@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ledgerlane import session
 from ledgerlane.functions import format as fmt
 from ledgerlane.operators import events as ev
-from ledgerlane.operators import ingest, lateness, totals
+from ledgerlane.operators import ingest, lateness, pane_backfill, totals
 from ledgerlane.plans import batch, streams
 from ledgerlane.sinks import text as text_sink
 from ledgerlane.sources import tables, text
@@ -274,6 +274,16 @@ def final_panes(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("window_start", "window_end", "from_account_id", "total_amount", "pane_index"))
 
 
+def pane_log_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20-minute pane log of the whole table computed as one batch job.
+
+    Same panes as the stream job; used to backfill history, where replaying
+    months through the stream processor would push every row through Python.
+    """
+    session.ship_package(spark)
+    return pane_backfill.backfill_panes(_transfers(spark, tables_dir), streams.TWENTY_MINUTE_PANES)
+
+
 def global_panes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-time totals published 10 minutes after each sender's first unreported transfer."""
     work = session.scratch_dir(spark, "global-panes")

@@ -333,6 +333,7 @@ BY_JOB = {
     "ten_second_stream_totals": TEN_SECOND_STREAM_TOTALS,
     "latest_totals_upsert": LATEST_TOTALS_UPSERT,
     "pane_log": PANE_LOG,
+    "pane_log_backfill": PANE_LOG,
     "early_panes": EARLY_PANES,
     "on_time_panes": ON_TIME_PANES,
     "late_panes": LATE_PANES,
