@@ -19,6 +19,7 @@ from ledgerlane import session
 from ledgerlane.functions import format as fmt
 from ledgerlane.functions import time as tm
 from ledgerlane.operators import lateness as late_rows
+from ledgerlane.sinks import text as text_sink
 from ledgerlane.sources import stream as stream_source
 from ledgerlane.streaming import jobs
 from ledgerlane.streaming.panes import PaneSettings, all_time
@@ -163,7 +164,8 @@ def _periodic_report_writer(work: str):
         try:
             (batch.select(F.unix_millis("window_start").alias("window_start_ms"), "pane_index",
                           "value")
-             .repartition("window_start_ms", "pane_index")
+             .repartition(text_sink.file_writer_tasks(batch.sparkSession),
+                          "window_start_ms", "pane_index")
              .write.mode("overwrite").option("lineSep", "\n").option("maxRecordsPerFile", 0)
              .partitionBy("window_start_ms", "pane_index")
              .text(f"{report}/{jobs.BATCH_COLUMN}={batch_id}"))
