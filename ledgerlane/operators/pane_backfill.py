@@ -67,57 +67,80 @@ def _group_panes(settings: PaneSettings, start: int, a: np.ndarray, running: np.
             for index, ((_, timing, last), j) in enumerate(zip(fired, upto))]
 
 
+class _Panes:
+    """Output columns of the panes found so far in one Arrow batch."""
+
+    def __init__(self) -> None:
+        self.cols = {"from_account_id": [], "window_start_ms": [], "total_amount": [],
+                     "timing": [], "pane_index": [], "is_last": []}
+
+    def add_group(self, settings: PaneSettings, sender, start: int, arrivals: np.ndarray,
+                  amounts: np.ndarray) -> None:
+        running = _running_totals(amounts)
+        for total, timing, index, last in _group_panes(settings, start, arrivals, running):
+            self.cols["from_account_id"].append(sender)
+            self.cols["window_start_ms"].append(start)
+            self.cols["total_amount"].append(total)
+            self.cols["timing"].append(timing)
+            self.cols["pane_index"].append(index)
+            self.cols["is_last"].append(last)
+
+    def frame(self) -> pd.DataFrame:
+        return pd.DataFrame(self.cols).astype({"window_start_ms": "int64", "total_amount": "int64",
+                                               "pane_index": "int64", "is_last": "bool"})
+
+
 def partition_panes(settings: PaneSettings):
     """A ``mapInPandas`` function over partitions sorted by (sender, window, arrival).
 
-    Every (sender, window) group is contiguous.  A group cut by the end of an
-    Arrow batch is carried into the next batch, so only one group at a time
-    is held beyond the current batch.
+    Every (sender, window) group is contiguous.  The group still open at the
+    end of an Arrow batch is kept as slices of its arrival and amount arrays
+    and joined once, when the next group starts, so a group spread over many
+    batches costs linear time and holds two numbers per millisecond.
     """
     def run(batches):
-        carry = None
+        open_key = None
+        open_a: list[np.ndarray] = []
+        open_x: list[np.ndarray] = []
         for batch in batches:
-            if carry is not None and len(carry):
-                batch = pd.concat([carry, batch], ignore_index=True)
             if not len(batch):
                 continue
             senders = batch["from_account_id"].to_numpy(dtype=object)
             starts = batch["_ws"].to_numpy(dtype=np.int64)
+            arrivals = batch["_a"].to_numpy(dtype=np.int64)
+            amounts = batch["_amount"].to_numpy(dtype=np.int64)
             new_group = np.ones(len(batch), dtype=bool)
             new_group[1:] = (senders[1:] != senders[:-1]) | (starts[1:] != starts[:-1])
+            if open_key is not None:
+                new_group[0] = (senders[0], int(starts[0])) != open_key
             heads = np.flatnonzero(new_group)
-            last_head = int(heads[-1])
-            carry = batch.iloc[last_head:]
-            yield _panes_frame(settings, batch.iloc[:last_head], heads[:-1])
-        if carry is not None and len(carry):
-            yield _panes_frame(settings, carry, np.array([0]))
+            if not len(heads):
+                open_a.append(arrivals)
+                open_x.append(amounts)
+                continue
+            panes = _Panes()
+            first = int(heads[0])
+            if open_key is not None:
+                open_a.append(arrivals[:first])
+                open_x.append(amounts[:first])
+                panes.add_group(settings, open_key[0], open_key[1], np.concatenate(open_a),
+                                np.concatenate(open_x))
+            for lo, hi in zip(heads[:-1], heads[1:]):
+                panes.add_group(settings, senders[lo], int(starts[lo]), arrivals[lo:hi],
+                                amounts[lo:hi])
+            last = int(heads[-1])
+            open_key = (senders[last], int(starts[last]))
+            open_a, open_x = [arrivals[last:]], [amounts[last:]]
+            yield panes.frame()
+        if open_key is not None:
+            panes = _Panes()
+            panes.add_group(settings, open_key[0], open_key[1], np.concatenate(open_a),
+                            np.concatenate(open_x))
+            yield panes.frame()
 
     return run
 
 
-def _panes_frame(settings: PaneSettings, rows: pd.DataFrame, heads: np.ndarray) -> pd.DataFrame:
-    out = {"from_account_id": [], "window_start_ms": [], "total_amount": [], "timing": [],
-           "pane_index": [], "is_last": []}
-    if len(rows):
-        senders = rows["from_account_id"].to_numpy(dtype=object)
-        starts = rows["_ws"].to_numpy(dtype=np.int64)
-        arrivals = rows["_a"].to_numpy(dtype=np.int64)
-        amounts = rows["_amount"].to_numpy(dtype=np.int64)
-        bounds = list(heads) + [len(rows)]
-        for lo, hi in zip(bounds[:-1], bounds[1:]):
-            running = _running_totals(amounts[lo:hi])
-            for total, timing, index, last in _group_panes(settings, int(starts[lo]),
-                                                            arrivals[lo:hi], running):
-                out["from_account_id"].append(senders[lo])
-                out["window_start_ms"].append(int(starts[lo]))
-                out["total_amount"].append(total)
-                out["timing"].append(timing)
-                out["pane_index"].append(index)
-                out["is_last"].append(last)
-    return pd.DataFrame(out).astype({"window_start_ms": "int64", "total_amount": "int64",
-                                     "pane_index": "int64", "is_last": "bool"})
-
-
 def backfill_panes(transfers: DataFrame, settings: PaneSettings) -> DataFrame:
     """Every pane of per-(sender, window) totals under the arrival clock, as a batch plan.
 

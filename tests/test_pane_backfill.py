@@ -97,3 +97,12 @@ def test_backfill_in_spark_with_tiny_arrow_batches(spark):
             (r.timing, r.pane_index, r.total_amount, r.is_last))
     got = {k: sorted(v, key=lambda p: p[1]) for k, v in got.items()}
     assert got == windowed_panes(rows, size, 60 * minute, 10 * minute, 5 * minute)
+
+
+def test_one_busy_window_over_many_batches_equals_one_batch():
+    # A sender with a row in every millisecond of a window and its grace
+    # period: one group of 80 rows per window length, cut into 1-row batches.
+    rows = [("busy", BASE, BASE + i, (i % 7) - 3) for i in range(80)]
+    frame = _per_ms_rows(rows, 20, 60)
+    assert len(frame) == 80
+    assert _walk(frame, list(range(80))) == _walk(frame, []) == windowed_panes(rows, 20, 60, 10, 5)
