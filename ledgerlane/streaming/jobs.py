@@ -19,7 +19,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ledgerlane import session
 from ledgerlane.functions import time as tm
@@ -138,13 +137,6 @@ def batch_folder_writer(out_dir: str, fmt: str = "parquet") -> Callable[[DataFra
     return write
 
 
-def latest_per_key(published: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """The newest row per key of an accumulating publication log (largest ``order``)."""
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
-    return (published.withColumn("_rank", F.row_number().over(w))
-            .where(F.col("_rank") == 1).drop("_rank"))
-
-
 def read_batch_folders(spark: SparkSession, out_dir: str) -> DataFrame:
     """Everything a :func:`batch_folder_writer` wrote, with its ``batch_id``."""
     return spark.read.option("basePath", out_dir).parquet(f"{out_dir}/{BATCH_COLUMN}=*")
