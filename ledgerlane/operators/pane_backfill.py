@@ -42,8 +42,9 @@ def _deadlines(arrivals: np.ndarray, delay: int) -> list[int]:
 
 def _running_totals(amounts: np.ndarray) -> np.ndarray:
     """Exact running sums; an error (like Spark's ANSI sum) if one leaves 64 bits."""
-    approx = np.cumsum(amounts.astype(np.float64))
-    if len(approx) and np.abs(approx).max() < 9.0e18:
+    # Every running sum is at most the sum of magnitudes; a float sum of
+    # non-negative numbers is accurate enough to tell when that bound is safe.
+    if float(np.abs(amounts.astype(np.float64)).sum()) < 9.0e18:
         return np.cumsum(amounts)
     exact = np.cumsum(amounts.astype(object))
     if max(exact) > INT64_MAX or min(exact) < INT64_MIN:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pandas as pd
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from panes_by_definition import windowed_panes
@@ -106,3 +108,11 @@ def test_one_busy_window_over_many_batches_equals_one_batch():
     frame = _per_ms_rows(rows, 20, 60)
     assert len(frame) == 80
     assert _walk(frame, list(range(80))) == _walk(frame, []) == windowed_panes(rows, 20, 60, 10, 5)
+
+
+def test_running_totals_are_exact_near_64_bits():
+    big = 2**62
+    amounts = np.array([big, -big, big, big - 1, -5], dtype=np.int64)
+    assert list(pane_backfill._running_totals(amounts)) == [big, 0, big, 2 * big - 1, 2 * big - 6]
+    with pytest.raises(ArithmeticError):
+        pane_backfill._running_totals(np.array([big, big], dtype=np.int64))
