@@ -3,10 +3,11 @@
 The stream processor sees every row in Python.  A backfill does not need
 to: a pane's total only depends on how much arrived by each millisecond, so
 rows are first summed per (sender, window, arrival ms) in the JVM (a partial
-aggregate before the shuffle), and only those sums reach Python.  Each
-(sender, window) group then holds at most one row per millisecond of the
-window and its grace period — bounded by time, not by data volume — and its
-deadlines are found with binary searches over the sorted arrival times.
+aggregate before the shuffle), and only those sums reach Python, sorted by
+(sender, window, arrival).  Each group is walked once in arrival order: its
+deadlines are found with binary searches, and only a running total, the
+pending deadline and the pane number are kept, so a group that spans many
+Arrow batches costs constant memory however long its window is.
 
 The panes are the same as the column-clock stream publishes (see
 ``ledgerlane.streaming.panes``); only windowed settings are supported, since
@@ -29,45 +30,18 @@ PANE_GROUP_ROWS = ("from_account_id string, window_start_ms bigint, total_amount
 INT64_MIN, INT64_MAX = -(2**63), 2**63 - 1
 
 
-def _deadlines(arrivals: np.ndarray, delay: int) -> list[int]:
-    """``t1 = a1 + delay``, then ``min(a > t) + delay`` over sorted ``arrivals``."""
-    out: list[int] = []
-    i = 0
-    while i < len(arrivals):
-        t = int(arrivals[i]) + delay
-        out.append(t)
-        i = int(np.searchsorted(arrivals, t, side="right"))
-    return out
-
-
-def _running_totals(amounts: np.ndarray) -> np.ndarray:
-    """Exact running sums; an error (like Spark's ANSI sum) if one leaves 64 bits."""
-    # Every running sum is at most the sum of magnitudes; a float sum of
-    # non-negative numbers is accurate enough to tell when that bound is safe.
-    if float(np.abs(amounts.astype(np.float64)).sum()) < 9.0e18:
-        return np.cumsum(amounts)
-    exact = np.cumsum(amounts.astype(object))
-    if max(exact) > INT64_MAX or min(exact) < INT64_MIN:
+def _running_totals(amounts: np.ndarray, base: int = 0) -> np.ndarray:
+    """Exact running sums of ``amounts`` after ``base``; an error (like ANSI sums) past 64 bits."""
+    # Every running sum is at most |base| plus the sum of magnitudes; a float
+    # sum of non-negative numbers is accurate enough to tell when that is safe.
+    if abs(base) + float(np.abs(amounts.astype(np.float64)).sum()) < 9.0e18:
+        return base + np.cumsum(amounts)
+    exact = base + np.cumsum(amounts.astype(object))
+    if len(exact) and (max(exact) > INT64_MAX or min(exact) < INT64_MIN):
         raise ArithmeticError("pane total overflows 64 bits")
     return exact.astype(np.int64)
 
 
-def _group_panes(settings: PaneSettings, start: int, a: np.ndarray, running: np.ndarray) -> list:
-    """Panes of one (sender, window) from its sorted arrival times and running totals."""
-    size, grace = settings.size_ms, settings.lateness_ms
-    end = start + size
-    split = int(np.searchsorted(a, end, side="left"))
-    on_time, late_rows = a[:split], a[split:]
-    fired = [(t, EARLY, False) for t in _deadlines(on_time, settings.early_ms) if t < end - 1]
-    if split:
-        fired.append((end - 1, ON_TIME, False))
-    fired += [(t, LATE, t >= end + grace - 1) for t in _deadlines(late_rows, settings.late_ms)]
-    fired.sort()
-    upto = np.searchsorted(a, [t for t, _, _ in fired], side="right") - 1
-    return [(int(running[j]), timing, index, last)
-            for index, ((_, timing, last), j) in enumerate(zip(fired, upto))]
-
-
 class _Panes:
     """Output columns of the panes found so far in one Arrow batch."""
 
@@ -75,34 +49,103 @@ class _Panes:
         self.cols = {"from_account_id": [], "window_start_ms": [], "total_amount": [],
                      "timing": [], "pane_index": [], "is_last": []}
 
-    def add_group(self, settings: PaneSettings, sender, start: int, arrivals: np.ndarray,
-                  amounts: np.ndarray) -> None:
-        running = _running_totals(amounts)
-        for total, timing, index, last in _group_panes(settings, start, arrivals, running):
-            self.cols["from_account_id"].append(sender)
-            self.cols["window_start_ms"].append(start)
-            self.cols["total_amount"].append(total)
-            self.cols["timing"].append(timing)
-            self.cols["pane_index"].append(index)
-            self.cols["is_last"].append(last)
+    def add(self, sender, start: int, total: int, timing: str, index: int, last: bool) -> None:
+        self.cols["from_account_id"].append(sender)
+        self.cols["window_start_ms"].append(start)
+        self.cols["total_amount"].append(total)
+        self.cols["timing"].append(timing)
+        self.cols["pane_index"].append(index)
+        self.cols["is_last"].append(last)
+
+    def __len__(self) -> int:
+        return len(self.cols["pane_index"])
 
     def frame(self) -> pd.DataFrame:
         return pd.DataFrame(self.cols).astype({"window_start_ms": "int64", "total_amount": "int64",
                                                "pane_index": "int64", "is_last": "bool"})
 
 
+class _GroupWalk:
+    """One (sender, window) group, fed its rows in arrival order, in one or more pieces.
+
+    On-time rows (``a < end``) run the early chain: the first row not yet
+    covered sets ``due = a + early``, and the first row after ``due`` shows
+    that the pane at ``due`` is complete.  When the on-time rows end, a
+    pending early pane is published, then the ``ON_TIME`` pane at ``end - 1``.
+    Late rows run the same chain with the late delay.
+    """
+
+    __slots__ = ("sender", "start", "end", "close", "early", "late", "total", "due", "in_late",
+                 "has_on_time", "index")
+
+    def __init__(self, settings: PaneSettings, sender, start: int) -> None:
+        self.sender, self.start = sender, start
+        self.end = start + settings.size_ms
+        self.close = self.end + settings.lateness_ms - 1
+        self.early, self.late = settings.early_ms, settings.late_ms
+        self.total = 0
+        self.due = None
+        self.in_late = False
+        self.has_on_time = False
+        self.index = 0
+
+    def _publish(self, out: _Panes, total: int, timing: str, last: bool) -> None:
+        out.add(self.sender, self.start, total, timing, self.index, last)
+        self.index += 1
+
+    def _fire(self, out: _Panes, total: int) -> None:
+        if self.in_late:
+            self._publish(out, total, LATE, self.due >= self.close)
+        elif self.due < self.end - 1:
+            self._publish(out, total, EARLY, False)
+        self.due = None
+
+    def _chain(self, out: _Panes, a: np.ndarray, x: np.ndarray) -> None:
+        delay = self.late if self.in_late else self.early
+        running = _running_totals(x, self.total)
+        i, n = 0, len(a)
+        while i < n:
+            if self.due is None:
+                self.due = int(a[i]) + delay
+            j = int(np.searchsorted(a, self.due, side="right"))
+            if j >= n:
+                break
+            self._fire(out, self.total if j == 0 else int(running[j - 1]))
+            i = j
+        self.total = int(running[-1])
+
+    def _end_on_time(self, out: _Panes) -> None:
+        if self.due is not None:
+            self._fire(out, self.total)
+        if self.has_on_time:
+            self._publish(out, self.total, ON_TIME, False)
+        self.in_late = True
+
+    def feed(self, out: _Panes, a: np.ndarray, x: np.ndarray) -> None:
+        split = int(np.searchsorted(a, self.end, side="left"))
+        if split:
+            self.has_on_time = True
+            self._chain(out, a[:split], x[:split])
+        if split < len(a):
+            if not self.in_late:
+                self._end_on_time(out)
+            self._chain(out, a[split:], x[split:])
+
+    def finish(self, out: _Panes) -> None:
+        if not self.in_late:
+            self._end_on_time(out)
+        elif self.due is not None:
+            self._fire(out, self.total)
+
+
 def partition_panes(settings: PaneSettings):
     """A ``mapInPandas`` function over partitions sorted by (sender, window, arrival).
 
     Every (sender, window) group is contiguous.  The group still open at the
-    end of an Arrow batch is kept as slices of its arrival and amount arrays
-    and joined once, when the next group starts, so a group spread over many
-    batches costs linear time and holds two numbers per millisecond.
+    end of an Arrow batch carries on into the next batch as its walk state.
     """
     def run(batches):
-        open_key = None
-        open_a: list[np.ndarray] = []
-        open_x: list[np.ndarray] = []
+        walk = None
         for batch in batches:
             if not len(batch):
                 continue
@@ -112,32 +155,24 @@ def partition_panes(settings: PaneSettings):
             amounts = batch["_amount"].to_numpy(dtype=np.int64)
             new_group = np.ones(len(batch), dtype=bool)
             new_group[1:] = (senders[1:] != senders[:-1]) | (starts[1:] != starts[:-1])
-            if open_key is not None:
-                new_group[0] = (senders[0], int(starts[0])) != open_key
-            heads = np.flatnonzero(new_group)
-            if not len(heads):
-                open_a.append(arrivals)
-                open_x.append(amounts)
-                continue
-            panes = _Panes()
-            first = int(heads[0])
-            if open_key is not None:
-                open_a.append(arrivals[:first])
-                open_x.append(amounts[:first])
-                panes.add_group(settings, open_key[0], open_key[1], np.concatenate(open_a),
-                                np.concatenate(open_x))
-            for lo, hi in zip(heads[:-1], heads[1:]):
-                panes.add_group(settings, senders[lo], int(starts[lo]), arrivals[lo:hi],
-                                amounts[lo:hi])
-            last = int(heads[-1])
-            open_key = (senders[last], int(starts[last]))
-            open_a, open_x = [arrivals[last:]], [amounts[last:]]
-            yield panes.frame()
-        if open_key is not None:
-            panes = _Panes()
-            panes.add_group(settings, open_key[0], open_key[1], np.concatenate(open_a),
-                            np.concatenate(open_x))
-            yield panes.frame()
+            if walk is not None:
+                new_group[0] = (senders[0], int(starts[0])) != (walk.sender, walk.start)
+            heads = np.flatnonzero(new_group).tolist()
+            bounds = heads + [len(batch)]
+            out = _Panes()
+            if walk is not None and bounds[0] > 0:
+                walk.feed(out, arrivals[:bounds[0]], amounts[:bounds[0]])
+            for lo, hi in zip(bounds[:-1], bounds[1:]):
+                if walk is not None:
+                    walk.finish(out)
+                walk = _GroupWalk(settings, senders[lo], int(starts[lo]))
+                walk.feed(out, arrivals[lo:hi], amounts[lo:hi])
+            if len(out):
+                yield out.frame()
+        if walk is not None:
+            out = _Panes()
+            walk.finish(out)
+            yield out.frame()
 
     return run
 

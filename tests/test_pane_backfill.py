@@ -31,12 +31,12 @@ def _per_ms_rows(rows, size, lateness):
                         columns=["from_account_id", "_ws", "_a", "_amount"])
 
 
-def _walk(frame: pd.DataFrame, cuts: list[int]) -> dict:
+def _walk(frame: pd.DataFrame, cuts: list[int], pane_settings: PaneSettings = SMALL) -> dict:
     """Run the partition walker over ``frame`` cut into batches at ``cuts``."""
     bounds = [0] + sorted(set(c for c in cuts if 0 < c < len(frame))) + [len(frame)]
     batches = [frame.iloc[lo:hi].reset_index(drop=True) for lo, hi in zip(bounds[:-1], bounds[1:])]
     out: dict = {}
-    for part in pane_backfill.partition_panes(SMALL)(iter(batches)):
+    for part in pane_backfill.partition_panes(pane_settings)(iter(batches)):
         for r in part.itertuples(index=False):
             out.setdefault((r.from_account_id, r.window_start_ms), []).append(
                 (r.timing, r.pane_index, r.total_amount, bool(r.is_last)))
@@ -56,6 +56,15 @@ def test_partition_walker_matches_definition(rows, cuts):
     assert _walk(frame, cuts) == windowed_panes(rows, 20, 60, 10, 5)
 
 
+@settings(max_examples=200, deadline=None)
+@given(rows_strategy, st.lists(st.integers(0, 60), max_size=8))
+def test_partition_walker_with_short_grace_and_long_delays(rows, cuts):
+    # Window 30, grace 10, early delay 35 (past the window end), late delay 12 (past the grace).
+    frame = _per_ms_rows(rows, 30, 10)
+    got = _walk(frame, cuts, PaneSettings(30 * MS, 10 * MS, 35 * MS, 12 * MS))
+    assert got == windowed_panes(rows, 30, 10, 35, 12)
+
+
 def test_group_cut_by_every_batch_boundary():
     # One window whose rows land in single-row batches, then a second sender.
     rows = [("a", BASE, BASE + i, 1) for i in range(0, 30, 3)] + [("b", BASE, BASE + 1, 5)]
