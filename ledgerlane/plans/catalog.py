@@ -155,6 +155,17 @@ def events_pane_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streams.publish_panes(spark, landing, work, streams.DAILY_PANES)
 
 
+def events_pane_log_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily pane log of the events-derived transfers computed as one batch job.
+
+    The same panes as :func:`events_pane_log`; each (user, day) group is walked
+    with constant state, so a busy user's two days of arrivals are never gathered.
+    """
+    session.ship_package(spark)
+    return pane_backfill.backfill_panes(ev.as_transfer_stream(_events_transfers(spark, tables_dir)),
+                                        streams.DAILY_PANES)
+
+
 # -- text ingest ---------------------------------------------------------------------------
 
 def parse_transfer_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

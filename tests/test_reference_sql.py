@@ -29,3 +29,11 @@ def test_events_pane_log_matches_its_definition(spark, tables_root):
     df = catalog.events_pane_log(spark, tables_dir)
     ok, message = compare(df, reference_sql.EVENTS_PANE_LOG, tables_dir)
     assert ok, message
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_events_pane_log_backfill_matches_its_definition(spark, tables_root, scale):
+    tables_dir = os.path.join(tables_root, scale)
+    df = catalog.events_pane_log_backfill(spark, tables_dir)
+    ok, message = compare(df, reference_sql.EVENTS_PANE_LOG, tables_dir)
+    assert ok, message
