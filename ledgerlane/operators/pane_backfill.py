@@ -187,7 +187,10 @@ def backfill_panes(transfers: DataFrame, settings: PaneSettings) -> DataFrame:
     Plan: filter rows past the grace period; sum per (sender, window, arrival
     ms) with a map-side partial aggregate; hash-partition the sums by (sender,
     window) and sort them within partitions; walk each partition once in
-    Arrow batches.
+    Arrow batches.  The two shuffles are deliberate: one shuffle on (sender,
+    window) would hand every raw row of a busy sender's window to one task
+    before any summing, while the per-millisecond sums are spread over all
+    partitions and leave at most one row per millisecond for the second.
     """
     size = settings.size_ms
     if size is None:
