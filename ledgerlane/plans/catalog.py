@@ -302,6 +302,17 @@ def global_panes(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("from_account_id", "total_amount", "timing", "pane_index", "is_last"))
 
 
+def global_panes_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The all-time panes of :func:`global_panes` computed as one batch job.
+
+    Each sender's history is walked by one task in constant memory; the
+    deadline chain is sequential per sender, as it is in the stream.
+    """
+    session.ship_package(spark)
+    return (pane_backfill.backfill_panes(_transfers(spark, tables_dir), streams.ALL_TIME_PANES)
+            .select("from_account_id", "total_amount", "timing", "pane_index", "is_last"))
+
+
 def stream_periodic_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest 20-minute sender totals with a 60-minute grace period."""
     return streams.latest_pane_totals(pane_log(spark, tables_dir))

@@ -334,6 +334,7 @@ BY_JOB = {
     "latest_totals_upsert": LATEST_TOTALS_UPSERT,
     "pane_log": PANE_LOG,
     "pane_log_backfill": PANE_LOG,
+    "global_panes_backfill": GLOBAL_PANES,
     "early_panes": EARLY_PANES,
     "on_time_panes": ON_TIME_PANES,
     "late_panes": LATE_PANES,

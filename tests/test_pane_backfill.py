@@ -9,10 +9,10 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from panes_by_definition import windowed_panes
+from panes_by_definition import all_time_panes, windowed_panes
 
 from ledgerlane.operators import pane_backfill
-from ledgerlane.streaming.panes import PaneSettings
+from ledgerlane.streaming.panes import PaneSettings, all_time
 
 MS = dt.timedelta(milliseconds=1)
 SMALL = PaneSettings(20 * MS, 60 * MS, 10 * MS, 5 * MS)
@@ -65,6 +65,22 @@ def test_partition_walker_with_short_grace_and_long_delays(rows, cuts):
     assert got == windowed_panes(rows, 30, 10, 35, 12)
 
 
+@settings(max_examples=200, deadline=None)
+@given(rows_strategy, st.lists(st.integers(0, 60), max_size=8))
+def test_all_time_walker_matches_definition(rows, cuts):
+    sums = {}
+    for sender, _event, arrival, amount in rows:
+        sums[(sender, arrival)] = sums.get((sender, arrival), 0) + amount
+    frame = pd.DataFrame([(s, 0, a, x) for (s, a), x in sorted(sums.items())],
+                         columns=["from_account_id", "_ws", "_a", "_amount"])
+    got = _walk(frame, cuts, all_time(10 * MS))
+    assert all(timing == "EARLY" and not last for panes in got.values()
+               for timing, _, _, last in panes)
+    totals = {sender: [p[2] for p in sorted(panes, key=lambda p: p[1])]
+              for (sender, _), panes in got.items()}
+    assert totals == all_time_panes(rows, 10)
+
+
 def test_group_cut_by_every_batch_boundary():
     # One window whose rows land in single-row batches, then a second sender.
     rows = [("a", BASE, BASE + i, 1) for i in range(0, 30, 3)] + [("b", BASE, BASE + 1, 5)]
