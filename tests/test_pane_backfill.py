@@ -1,4 +1,4 @@
-"""The batch backfill of windowed panes against the definition of panes."""
+"""The batch backfill of windowed and all-time panes against the definition of panes."""
 
 from __future__ import annotations
 
