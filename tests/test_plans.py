@@ -58,3 +58,21 @@ def test_late_corrections_skip_the_receiver_and_shuffle_once(transfers, capsys):
     assert _read_schema(plan) == {"from_account_id", "amount", "timestamp_ms", "arrival_time"}
     assert "partial_sum" in plan
     assert len(_exchanges(plan)) == 1, plan
+
+
+def test_reconciliation_folds_a_union_without_joins(transfers, capsys):
+    plan = _plan(totals.reconcile_windows(transfers), capsys)
+    assert "Join" not in plan
+    assert "Union" in plan
+    scans = _read_schema_fields(plan)
+    assert scans and all(s <= {"from_account_id", "amount", "timestamp_ms"} for s in scans), scans
+
+
+def _read_schema_fields(plan: str) -> list[set[str]]:
+    """Distinct column sets read by the scans of ``plan``."""
+    found = []
+    for schema in re.findall(r"ReadSchema: struct<([^>]*)>", plan):
+        fields = {field.split(":")[0] for field in schema.split(",")}
+        if fields not in found:
+            found.append(fields)
+    return found
