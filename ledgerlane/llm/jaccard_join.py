@@ -211,28 +211,41 @@ def _links(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> list[tupl
                         join(i, j)
         return out
     owner, flat = np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets)
-    _, column, times = np.unique(flat, return_inverse=True, return_counts=True)
-    shared = times > 1
-    column, owner = (np.cumsum(shared) - 1)[column[shared[column]]], owner[shared[column]]
-    step, width = 1024, 8192
-    for a in range(0, len(sets), step):
-        for b in range(0, a + 1, step):
-            common = np.zeros((min(step, len(sets) - a), min(step, len(sets) - b)), np.float32)
-            for c in range(0, int(shared.sum()), width):
-                sides_of = []
-                for low in (a, b):
-                    use = (owner >= low) & (owner < low + step) & (column >= c) & (column < c + width)
-                    there = np.zeros((min(step, len(sets) - low), width), np.float32)
-                    there[owner[use] - low, column[use] - c] = 1
-                    sides_of.append(there)
-                common += sides_of[0] @ sides_of[1].T
-            union = sizes[a:a + step, None] + sizes[None, b:b + step] - common
-            linked = 100 * common.astype(np.int64) >= percent * union.astype(np.int64)
+    while True:  # a set with too few elements that others hold has no link, and what it holds does not count either
+        _, column, times = np.unique(flat, return_inverse=True, return_counts=True)
+        shared = times[column] > 1
+        stays = np.bincount(owner[shared], minlength=len(sets)) * 100 >= percent * sizes
+        if stays[owner].all():
+            break
+        owner, flat = owner[stays[owner]], flat[stays[owner]]
+    column, owner = (np.cumsum(times > 1) - 1)[column[shared]], owner[shared]
+    left = np.unique(owner)
+    left = left[np.argsort(sizes[left], kind="stable")]
+    place = np.empty(len(sets), np.int64)
+    place[left] = np.arange(len(left))
+    step, width, columns = 512, 8192, int(column.max(initial=-1)) + 1
+    tile = place[owner] // step * (columns // width + 1) + column // width
+    order = np.argsort(tile, kind="stable")
+    tile, row, column = tile[order], place[owner[order]] % step, column[order] % width
+
+    def cells(i: int, c: int) -> np.ndarray:
+        a, b = np.searchsorted(tile, [i * (columns // width + 1) + c, i * (columns // width + 1) + c + 1])
+        out = np.zeros((min(step, len(left) - i * step), width), np.float32)
+        out[row[a:b], column[a:b]] = 1
+        return out
+
+    blocks = [left[i:i + step] for i in range(0, len(left), step)]
+    for i, high in enumerate(blocks):
+        for j, low in enumerate(blocks[:i + 1]):
+            if sizes[low[-1]] * 100 < percent * sizes[high[0]]:
+                continue
+            common = sum(cells(i, c) @ cells(j, c).T for c in range(columns // width + 1)).astype(np.int64)
+            linked = 100 * common >= percent * (sizes[high][:, None] + sizes[low] - common)
             if two:
-                linked &= sides[a:a + step, None] != sides[None, b:b + step]
-            for i, j in zip(*np.nonzero(linked)):
-                if i + a > j + b:
-                    join(int(i) + a, int(j) + b)
+                linked &= sides[high][:, None] != sides[low]
+            for x, y in zip(*np.nonzero(linked)):
+                if high[x] != low[y]:
+                    join(int(high[x]), int(low[y]))
     return out
 
 
