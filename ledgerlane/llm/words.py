@@ -60,9 +60,9 @@ class Words:
     words of text ``i``, ``hash`` is filled by ``WordHasher``.
     """
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, separators: tuple[int, ...] = SEPARATORS):
         table = np.ones(256, bool)
-        table[list(SEPARATORS)] = False
+        table[list(separators)] = False
         inside = table[data]
         self.data, self.offsets = data, offsets
         before = np.zeros(len(data), bool)
@@ -85,14 +85,16 @@ class Words:
 class WordHasher:
     """Hashes words by a polynomial over random byte codes; equal words have equal hashes.
 
-    ``fold_case`` takes A-Z as a-z; ``skip`` names bytes that do not count.
+    ``fold_case`` takes A-Z as a-z; with ``letters_only``, words end at every
+    ASCII character that is no letter or digit.
     """
 
-    def __init__(self, fold_case: bool = False, skip: bytes = b""):
+    def __init__(self, fold_case: bool = False, letters_only: bool = False):
+        self.separators = tuple(i for i in range(128) if not chr(i).isalnum()) if letters_only else SEPARATORS
         self.codes = np.random.default_rng(20).integers(1, 1 << 63, 256, np.uint64)
         if fold_case:
             self.codes[65:91] = self.codes[97:123]
-        self.codes[[*SEPARATORS, *skip]] = 0
+        self.codes[list(self.separators)] = 0
         self.powers = self._powers(_BASE, _SLICE + 1)
         self.inverse = self._powers(pow(_BASE, -1, 1 << 64), _SLICE + 1)
 
@@ -104,7 +106,7 @@ class WordHasher:
 
     def words(self, column: pa.Array) -> Words:
         """The words of a string column with their hashes."""
-        words = Words(*text_bytes(column))
+        words = Words(*text_bytes(column), self.separators)
         start, end, data = words.start, words.end, words.data
         out, at = np.empty(len(start), np.uint64), 0
         while at < len(start):
