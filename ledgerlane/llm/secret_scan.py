@@ -82,7 +82,8 @@ def randomness_model(docs: DataFrame) -> list[float]:
     named = F.concat(
         F.when(text.rlike(ASSIGN), F.filter(_assigned(text), lambda x: F.length(x) >= MIN_ASSIGNED)).otherwise(none),
         F.regexp_extract_all(text, F.lit(ACCESS), F.lit(0)), F.regexp_extract_all(text, F.lit(HEX), F.lit(0)))
-    tokens = F.array_except(F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0)), F.col("named"))
+    tokens = F.filter(F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0)),
+                      lambda x: ~F.exists("named", lambda y: F.contains(x, y)))
     samples = docs.select(text.alias("text"), named.alias("named")).select(F.explode(F.concat(
         F.transform("named", lambda x: F.struct(F.lit(True).alias("secret"), x.alias("token"))),
         F.transform(tokens, lambda x: F.struct(F.lit(False).alias("secret"), x.alias("token"))))).alias("x"))
