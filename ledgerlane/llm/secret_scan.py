@@ -122,7 +122,7 @@ def find_secrets(docs: DataFrame, model: list[float]) -> DataFrame:
     def ratio(token: Column) -> Column:
         start = F.struct(F.lit(0.0).alias("sum"), F.lit(0).alias("last"))
         return F.aggregate(F.split(token, ""), start, lambda state, x: F.struct(
-            (state["sum"] + F.when(state["last"] > 0, F.get(ratios, 128 * state["last"] + F.ascii(x)))
+            (state["sum"] + F.when((state["last"] > 0) & (F.ascii(x) > 0), F.get(ratios, 128 * state["last"] + F.ascii(x)))
              .otherwise(0.0)).alias("sum"), F.ascii(x).alias("last")))["sum"]
 
     tokens = F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0))
