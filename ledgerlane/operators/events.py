@@ -24,7 +24,8 @@ def events_to_transfers(events: DataFrame) -> DataFrame:
     bits, make no transfer.  Needs the session zone pinned to UTC.
     """
     event_ms = F.unix_millis(F.col("ts").cast("timestamp"))
-    amount = F.round(F.col("value") * F.lit(100.0)).try_cast("bigint")
+    rounded = F.round(F.col("value") * F.lit(100.0))
+    amount = F.when(rounded < F.lit(2.0 ** 63), rounded.try_cast("bigint"))  # a cast takes 2^63 down to 2^63 - 1
     delay = (F.when(F.col("event_id") % 10 == 0, F.lit(12 * HOUR_MS))
              .when(F.col("event_id") % 50 == 1, F.lit(36 * HOUR_MS))
              .otherwise(F.lit(0)))

@@ -152,7 +152,7 @@ def events_pane_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = session.scratch_dir(spark, "events-panes")
     landing = f"{work}/landing"
     ev.as_transfer_stream(_events_transfers(spark, tables_dir)).write.parquet(landing)
-    return streams.publish_panes(spark, landing, work, streams.DAILY_PANES)
+    return streams.publish_panes(spark, landing, work, streams.DAILY_PANES, close_input=True)
 
 
 def events_pane_log_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -189,12 +189,17 @@ def upload_file_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.file_status(uploads)
 
 
-def read_transfer_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export the lines as one text file per file name, then read the folder back as lines."""
+def _exported_text(spark: SparkSession, tables_dir: str) -> str:
+    """A new folder with the exported lines as text, one file per file name."""
     lines = tables.read_transfer_lines(spark, tables.table_path(tables_dir, "transfer_lines"))
     folder = session.scratch_dir(spark, "exported-text")
     text.write_files_by_name(lines, folder)
-    return text.read_lines(spark, folder)
+    return folder
+
+
+def read_transfer_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the lines as one text file per file name, then read the folder back as lines."""
+    return text.read_lines(spark, _exported_text(spark, tables_dir))
 
 
 # -- reports -------------------------------------------------------------------------------
@@ -215,13 +220,13 @@ def windowed_report_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batch_periodic_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The batch job: exported lines to a report of 10-minute sender totals."""
-    lines = tables.read_transfer_lines(spark, tables.table_path(tables_dir, "transfer_lines"))
+    lines = text.read_transfer_lines(spark, _exported_text(spark, tables_dir))
     return batch.batch_periodic_report(spark, lines, session.scratch_dir(spark, "periodic-report"))
 
 
 def batch_global_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exported lines to a report of all-time sender totals."""
-    lines = tables.read_transfer_lines(spark, tables.table_path(tables_dir, "transfer_lines"))
+    lines = text.read_transfer_lines(spark, _exported_text(spark, tables_dir))
     return batch.batch_global_report(spark, lines, session.scratch_dir(spark, "global-report"))
 
 
@@ -257,7 +262,7 @@ def pane_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every early, on-time and late pane of 20-minute sender totals."""
     work = session.scratch_dir(spark, "pane-log")
     return streams.publish_panes(spark, _stream_path(tables_dir), work,
-                                 streams.TWENTY_MINUTE_PANES)
+                                 streams.TWENTY_MINUTE_PANES, close_input=True)
 
 
 def early_panes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -298,7 +303,7 @@ def pane_log_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 def global_panes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-time totals published 10 minutes after each sender's first unreported transfer."""
     work = session.scratch_dir(spark, "global-panes")
-    return (streams.publish_panes(spark, _stream_path(tables_dir), work, streams.ALL_TIME_PANES)
+    return (streams.publish_panes(spark, _stream_path(tables_dir), work, streams.ALL_TIME_PANES, close_input=True)
             .select("from_account_id", "total_amount", "timing", "pane_index", "is_last"))
 
 
@@ -321,23 +326,23 @@ def stream_periodic_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ten_second_stream_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest 10-second sender totals under the stream job's settings (grace 1 day)."""
     work = session.scratch_dir(spark, "ten-second-panes")
-    panes = streams.publish_panes(spark, _stream_path(tables_dir), work, streams.TEN_SECOND_PANES)
+    panes = streams.publish_panes(spark, _stream_path(tables_dir), work, streams.TEN_SECOND_PANES, close_input=True)
     return streams.latest_pane_totals(panes)
 
 
 def latest_totals_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """20-minute panes merged into a table of one current total per window and sender."""
     work = session.scratch_dir(spark, "latest-totals")
-    return streams.upsert_latest_totals(spark, _stream_path(tables_dir), work)
+    return streams.upsert_latest_totals(spark, _stream_path(tables_dir), work, close_input=True)
 
 
 def stream_periodic_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stream job: every 10-second pane as a report line, one file per window and pane."""
     work = session.scratch_dir(spark, "stream-periodic-report")
-    return streams.publish_periodic_report(spark, _stream_path(tables_dir), work)
+    return streams.publish_periodic_report(spark, _stream_path(tables_dir), work, close_input=True)
 
 
 def stream_global_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-time totals as report lines, 10 minutes after each first unreported transfer."""
     work = session.scratch_dir(spark, "stream-global-report")
-    return streams.publish_global_report(spark, _stream_path(tables_dir), work)
+    return streams.publish_global_report(spark, _stream_path(tables_dir), work, close_input=True)

@@ -5,7 +5,8 @@ the same work folder resumes from its checkpoint: nothing already published
 is lost or published twice.  ``close_input=True`` appends a clock tick once
 the data is consumed, so that a bounded replay ends with every pending pane
 published; the tick folder is part of every pane job's plan, so a job can be
-stopped and resumed and closed later.
+stopped and resumed and closed later.  A closed stream takes no more rows, so
+running it again on the same work folder is an error.
 """
 
 from __future__ import annotations
@@ -55,16 +56,22 @@ def _run_and_close(spark: SparkSession, work: str, close_input: bool, run) -> No
     """Run a replay over everything available; if closing, append a clock tick and run again.
 
     The tick goes in only after the data is consumed, so it can never pass
-    data that is still waiting in the landing folder.
+    data that is still waiting in the landing folder.  A job that stopped while
+    closing may run again to finish; a closed one may not, as every row that
+    came later would be behind its clock.
     """
+    closed = f"{work}/closed"
+    if session.path_exists(spark, closed):
+        raise RuntimeError(f"the stream in {work} is closed; take a new work folder for new rows")
     run()
     if close_input:
         stream_source.write_clock_tick(spark, f"{work}/ticks")
         run()
+        session.write_bytes(spark, closed, b"")
 
 
 def publish_panes(spark: SparkSession, source: str, work: str, settings: PaneSettings, *,
-                  clock: str = COLUMN_CLOCK, close_input: bool = True,
+                  clock: str = COLUMN_CLOCK, close_input: bool = False,
                   max_files_per_trigger: int | None = None,
                   salt_buckets: int = jobs.DEFAULT_SALT_BUCKETS) -> DataFrame:
     """Publish panes of the transfers under ``source`` to ``<work>/panes``; return all panes so far."""
@@ -108,13 +115,13 @@ def publish_event_time_totals(spark: SparkSession, source: str, work: str,
                                max_files_per_trigger=max_files_per_trigger)
     out = f"{work}/updates"
     jobs.run_batches(jobs.event_time_totals(stream, window, lateness),
-                     jobs.batch_folder_writer(out), f"{work}/checkpoint", output_mode="update")
+                     jobs.batch_folder_writer(out), f"{work}/checkpoint", output_mode="update", may_drop=True)
     return jobs.read_batch_folders(spark, out)
 
 
 def upsert_latest_totals(spark: SparkSession, source: str, work: str,
                          settings: PaneSettings = TWENTY_MINUTE_PANES, *,
-                         close_input: bool = True,
+                         close_input: bool = False,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge the pane stream into a table of one current total per (window, sender).
 
@@ -162,13 +169,10 @@ def _periodic_report_writer(work: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            (batch.select(F.unix_millis("window_start").alias("window_start_ms"), "pane_index",
-                          "value")
-             .repartition(text_sink.file_writer_tasks(batch.sparkSession),
-                          "window_start_ms", "pane_index")
-             .write.mode("overwrite").option("lineSep", "\n").option("maxRecordsPerFile", 0)
-             .partitionBy("window_start_ms", "pane_index")
-             .text(f"{report}/{jobs.BATCH_COLUMN}={batch_id}"))
+            name = F.concat_ws("-", F.unix_millis("window_start").cast("string"),
+                               F.concat(F.col("pane_index").cast("string"), F.lit(".txt")))
+            text_sink.write_named_files(batch.select(name.alias("file"), "value"),
+                                        f"{report}/{jobs.BATCH_COLUMN}={batch_id}")
             (batch.select("window_start", "window_end", "from_account_id", "pane_index",
                           "timing", "value")
              .write.mode("overwrite").parquet(f"{log}/{jobs.BATCH_COLUMN}={batch_id}"))
@@ -190,11 +194,11 @@ def _periodic_report_panes(spark: SparkSession, source: str, work: str, settings
 
 def publish_periodic_report(spark: SparkSession, source: str, work: str,
                             settings: PaneSettings = TEN_SECOND_PANES, *,
-                            clock: str = COLUMN_CLOCK, close_input: bool = True,
+                            clock: str = COLUMN_CLOCK, close_input: bool = False,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Write every pane as a report line, one text file per window and pane index.
 
-    Text goes to ``<work>/report/batch_id=<n>/window_start_ms=<ms>/pane_index=<i>/``
+    Text goes to ``<work>/report/batch_id=<n>/<window start in ms>-<pane index>.txt``
     and a typed log of the same panes to ``<work>/log``.  Returns the log:
     ``window_start, window_end, from_account_id, pane_index, timing, value``.
     """
@@ -226,7 +230,7 @@ def read_periodic_report(spark: SparkSession, work: str) -> DataFrame:
 
 
 def publish_global_report(spark: SparkSession, source: str, work: str,
-                          settings: PaneSettings = ALL_TIME_PANES, *, close_input: bool = True,
+                          settings: PaneSettings = ALL_TIME_PANES, *, close_input: bool = False,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Publish each sender's all-time total as report lines after every deadline.
 

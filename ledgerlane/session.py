@@ -76,7 +76,7 @@ def ship_package(spark: SparkSession) -> None:
     cloudpickle.register_pickle_by_value(ledgerlane)
 
 
-def _write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
     """Write a small file through the Hadoop file system of ``path``."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -113,19 +113,33 @@ def run_to_files(df: DataFrame, out_dir: str, checkpoint_dir: str, *, fmt: str =
 
 def run_batches(df: DataFrame, write_batch: Callable[[DataFrame, int], None],
                 checkpoint_dir: str, *, output_mode: str = "update",
-                timeout_s: float | None = None) -> None:
-    """Run a stream over everything available now, handing each micro-batch to ``write_batch``."""
+                timeout_s: float | None = None, may_drop: bool = False) -> None:
+    """Run a stream over everything available now, handing each micro-batch to ``write_batch``.
+
+    ``may_drop`` says that rows behind the watermark are meant to be dropped.
+    """
     query = (df.writeStream.outputMode(output_mode).foreachBatch(write_batch)
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
-    _finish(query, timeout_s)
-
-
-def _finish(query, timeout_s: float | None) -> None:
-    if timeout_s is None:
-        query.awaitTermination()
-    elif not query.awaitTermination(timeout_s):
-        query.stop()
-        raise TimeoutError(f"streaming query did not finish within {timeout_s} s")
+    _finish(query, timeout_s, may_drop)
+
+
+def _finish(query, timeout_s: float | None, may_drop: bool = False) -> None:
+    """Wait for the end of a query; rows lost behind its watermark are an error unless they ``may_drop``."""
+    waited, dropped = 0, {}
+    while True:
+        ended = query.awaitTermination(2)
+        dropped |= {p["batchId"]: sum(x["numRowsDroppedByWatermark"] for x in p["stateOperators"])
+                    for p in query.recentProgress}
+        if sum(dropped.values()) and not may_drop:
+            query.stop()
+            raise RuntimeError(f"{sum(dropped.values())} rows arrived behind the stream's clock; "
+                               "replay them in order of arrival, or use the batch backfill")
+        if ended:
+            break
+        waited += 2
+        if timeout_s is not None and waited >= timeout_s:
+            query.stop()
+            raise TimeoutError(f"streaming query did not finish within {timeout_s} s")
     if query.exception() is not None:
         raise query.exception()
 

@@ -9,15 +9,10 @@ from compare import compare
 
 from ledgerlane.plans import catalog, reference_sql
 
-# Jobs that write thousands of small files; checked once, on the smallest tables.
-FILE_HEAVY = {"windowed_report_files", "stream_periodic_report"}
-
 
 @pytest.mark.parametrize("name", sorted(reference_sql.BY_JOB))
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_job_matches_reference_sql(spark, tables_root, name, scale):
-    if scale != "sf0.001" and name in FILE_HEAVY:
-        pytest.skip("file-heavy job: checked on the smallest tables")
     tables_dir = os.path.join(tables_root, scale)
     df = getattr(catalog, name)(spark, tables_dir)
     ok, message = compare(df, reference_sql.BY_JOB[name], tables_dir)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
 import random
 import time
 
@@ -86,9 +88,10 @@ def test_one_batch_equals_many(spark, work):
     rows = _rows(seed=11)
     _write_slices(spark, rows, f"{work}/one", 1)
     _write_slices(spark, rows, f"{work}/many", 4)
-    one = streams.publish_panes(spark, f"{work}/one", f"{work}/job1", streams.TWENTY_MINUTE_PANES)
+    one = streams.publish_panes(spark, f"{work}/one", f"{work}/job1", streams.TWENTY_MINUTE_PANES,
+                                close_input=True)
     many = streams.publish_panes(spark, f"{work}/many", f"{work}/job2",
-                                 streams.TWENTY_MINUTE_PANES, max_files_per_trigger=1)
+                                 streams.TWENTY_MINUTE_PANES, close_input=True, max_files_per_trigger=1)
     assert _panes_by_window(one) == _panes_by_window(many)
 
 
@@ -96,7 +99,7 @@ def test_all_time_panes(spark, work):
     rows = _rows(seed=3)
     _write_slices(spark, rows, f"{work}/landing", 2)
     panes = streams.publish_panes(spark, f"{work}/landing", f"{work}/job", streams.ALL_TIME_PANES,
-                                  max_files_per_trigger=1)
+                                  close_input=True, max_files_per_trigger=1)
     got = {}
     for r in panes.collect():
         assert r.timing == "EARLY" and not r.is_last and r.window_start is None
@@ -138,16 +141,50 @@ def test_upsert_keeps_one_current_total_per_window(spark, work):
     rows = _rows(seed=13, n=120)
     landing = f"{work}/landing"
     _write_slices(spark, rows, landing, 3)
-    table = streams.upsert_latest_totals(spark, landing, f"{work}/job", max_files_per_trigger=1)
+    streams.upsert_latest_totals(spark, landing, f"{work}/job", max_files_per_trigger=1)
+    table = streams.upsert_latest_totals(spark, landing, f"{work}/job", close_input=True)
     want = {k: panes[-1][2] for k, panes in
             windowed_panes(_as_definition(rows), 20 * MINUTE, 60 * MINUTE, 10 * MINUTE,
                            5 * MINUTE).items()}
     got = {(r.from_account_id, int(r.window_start.replace(tzinfo=UTC).timestamp() * 1000)):
            r.total_amount for r in table.collect()}
     assert got == want
-    # Running the job again on the same work folder replays nothing new.
-    again = streams.upsert_latest_totals(spark, landing, f"{work}/job", max_files_per_trigger=1)
-    assert again.count() == table.count()
+
+
+def test_closed_stream_refuses_to_run_again(spark, work):
+    landing = f"{work}/landing"
+    _write_slices(spark, _rows(seed=2, n=20), landing, 1)
+    streams.publish_panes(spark, landing, f"{work}/job", streams.TWENTY_MINUTE_PANES, close_input=True)
+    _write_slices(spark, _rows(seed=3, n=5), landing, 1)
+    with pytest.raises(RuntimeError, match="closed"):
+        streams.publish_panes(spark, landing, f"{work}/job", streams.TWENTY_MINUTE_PANES)
+
+
+def test_rows_behind_the_clock_are_an_error(spark, work):
+    landing = f"{work}/landing"
+    for i, late_s in enumerate((0, 5, 6, 1, 10)):  # the fourth file is behind the two before it
+        at = BASE_MS + 1000 * late_s
+        _write_slices(spark, [(f"sender {i}", None, 5, at, at)], landing, 1)
+    with pytest.raises(RuntimeError, match="behind the stream's clock"):
+        streams.publish_panes(spark, landing, f"{work}/job", streams.TWENTY_MINUTE_PANES,
+                              max_files_per_trigger=1)
+
+
+def test_periodic_report_writes_one_file_per_window_and_pane_over_a_restart(spark, work):
+    rows, landing = _rows(seed=19, n=60), f"{work}/landing"
+    _write_slices(spark, rows[:30], landing, 1)
+    streams.publish_periodic_report(spark, landing, f"{work}/job", streams.TWENTY_MINUTE_PANES)
+    _write_slices(spark, rows[30:], landing, 1)
+    log = streams.publish_periodic_report(spark, landing, f"{work}/job", streams.TWENTY_MINUTE_PANES,
+                                          close_input=True).collect()
+    want = windowed_panes(_as_definition(rows), 20 * MINUTE, 60 * MINUTE, 10 * MINUTE, 5 * MINUTE)
+    assert len(log) == sum(map(len, want.values()))
+    written = []
+    for name in glob.glob(f"{work}/job/report/batch_id=*/*.txt"):
+        start, pane = os.path.basename(name)[:-4].split("-")
+        written += [(int(start), int(pane), line) for line in open(name).read().splitlines()]
+    assert sorted(written) == sorted(
+        (int(r.window_start.replace(tzinfo=UTC).timestamp() * 1000), r.pane_index, r.value) for r in log)
 
 
 def test_tick_shaped_transfer_is_rejected(spark, work):
