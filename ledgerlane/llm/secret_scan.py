@@ -33,7 +33,7 @@ KINDS = ("assign", "access", "hex", "random")
 MIN_ASSIGNED = 8
 MIN_RATIO = math.log(10_000)  # one secret is expected in so many long tokens
 SMOOTHING = 50
-UNSEEN = {True: 0.2, False: 0.02}  # share of random and of ordinary strings that the samples do not resemble
+UNSEEN = {True: 0.5, False: 0.01}  # share of random and of ordinary strings that the samples do not resemble
 _CLASSES = {"digit": 10, "lower": 26, "upper": 26, "other": 6}  # kinds of characters and how many there are
 _SPAN = "array<struct<start:bigint,kind:int,end:bigint>>"
 
