@@ -90,10 +90,13 @@ def _windows(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _evidence(rows: np.ndarray, text: np.ndarray, labels: np.ndarray, n: int) -> np.ndarray:
     """How much more toxic than clean documents hold each table row, as a smoothed log ratio."""
-    pairs = np.unique(rows * len(labels) + text)
-    toxic = labels[pairs % len(labels)] == 1
-    held = [np.bincount(pairs[x] // len(labels), minlength=n) / max(1, m) * len(labels)
-            for x, m in ((toxic, (labels == 1).sum()), (~toxic, (labels == 0).sum()))]
+    held = np.zeros((2, n))
+    for column in rows.T:  # one at a time, to keep memory low
+        pairs = np.unique(column.astype(np.int64) * len(labels) + text)
+        toxic = labels[pairs % len(labels)] == 1
+        for i, own in enumerate((toxic, ~toxic)):
+            held[i] += np.bincount(pairs[own] // len(labels), minlength=n)
+    held *= len(labels) / np.array([[max(1, (labels == 1).sum())], [max(1, (labels == 0).sum())]])
     return np.log((held[0] + 5) / (held[1] + 5)).astype(np.float32)
 
 
@@ -213,16 +216,18 @@ class ToxicityModel:
         use = np.sort(place[rank < WINDOWS])
         start, size, text = start[use], size[use], text[use]
         self.vocabulary = Vocabulary(words)
-        word, triples = self.vocabulary.rows(words.hash), _triples(words, 0, len(words.start))
-        word, triples = np.append(word, _WORDS - 1), np.append(triples, np.zeros((1, _PARTS), np.int64), 0)
+        word = np.append(self.vocabulary.rows(words.hash), _WORDS - 1)
+        triples = np.zeros((len(word), _PARTS), np.int32)
+        for a in range(0, len(word) - 1, 1 << 16):
+            triples[a:min(a + (1 << 16), len(word) - 1)] = _triples(words, a, min(a + (1 << 16), len(word) - 1))
         steps = Adam(self.weights, 0.01)
         text_of = words.text_of()
-        by_word = _evidence(word[:-1], text_of, labels, _WORDS)
-        by_triple = _evidence(triples[:-1].ravel(), np.repeat(text_of, _PARTS), labels, _TRIPLES)
+        by_word = _evidence(word[:-1, None], text_of, labels, _WORDS)
+        by_triple = _evidence(triples[:-1], text_of, labels, _TRIPLES)
         self.weights["words"][:, 0] += by_word / 4
         self.weights["triples"][:, 0] += by_triple / 4
         at = np.arange(WINDOW)[:, None]
-        evidence = np.append((by_word[word] + by_triple[triples].sum(1))[:-1], 0)
+        evidence = np.append((by_word[word] + sum(by_triple[x] for x in triples.T))[:-1], 0)
         logits = evidence[np.where(at < size, start + at, len(word) - 1)].max(0)
         clean = np.flatnonzero(labels[text] == 0)
         toxic = self._toxic_windows(logits - np.quantile(logits[clean], 0.999), text, labels)
