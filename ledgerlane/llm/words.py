@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SEPARATORS = (9, 10, 11, 12, 13, 32)
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 _SLICE = 1 << 16
 _BASE = 0x9E3779B97F4A7C15
 _U = np.uint64
