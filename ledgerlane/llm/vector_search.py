@@ -25,6 +25,7 @@ from ledgerlane.llm import frames
 
 BLOCK_ROWS = 8192
 QUERY_ROWS = 1024
+BROADCAST_BYTES = 32 << 20  # of queries
 SCALE = 256
 QUERY_STEP = 50
 _PACKED = "width int, ids binary, vectors binary"
@@ -113,7 +114,14 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     queries = (frames.settle(vectors.where(is_query).coalesce(1 if frames.is_small(vectors.where(is_query), 20_000)
                                                               else 64).mapInArrow(_pack(QUERY_ROWS), _PACKED))
                .toDF("width", "query_ids", "queries"))
-    found = blocks.join(queries, "width").mapInArrow(_best(k), "query_id long, vec_id long, score long")
+    size = queries.agg(F.sum(F.octet_length("queries"))).first()[0] or 0
+    if size <= BROADCAST_BYTES:
+        pairs = blocks.join(F.broadcast(queries), "width")
+    else:  # each part of the blocks meets a copy of the queries
+        parts = F.lit(int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        pairs = blocks.withColumn("part", F.pmod(F.xxhash64("ids"), parts).cast("int")).join(
+            queries.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))), ["width", "part"]).drop("part")
+    found = pairs.mapInArrow(_best(k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
