@@ -149,7 +149,7 @@ def judge_urls(urls: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     judged = apply_rules(urls, rules)
     model = fit_urls(judged)
     return score_urls(judged, model.ratios).withColumn("verdict", F.coalesce(
-        "verdict", F.when(F.col("score") >= model.threshold, "block").otherwise("allow")))
+        "verdict", F.when(F.col("url").isNotNull() & (F.col("score") >= model.threshold), "block").otherwise("allow")))
 
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
