@@ -3,19 +3,21 @@
 Two sets whose Jaccard similarity reaches a threshold differ in few elements
 for their size.  Sizes are cut into bands; a band of sets up to ``R`` elements
 allows ``k = 2 R (1 - t) / (1 + t)`` differences.  The feature domain is
-partitioned into more than ``k / 2`` groups, so some group holds at most one
-difference, and each group into three parts, of which two are then equal.  The
-signatures of a set are all subsets of two parts in all groups: similar sets
-of a band share at least one.  A set whose partner may lie in the next band
-also signs for that one.
-
-Parts with hardly any element would be alike in unrelated sets.  Spare groups
-(``_spare``) make up for them: a set leaves such weak signatures out as long as
-it has no more weak groups than spare ones, and no similar pair is lost.
+partitioned into more than ``k / (c + 1)`` groups, so some group holds at most
+``c`` differences, and each group into parts, of which all but ``c`` are then
+equal.  The signatures of a set are all subsets of so many parts in all groups:
+similar sets of a band share at least one.  A set whose partner may lie in the
+next band also signs for that one.
+
+Subsets with few elements would be alike in unrelated sets.  Spare groups
+(``_spare``) make up for them: a set leaves out all signatures of fewer than
+``w`` elements, for the largest ``w`` at which no more groups than the spare
+ones are touched.  Of two similar sets, the one with the larger ``w`` has a good
+group left untouched, whose equal subset both send, so no pair is lost.
 
 What follows is linear in the corpus.  Equal sets are one class from the start.
 Classes that share a signature are gathered in clusters through one class each,
-never as all pairs.  Inside a cluster the sets themselves are compared, in
+never as all pairs.  Members whose elements are mostly their own leave.  Inside a cluster the sets themselves are compared, in
 blocks of bounded size where a cluster is large, and only the links that join
 two groups are returned.
 """
@@ -23,6 +25,7 @@ two groups are returned.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +41,7 @@ CLUSTER_ELEMENTS = 2_000_000
 BROADCAST_ROWS = 400_000
 _BITS = np.uint64(50)
 _U = np.uint64
+_SIGNED = "block int, classes binary, counts binary, signatures binary"
 
 
 def _shingle_sets(hasher: WordHasher, column: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -71,6 +75,11 @@ def _set_hashes(elements: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.where(sizes > 0, out, 0).view(np.int64)
 
 
+def _scheme(percent: int) -> tuple[int, int]:
+    """Differences that a group may hold, and its parts; lower thresholds need larger groups to tell sets apart."""
+    return (1, 3) if percent >= 85 else (2, 5)
+
+
 def _spare(differences: np.ndarray) -> np.ndarray:
     return np.where(differences < 2, 0, 1 + differences // 16)
 
@@ -85,6 +94,8 @@ def _bands(percent: int, largest: int) -> np.ndarray:
 
 def _signatures(elements: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """All signatures and the set each belongs to."""
+    differ, parts = _scheme(percent)
+    subsets = list(combinations(range(parts), parts - differ))
     ends = _bands(percent, int(sizes.max(initial=0)) * 100 // percent + 1)
     own = np.searchsorted(ends, sizes)
     found, owners = [], []
@@ -96,24 +107,27 @@ def _signatures(elements: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[
         if not len(use):
             continue
         spare = _spare(allowed[use])
-        groups = allowed[use] // 2 + 1 + spare
+        groups = allowed[use] // (differ + 1) + 1 + spare
         base = np.cumsum(groups) - groups
         member = ranges(begin[use], sizes[use])
         which = np.repeat(np.arange(len(use)), sizes[use])
         element = elements[member]
-        part = (((element >> _U(18)) * (3 * groups[which]).astype(_U)) >> _U(32)).astype(np.int64) + 3 * base[which]
+        part = (((element >> _U(18)) * (parts * groups[which]).astype(_U)) >> _U(32)).astype(np.int64) + parts * base[which]
         cuts = np.flatnonzero(np.diff(part, prepend=-1))
-        sums, counts = np.zeros(3 * groups.sum(), _U), np.zeros(3 * groups.sum(), np.int64)
+        sums, counts = np.zeros(parts * groups.sum(), _U), np.zeros(parts * groups.sum(), np.int64)
         sums[part[cuts]] = np.add.reduceat(mix(element + _U(1)), cuts)
         counts[part[cuts]] = np.diff(np.append(cuts, len(part)))
-        sums, counts = sums.reshape(-1, 3), counts.reshape(-1, 3)
-        few = counts + np.roll(counts, -1, 1) < 2
+        sums, counts = sums.reshape(-1, parts), counts.reshape(-1, parts)
+        held = np.stack([counts[:, list(x)].sum(1) for x in subsets], 1)
         owner = np.repeat(np.arange(len(use)), groups)
-        weak = np.bincount(owner, few.any(1), len(use)) > spare
+        least, fewest = np.zeros(len(use), np.int64), held.min(1)
+        for w in range(1, 5):
+            least[np.bincount(owner, fewest < w, len(use)) <= spare] = w
         number = np.arange(len(owner)) - base[owner]
         place = mix((band[use][owner] * 3 + 1).astype(_U) << _U(32) | number.astype(_U))
-        value = mix(sums * _U(0x9E3779B97F4A7C15) + np.roll(sums, -1, 1) + place[:, None] + np.arange(3, dtype=_U))
-        keep = ~few | weak[owner][:, None]
+        sums = mix(sums + np.arange(1, parts + 1, dtype=_U))
+        value = np.stack([mix(sums[:, x].sum(1, dtype=_U) + place + _U(i)) for i, x in enumerate(map(list, subsets))], 1)
+        keep = held >= least[owner][:, None]
         found.append(value[keep])
         owners.append(np.broadcast_to(use[owner][:, None], keep.shape)[keep])
     if not found:
@@ -135,8 +149,8 @@ def _describe(n: int):
     return run
 
 
-def _sign(n: int, percent: int, blocks: int):
-    """Deal the signatures of each chunk's distinct sets to blocks."""
+def _sign(n: int, percent: int | None, blocks: int):
+    """Deal the signatures of each chunk's distinct sets to blocks; without ``percent``, their elements."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(fold_case=True)
@@ -147,7 +161,10 @@ def _sign(n: int, percent: int, blocks: int):
             first[np.unique(classes, return_index=True)[1]] = True
             elements = elements[np.repeat(first, sizes)]
             classes, sizes = classes[first], sizes[first]
-            signature, owner = _signatures(elements, sizes, percent)
+            if percent is None:
+                signature, owner = mix(elements + _U(1)), np.repeat(np.arange(len(sizes)), sizes)
+            else:
+                signature, owner = _signatures(elements, sizes, percent)
             if not len(signature):
                 continue
             block = ((signature >> _U(32)) * _U(blocks) >> _U(32)).astype(np.int64)
@@ -168,15 +185,28 @@ def _sign(n: int, percent: int, blocks: int):
     return run
 
 
-def _gather(table: pa.Table) -> pa.Table:
-    """Join all classes that share a signature to the smallest of them."""
+def _by_signature(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The classes of a block in order of signature, where each signature starts, and how many classes it has."""
     classes, counts, signature = (np.frombuffer(b"".join(table.column(x).to_pylist()), kind) for x, kind in (
         ("classes", np.int64), ("counts", np.int32), ("signatures", np.uint32)))
     classes = np.repeat(classes, counts)
     order = np.sort(signature.astype(_U) << _U(32) | np.arange(len(signature), dtype=_U))
     signature, classes = order >> _U(32), classes[(order & _U(0xFFFFFFFF)).astype(np.int64)]
     lead = np.flatnonzero(np.diff(signature.astype(np.int64), prepend=-1))
-    size = np.diff(np.append(lead, len(classes)))
+    return classes, lead, np.diff(np.append(lead, len(classes)))
+
+
+def _count_shared(table: pa.Table) -> pa.Table:
+    """How many elements of each class another class holds too."""
+    classes, lead, size = _by_signature(table)
+    apart = np.minimum.reduceat(classes, lead) != np.maximum.reduceat(classes, lead)
+    found, times = np.unique(classes[np.repeat(apart, size)], return_counts=True)
+    return pa.table({"class": pa.array(found), "shared": pa.array(times)})
+
+
+def _gather(table: pa.Table) -> pa.Table:
+    """Join all classes that share a signature to the smallest of them."""
+    classes, lead, size = _by_signature(table)
     least = np.repeat(np.minimum.reduceat(classes, lead), size) if len(lead) else classes
     apart = classes != least
     pairs = np.unique(np.stack([classes[apart], least[apart]]), axis=1)
@@ -272,6 +302,25 @@ def _compare(n: int, percent: int):
     return run
 
 
+def _held(members: DataFrame) -> DataFrame:
+    return F.broadcast(members) if frames.is_small(members, BROADCAST_ROWS) else members
+
+
+def _with_shared_elements(docs: DataFrame, members: DataFrame, n: int, percent: int, blocks: int) -> DataFrame:
+    """Members of clusters that can have a link: others hold ``percent`` of their elements or more.
+
+    A common line may chain documents to one cluster that have nothing else in
+    common; they end here, before texts are compared.  An element that only
+    looks shared, by a hash, keeps a document in and loses nothing.
+    """
+    shared = (docs.join(_held(members.select("doc_id")), "doc_id").select("text")
+              .mapInArrow(_sign(n, None, blocks), _SIGNED)
+              .groupBy("block").applyInArrow(_count_shared, "class long, shared long")
+              .groupBy("class").agg(F.sum("shared").alias("shared")))
+    return frames.settle(members.join(shared, "class")
+                         .where(100 * F.col("shared") >= percent * F.col("n_shingles")).drop("shared"))
+
+
 def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents (``doc_id``, ``text``) linked by the similarity of their word n-grams.
 
@@ -287,18 +336,18 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     described = frames.settle(docs.mapInArrow(_describe(n), "doc_id long, n_shingles long, class long"))
     blocks = frames.blocks_for(docs, "text", BLOCK_BYTES)
-    near = (docs.mapInArrow(_sign(n, percent, blocks), "block int, classes binary, counts binary, signatures binary")
+    near = (docs.mapInArrow(_sign(n, percent, blocks), _SIGNED)
             .groupBy("block").applyInArrow(_gather, "a long, b long"))
     clusters = components(near)
     clusters = clusters.union(clusters.select("root", "root").distinct()).toDF("class", "cluster")
     members = (described.where("doc_id is not null").groupBy("class")
                .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
                .join(clusters, "class"))
+    members = _with_shared_elements(docs, frames.settle(members), n, percent, blocks)
     parts = members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / CLUSTER_ELEMENTS).cast("int").alias("parts"))
     members = frames.settle(members.join(parts, "cluster").select(
         "doc_id", "class", "cluster", "parts", F.pmod(F.xxhash64("class"), "parts").cast("int").alias("side")))
-    held = F.broadcast(members) if frames.is_small(members, BROADCAST_ROWS) else members
-    texts = (docs.join(held, "doc_id").dropDuplicates(["class"])
+    texts = (docs.join(_held(members), "doc_id").dropDuplicates(["class"])
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .withColumns({"low": F.least("side", "other"), "high": F.greatest("side", "other")})
              .withColumn("task", F.pmod(F.xxhash64("cluster", "low", "high"), F.lit(4 * blocks))))
