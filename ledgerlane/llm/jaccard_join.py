@@ -214,8 +214,23 @@ def _gather(table: pa.Table) -> pa.Table:
 
 
 def _links(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Pairs of similar sets that connect all that similarity connects; only pairs of two sides count, if there are two."""
-    group = list(range(len(sets)))
+    """Pairs of similar sets that connect all that similarity connects.
+
+    With two sides, pairs of one side may be left out.  A similar pair shares
+    one of the rarest elements of either set, as many as may differ and one more.
+    Each set is first compared with its neighbours in the lists of sets that
+    hold such an element, which connects most groups; then all pairs of a list
+    that are still apart are compared.
+    """
+    group, out = list(range(len(sets))), []
+    by_size = np.argsort([len(x) for x in sets], kind="stable")
+    sizes, sides = np.array([len(x) for x in sets])[by_size], sides[by_size]
+    _, column, times = np.unique(np.concatenate([sets[i] for i in by_size]), return_inverse=True, return_counts=True)
+    rank = np.empty(len(times), np.int64)
+    rank[np.argsort(times, kind="stable")] = np.arange(len(times))
+    owner, first = np.repeat(np.arange(len(sets)), sizes), np.cumsum(sizes) - sizes
+    column = np.sort(owner << 32 | rank[column]) & 0xFFFFFFFF
+    marked = np.zeros(len(times), bool)
 
     def root(i: int) -> int:
         while group[i] != i:
@@ -223,59 +238,45 @@ def _links(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> list[tupl
             i = group[i]
         return i
 
-    out, sizes = [], np.array([len(x) for x in sets])
-    two = len(set(sides.tolist())) > 1
-
-    def join(i: int, j: int) -> None:
-        if (a := root(i)) != (b := root(j)):
-            group[a] = b
-            out.append((i, j))
-
-    if len(sets) <= 6:
-        for i in range(len(sets)):
-            for j in range(i):
-                small, large = sorted((sizes[i], sizes[j]))
-                if small * 100 >= large * percent and not (two and sides[i] == sides[j]):
-                    common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                    if 100 * common >= percent * (sizes[i] + sizes[j] - common):
-                        join(i, j)
-        return out
-    owner, flat = np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets)
-    while True:  # a set with too few elements that others hold has no link, and what it holds does not count either
-        _, column, times = np.unique(flat, return_inverse=True, return_counts=True)
-        shared = times[column] > 1
-        stays = np.bincount(owner[shared], minlength=len(sets)) * 100 >= percent * sizes
-        if stays[owner].all():
-            break
-        owner, flat = owner[stays[owner]], flat[stays[owner]]
-    column, owner = (np.cumsum(times > 1) - 1)[column[shared]], owner[shared]
-    left = np.unique(owner)
-    left = left[np.argsort(sizes[left], kind="stable")]
-    place = np.empty(len(sets), np.int64)
-    place[left] = np.arange(len(left))
-    step, width, columns = 512, 8192, int(column.max(initial=-1)) + 1
-    tile = place[owner] // step * (columns // width + 1) + column // width
-    order = np.argsort(tile, kind="stable")
-    tile, row, column = tile[order], place[owner[order]] % step, column[order] % width
-
-    def cells(i: int, c: int) -> np.ndarray:
-        a, b = np.searchsorted(tile, [i * (columns // width + 1) + c, i * (columns // width + 1) + c + 1])
-        out = np.zeros((min(step, len(left) - i * step), width), np.float32)
-        out[row[a:b], column[a:b]] = 1
-        return out
-
-    blocks = [left[i:i + step] for i in range(0, len(left), step)]
-    for i, high in enumerate(blocks):
-        for j, low in enumerate(blocks[:i + 1]):
-            if sizes[low[-1]] * 100 < percent * sizes[high[0]]:
-                continue
-            common = sum(cells(i, c) @ cells(j, c).T for c in range(columns // width + 1)).astype(np.int64)
-            linked = 100 * common >= percent * (sizes[high][:, None] + sizes[low] - common)
-            if two:
-                linked &= sides[high][:, None] != sides[low]
-            for x, y in zip(*np.nonzero(linked)):
-                if high[x] != low[y]:
-                    join(int(high[x]), int(low[y]))
+    def compare(x: int, others: np.ndarray) -> None:
+        small, large = np.minimum(sizes[others], sizes[x]), np.maximum(sizes[others], sizes[x])
+        others = others[small * 100 >= large * percent]
+        if not len(others):
+            return
+        own, size = column[first[x]:first[x] + sizes[x]], sizes[others]
+        marked[own] = True
+        common = np.add.reduceat(marked[column[ranges(first[others], size)]], np.cumsum(size) - size, dtype=np.int64)
+        marked[own] = False
+        for y in others[100 * common >= percent * (sizes[x] + size - common)].tolist():
+            if (a := root(x)) != (b := root(y)):
+                group[a] = b
+                out.append((int(by_size[x]), int(by_size[y])))
+
+    rare = np.arange(len(column)) - first[owner] <= (sizes * (100 - percent) // 100)[owner]
+    rare &= np.sort(times)[column] > 1
+    lists = np.sort(column[rare] << 32 | owner[rare])
+    element, member = lists >> 32, lists & 0xFFFFFFFF
+    near = np.unique((member[1:] << 32 | member[:-1])[element[1:] == element[:-1]])
+    for pairs in np.split(near, np.flatnonzero(np.diff(near >> 32)) + 1):
+        others = [y for y in (pairs & 0xFFFFFFFF).tolist() if root(y) != root(int(pairs[0] >> 32))]
+        if others:
+            compare(int(pairs[0] >> 32), np.array(others))
+
+    label = np.array([root(i) for i in range(len(sets))])
+    order = np.lexsort((label[member], element))
+    member = member[order]
+    start = np.flatnonzero(np.diff(element, prepend=-1))
+    length = np.diff(np.append(start, len(element)))
+    most = label[member[start + length // 2]]  # the label of more than half of a list, if there is one
+    which = np.repeat(np.arange(len(start)), length)
+    apart = np.flatnonzero(label[member] != most[which])
+    apart = apart[np.argsort(member[apart], kind="stable")]
+    two = sides.min() != sides.max()
+    for places in np.split(apart, np.flatnonzero(np.diff(member[apart])) + 1):
+        if len(places):
+            x, held = int(member[places[0]]), which[places]
+            others = np.unique(member[ranges(start[held], length[held])])
+            compare(x, others[(label[others] != label[x]) & ((sides[others] != sides[x]) | (not two))])
     return out
 
 
