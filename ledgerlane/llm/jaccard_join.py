@@ -36,8 +36,8 @@ from ledgerlane.llm import frames
 from ledgerlane.llm.components import components
 from ledgerlane.llm.words import WordHasher, chunks, mix, ranges, sequence_hashes, within_text
 
-BLOCK_BYTES = 12 << 20
-CLUSTER_ELEMENTS = 2_000_000
+BLOCK_BYTES = 8 << 20
+CLUSTER_ELEMENTS = 1_000_000
 BROADCAST_ROWS = 400_000
 _BITS = np.uint64(50)
 _U = np.uint64
