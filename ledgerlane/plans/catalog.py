@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ledgerlane import session
 from ledgerlane.functions import format as fmt
 from ledgerlane.operators import events as ev
-from ledgerlane.operators import ingest, lateness, pane_backfill, totals
+from ledgerlane.operators import ingest, lateness, pane_backfill, reviews, totals
 from ledgerlane.plans import batch, streams
 from ledgerlane.sinks import text as text_sink
 from ledgerlane.sources import tables, text
@@ -123,6 +123,23 @@ def late_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lateness.late_corrections(_transfers(spark, tables_dir))
 
 
+def grace_period_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each further hour of allowed lateness would save of the 10-minute totals."""
+    return reviews.grace_period_profile(_transfers(spark, tables_dir), TEN_MINUTES)
+
+
+# -- reviews -------------------------------------------------------------------------------
+
+def account_daily_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Money sent and received per account and day, with the net change to date."""
+    return reviews.daily_statements(_transfers(spark, tables_dir))
+
+
+def repeated_transfer_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transfers recorded more than once, to find retried deliveries."""
+    return reviews.repeated_transfers(_transfers(spark, tables_dir))
+
+
 # -- events-derived transfers -------------------------------------------------------------
 
 def events_to_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -230,6 +247,12 @@ def batch_global_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return batch.batch_global_report(spark, lines, session.scratch_dir(spark, "global-report"))
 
 
+def text_stream_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The batch report kept current by a stream of the text files that land in a folder."""
+    landing = _exported_text(spark, tables_dir)
+    return streams.publish_text_report(spark, landing, session.scratch_dir(spark, "text-stream-report"))
+
+
 def accepted_uploads_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """10-minute report from uploaded files with no malformed line; rejected files listed."""
     uploads = tables.read_upload_lines(spark, tables.table_path(tables_dir, "upload_lines"))

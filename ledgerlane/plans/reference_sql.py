@@ -309,6 +309,44 @@ ACCEPTED_UPLOADS_REPORT = _line_report(
 
 READ_TRANSFER_TEXT = "SELECT line AS value FROM transfer_lines"
 
+ACCOUNT_DAILY_STATEMENT = f"""
+WITH sides AS (
+    SELECT CAST({_ts('timestamp_ms')} AS DATE) AS day, from_account_id AS account_id, amount AS sent, 0 AS received
+    FROM transfer_stream
+    UNION ALL
+    SELECT CAST({_ts('timestamp_ms')} AS DATE), to_account_id, 0, amount
+    FROM transfer_stream WHERE to_account_id IS NOT NULL),
+daily AS (
+    SELECT day, account_id, CAST(sum(sent) AS BIGINT) AS sent, CAST(sum(received) AS BIGINT) AS received
+    FROM sides GROUP BY day, account_id)
+SELECT day, account_id, sent, received,
+       CAST(sum(received - sent) OVER (PARTITION BY account_id ORDER BY day) AS BIGINT) AS net_to_date
+FROM daily
+"""
+
+REPEATED_TRANSFER_REVIEW = """
+SELECT from_account_id, to_account_id, amount, timestamp_ms, count(*) AS n_records,
+       min(arrival_time) AS first_arrival, max(arrival_time) AS last_arrival,
+       CAST(amount * (count(*) - 1) AS BIGINT) AS extra_amount
+FROM transfer_stream GROUP BY from_account_id, to_account_id, amount, timestamp_ms HAVING count(*) > 1
+"""
+
+GRACE_PERIOD_PROFILE = f"""
+WITH late AS (
+    SELECT from_account_id AS sender, amount, {_ws('timestamp_ms', 600000)} AS ws,
+           epoch_ms(arrival_time) - {_ws('timestamp_ms', 600000)} - 600000 AS ms
+    FROM transfer_stream),
+needs AS (SELECT *, CASE WHEN ms < 0 THEN 0 ELSE ms // 3600000 + 1 END AS need FROM late)
+SELECT h.need AS grace_hours,
+       count(*) FILTER (n.need = h.need) AS saved_transfers,
+       CAST(sum(n.amount) FILTER (n.need = h.need) AS BIGINT) AS saved_amount,
+       count(*) FILTER (n.need > h.need) AS dropped_transfers,
+       CAST(coalesce(sum(n.amount) FILTER (n.need > h.need), 0) AS BIGINT) AS dropped_amount,
+       count(DISTINCT (n.ws, n.sender)) FILTER (n.need > h.need) AS incomplete_totals
+FROM (SELECT DISTINCT need FROM needs) h JOIN needs n ON n.need >= h.need
+GROUP BY h.need
+"""
+
 # Named jobs whose result these statements define.
 BY_JOB = {
     "sender_amounts": SENDER_AMOUNTS,
@@ -327,6 +365,10 @@ BY_JOB = {
     "windowed_report_files": WINDOWED_REPORT_FILES,
     "too_late_transfers": TOO_LATE_TRANSFERS,
     "late_corrections": LATE_CORRECTIONS,
+    "grace_period_profile": GRACE_PERIOD_PROFILE,
+    "account_daily_statement": ACCOUNT_DAILY_STATEMENT,
+    "repeated_transfer_review": REPEATED_TRANSFER_REVIEW,
+    "text_stream_report": BATCH_PERIODIC_REPORT,
     "stream_read_transfers": STREAM_READ_TRANSFERS,
     "stream_sender_totals": STREAM_SENDER_TOTALS,
     "stream_periodic_totals": STREAM_PERIODIC_TOTALS,

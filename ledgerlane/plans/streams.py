@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from ledgerlane import session
 from ledgerlane.functions import format as fmt
 from ledgerlane.functions import time as tm
+from ledgerlane.operators import ingest, totals
 from ledgerlane.operators import lateness as late_rows
 from ledgerlane.sinks import text as text_sink
 from ledgerlane.sources import stream as stream_source
+from ledgerlane.sources import text as text_source
 from ledgerlane.streaming import jobs
 from ledgerlane.streaming.panes import PaneSettings, all_time
 from ledgerlane.streaming.processor import COLUMN_CLOCK
@@ -229,6 +231,27 @@ def read_periodic_report(spark: SparkSession, work: str) -> DataFrame:
     return jobs.read_batch_folders(spark, f"{work}/log").drop(jobs.BATCH_COLUMN)
 
 
+def publish_text_report(spark: SparkSession, folder: str, work: str,
+                        window: dt.timedelta = dt.timedelta(minutes=10), *,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the report of per-window sender totals current with the text files that land in ``folder``.
+
+    Each file is read once; run the job again for files that landed since.  No
+    line is too late, so all totals stay open.  A malformed line stops the job
+    with an error that names file and line number, and no line of its
+    micro-batch is counted.  Returns the current report lines as ``value``.
+    """
+    session.use_utc(spark)
+    lines = text_source.stream_transfer_lines(spark, folder, max_files_per_trigger=max_files_per_trigger)
+    sums = totals.window_totals(ingest.parse_lines(lines, keep=()), window)
+    out = f"{work}/updates"
+    with ingest.bad_lines_numbered(spark):
+        jobs.run_batches(sums, jobs.batch_folder_writer(out), f"{work}/checkpoint", output_mode="update")
+    latest = (jobs.read_batch_folders(spark, out).groupBy("window_start", "window_end", "from_account_id")
+              .agg(F.max_by("total_amount", jobs.BATCH_COLUMN).alias("total_amount")))
+    return latest.select(fmt.periodic_line().alias("value"))
+
+
 def publish_global_report(spark: SparkSession, source: str, work: str,
                           settings: PaneSettings = ALL_TIME_PANES, *, close_input: bool = False,
                           max_files_per_trigger: int | None = None) -> DataFrame:
