@@ -150,7 +150,10 @@ def _describe(n: int):
 
 
 def _sign(n: int, percent: int | None, blocks: int):
-    """Deal the signatures of each chunk's distinct sets to blocks; without ``percent``, their elements."""
+    """Deal the signatures of each chunk's distinct sets to blocks.
+
+    Without ``percent``, deal their elements, those of the lower half of the hash range.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(fold_case=True)
@@ -163,6 +166,8 @@ def _sign(n: int, percent: int | None, blocks: int):
             classes, sizes = classes[first], sizes[first]
             if percent is None:
                 signature, owner = mix(elements + _U(1)), np.repeat(np.arange(len(sizes)), sizes)
+                lower = signature >> _U(63) == 0
+                signature, owner = signature[lower] << _U(1), owner[lower]
             else:
                 signature, owner = _signatures(elements, sizes, percent)
             if not len(signature):
@@ -196,12 +201,11 @@ def _by_signature(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return classes, lead, np.diff(np.append(lead, len(classes)))
 
 
-def _count_shared(table: pa.Table) -> pa.Table:
-    """How many elements of each class another class holds too."""
+def _count_own(table: pa.Table) -> pa.Table:
+    """How many elements of each class no other class holds; classes without any are left out."""
     classes, lead, size = _by_signature(table)
-    apart = np.minimum.reduceat(classes, lead) != np.maximum.reduceat(classes, lead)
-    found, times = np.unique(classes[np.repeat(apart, size)], return_counts=True)
-    return pa.table({"class": pa.array(found), "shared": pa.array(times)})
+    found, times = np.unique(classes[lead[size == 1]], return_counts=True)
+    return pa.table({"class": pa.array(found), "own": pa.array(times)})
 
 
 def _gather(table: pa.Table) -> pa.Table:
@@ -307,19 +311,20 @@ def _held(members: DataFrame) -> DataFrame:
     return F.broadcast(members) if frames.is_small(members, BROADCAST_ROWS) else members
 
 
-def _with_shared_elements(docs: DataFrame, members: DataFrame, n: int, percent: int, blocks: int) -> DataFrame:
-    """Members of clusters that can have a link: others hold ``percent`` of their elements or more.
+def _without_loners(docs: DataFrame, members: DataFrame, n: int, percent: int, blocks: int) -> DataFrame:
+    """Members of clusters that can have a link: at most 100 - ``percent`` of their elements are their own.
 
     A common line may chain documents to one cluster that have nothing else in
-    common; they end here, before texts are compared.  An element that only
-    looks shared, by a hash, keeps a document in and loses nothing.
+    common; they end here, before texts are compared.  Half of the elements are
+    enough to find most of them, as the bound stays that for all elements.  An
+    element that only looks shared, by a hash, keeps a document in and loses nothing.
     """
-    shared = (docs.join(_held(members.select("doc_id")), "doc_id").select("text")
-              .mapInArrow(_sign(n, None, blocks), _SIGNED)
-              .groupBy("block").applyInArrow(_count_shared, "class long, shared long")
-              .groupBy("class").agg(F.sum("shared").alias("shared")))
-    return frames.settle(members.join(shared, "class")
-                         .where(100 * F.col("shared") >= percent * F.col("n_shingles")).drop("shared"))
+    own = (docs.join(_held(members.select("doc_id")), "doc_id").select("text")
+           .mapInArrow(_sign(n, None, -(-blocks // 2)), _SIGNED)
+           .groupBy("block").applyInArrow(_count_own, "class long, own long")
+           .groupBy("class").agg(F.sum("own").alias("own")))
+    return frames.settle(members.join(own, "class", "left")
+                         .where(F.expr(f"own is null or 100 * own <= {100 - percent} * n_shingles")).drop("own"))
 
 
 def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -344,7 +349,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     members = (described.where("doc_id is not null").groupBy("class")
                .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
                .join(clusters, "class"))
-    members = _with_shared_elements(docs, frames.settle(members), n, percent, blocks)
+    members = _without_loners(docs, frames.settle(members), n, percent, blocks)
     parts = members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / CLUSTER_ELEMENTS).cast("int").alias("parts"))
     members = frames.settle(members.join(parts, "cluster").select(
         "doc_id", "class", "cluster", "parts", F.pmod(F.xxhash64("class"), "parts").cast("int").alias("side")))
