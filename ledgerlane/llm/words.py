@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 
 SEPARATORS = (9, 10, 11, 12, 13, 32)
 CHUNK_BYTES = 4 << 20
+CHUNK_ROWS = 1 << 14
 _SLICE = 1 << 16
 _BASE = 0x9E3779B97F4A7C15
 _U = np.uint64
@@ -39,7 +40,10 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def chunks(batches: Iterator[pa.RecordBatch], text: str, most: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches by rows so that each piece holds about ``most`` bytes of text, or one row."""
+    """Cut Arrow batches by rows so that each piece holds about ``most`` bytes of text, or one row.
+
+    No piece has more than ``CHUNK_ROWS`` rows, so that 14 bits hold the number of a text.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -49,6 +53,7 @@ def chunks(batches: Iterator[pa.RecordBatch], text: str, most: int = CHUNK_BYTES
         while at < batch.num_rows:
             before = ends[at - 1] if at else 0
             to = max(at + 1, int(np.searchsorted(ends, before + most, side="right")))
+            to = min(to, at + CHUNK_ROWS)
             yield batch.slice(at, to - at)
             at = to
 
