@@ -2,8 +2,9 @@
 
 A text is read in overlapping windows of ``WINDOW`` words, a new one every
 ``STRIDE`` words, to its end.  A word's input is the sum of an embedding of the
-word and of embeddings of the character triples at its start.  Two gated
-recurrent layers read the window in either direction, attention pools their
+word and of embeddings of all its character triples.  A word of more than
+``LONGEST`` bytes is read as several, so texts without spaces are read to their
+end too.  Two gated recurrent layers read the window in either direction, attention pools their
 states, and the window is scored.  A document is as toxic as its worst window.
 
 The network is trained in numpy from document labels alone.  Embeddings start
@@ -41,11 +42,11 @@ HIDDEN = 8
 STEPS = 160
 PHASES = 4
 BATCH = 512
+LONGEST = 12  # bytes of a word, which has a triple for each; whole characters of 1 to 4 bytes fit in
 KNOWN_IN = 5  # documents of the sample that a word must stand in to have an embedding of its own
 _WORDS = 1 << 14  # rows of the word table; the last but one is for all other words, the last one pads
 _SLOTS = 1 << 20
 _TRIPLES = 1 << 16
-_PARTS = 6  # character triples of a word
 _BLOCK = 4096
 
 
@@ -69,14 +70,19 @@ class Vocabulary:
 
 
 def _triples(words: Words, low: int, high: int) -> np.ndarray:
-    """Table rows of the first ``_PARTS`` character triples of words ``low .. high - 1``."""
-    start, end = words.start[low:high, None], words.end[low:high, None]
-    place = start + np.arange(-1, _PARTS + 1)
+    """Table rows of the triples around each byte of words ``low .. high - 1``.
+
+    The triples of a piece reach into the pieces beside it; places past a word's end share one row.
+    """
+    start = words.start[low:high, None] - words.continues[low:high, None]
+    end = words.end[low:high, None] + words.continues[low + 1:high + 1, None]
+    place = words.start[low:high, None] + np.arange(-1, LONGEST + 1)
     letters = words.data[np.clip(place, 0, max(0, len(words.data) - 1))].astype(np.int64)
     letters += 32 * ((letters >= 65) & (letters <= 90))
     letters[(place < start) | (place >= end)] = 0
-    triples = (letters[:, :-2] * 961 + letters[:, 1:-1] * 31 + letters[:, 2:]) * 2654435761 >> 7
-    triples = (triples + np.arange(_PARTS) * 7919) % _TRIPLES  # a triple counts by its place in the word
+    triples = (letters[:, :-2] << 16 | letters[:, 1:-1] << 8 | letters[:, 2:]) * 2654435761 >> 16
+    triples = triples % _TRIPLES
+    triples[place[:, 1:-1] >= words.end[low:high, None]] = 0
     return triples
 
 
@@ -91,11 +97,9 @@ def _windows(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _evidence(rows: np.ndarray, text: np.ndarray, labels: np.ndarray, n: int) -> np.ndarray:
     """How much more toxic than clean documents hold each table row, as a smoothed log ratio."""
     held = np.zeros((2, n))
-    for column in rows.T:  # one at a time, to keep memory low
-        pairs = np.unique(column.astype(np.int64) * len(labels) + text)
-        toxic = labels[pairs % len(labels)] == 1
-        for i, own in enumerate((toxic, ~toxic)):
-            held[i] += np.bincount(pairs[own] // len(labels), minlength=n)
+    ends = np.searchsorted(text, np.arange(len(labels) + 1))
+    for i, label in enumerate(labels):
+        held[0 if label == 1 else 1, np.unique(rows[ends[i]:ends[i + 1]])] += 1
     held *= len(labels) / np.array([[max(1, (labels == 1).sum())], [max(1, (labels == 0).sum())]])
     return np.log((held[0] + 5) / (held[1] + 5)).astype(np.float32)
 
@@ -151,7 +155,7 @@ class ToxicityModel:
             low, high = int(first[0]), int((first + count).max())
             triples = _triples(words, low, high)
             x = w["words"][self.vocabulary.rows(words.hash[low:high])]
-            for i in range(_PARTS):
+            for i in range(LONGEST):
                 x = x + w["triples"][triples[:, i]]
             x = np.append(x, w["words"][-1:], 0)
             steps = np.arange(WINDOW)[:, None]
@@ -188,8 +192,8 @@ class ToxicityModel:
         d_x = flat @ w["in"].T
         slopes["words"] = self._sum_rows(word.ravel(), d_x, _WORDS)
         inner = ~pads.ravel()
-        slopes["triples"] = self._sum_rows(triples.reshape(-1, _PARTS)[inner].ravel(),
-                                           np.repeat(d_x[inner], _PARTS, 0), _TRIPLES)
+        slopes["triples"] = self._sum_rows(triples.reshape(-1, LONGEST)[inner].ravel(),
+                                           np.repeat(d_x[inner], LONGEST, 0), _TRIPLES)
         steps.step(slopes)
 
     @staticmethod
@@ -209,7 +213,7 @@ class ToxicityModel:
             self.constant = float(labels.mean()) if len(labels) else 0.0
             return
         rng = np.random.default_rng(4)
-        words = WordHasher(fold_case=True).words(pa.array(texts, pa.string()))
+        words = WordHasher(fold_case=True, longest=LONGEST).words(pa.array(texts, pa.string()))
         start, size, text = _windows(words)
         place = np.lexsort((rng.random(len(text)), text))
         rank = np.arange(len(text)) - np.searchsorted(text, text[place])
@@ -217,7 +221,7 @@ class ToxicityModel:
         start, size, text = start[use], size[use], text[use]
         self.vocabulary = Vocabulary(words)
         word = np.append(self.vocabulary.rows(words.hash), _WORDS - 1)
-        triples = np.zeros((len(word), _PARTS), np.int32)
+        triples = np.zeros((len(word), LONGEST), np.uint16)
         for a in range(0, len(word) - 1, 1 << 16):
             triples[a:min(a + (1 << 16), len(word) - 1)] = _triples(words, a, min(a + (1 << 16), len(word) - 1))
         steps = Adam(self.weights, 0.01)
@@ -273,7 +277,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:
     """``docs`` with the column ``name``: how likely ``text`` is toxic, from 0 to 1."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher(fold_case=True)
+        hasher = WordHasher(fold_case=True, longest=LONGEST)
         for chunk in chunks(batches, "text", 2 << 20):
             scores = model.scores(hasher.words(chunk.column("text")))
             yield pa.RecordBatch.from_arrays([*chunk.columns, pa.array(scores)], names=[*chunk.schema.names, name])

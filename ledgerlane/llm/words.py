@@ -62,10 +62,13 @@ class Words:
     """The words of a chunk of texts.
 
     ``start`` and ``end`` are byte positions, ``first[i]:first[i + 1]`` are the
-    words of text ``i``, ``hash`` is filled by ``WordHasher``.
+    words of text ``i``, ``hash`` is filled by ``WordHasher``.  With ``longest``,
+    a word of more bytes is cut into pieces that count as words, and
+    ``continues`` tells which words go on from the one before.
     """
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, separators: tuple[int, ...] = SEPARATORS):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, separators: tuple[int, ...] = SEPARATORS,
+                 longest: int | None = None):
         table = np.ones(256, bool)
         table[list(separators)] = False
         inside = table[data]
@@ -78,6 +81,12 @@ class Words:
         after[:-1] = inside[1:]
         after[offsets[1:][offsets[1:] > 0] - 1] = False
         self.end = np.flatnonzero(inside & ~after) + 1
+        if longest:
+            pieces = -(-(self.end - self.start) // longest)
+            number = ranges(np.zeros(len(pieces), np.int64), pieces)
+            self.start = np.repeat(self.start, pieces) + number * longest
+            self.end = np.minimum(self.start + longest, np.repeat(self.end, pieces))
+            self.continues = np.append(number > 0, False)
         self.first = np.searchsorted(self.start, offsets)
         self.counts = np.diff(self.first)
         self.hash = np.zeros(0, np.uint64)
@@ -91,10 +100,12 @@ class WordHasher:
     """Hashes words by a polynomial over random byte codes; equal words have equal hashes.
 
     ``fold_case`` takes A-Z as a-z; with ``letters_only``, words end at every
-    ASCII character that is no letter or digit.
+    ASCII character that is no letter or digit.  Words of more than ``longest``
+    bytes are cut.
     """
 
-    def __init__(self, fold_case: bool = False, letters_only: bool = False):
+    def __init__(self, fold_case: bool = False, letters_only: bool = False, longest: int | None = None):
+        self.longest = longest
         self.separators = tuple(i for i in range(128) if not chr(i).isalnum()) if letters_only else SEPARATORS
         self.codes = np.random.default_rng(20).integers(1, 1 << 63, 256, np.uint64)
         if fold_case:
@@ -111,7 +122,7 @@ class WordHasher:
 
     def words(self, column: pa.Array) -> Words:
         """The words of a string column with their hashes."""
-        words = Words(*text_bytes(column), self.separators)
+        words = Words(*text_bytes(column), self.separators, self.longest)
         start, end, data = words.start, words.end, words.data
         out, at = np.empty(len(start), np.uint64), 0
         while at < len(start):

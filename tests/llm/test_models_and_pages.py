@@ -7,10 +7,12 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlane.llm import quality, toxicity, url_filter, vector_search, web_archive
+from ledgerlane.llm.words import WordHasher
 
 
 @pytest.mark.parametrize("job,label,least", [(quality.document_quality, "quality", 0.95),
@@ -34,6 +36,23 @@ def test_classifiers_take_odd_rows_and_single_labels(spark):
     assert [r.score for r in bad.collect()] == [0.0] * 5
 
 
+@pytest.mark.parametrize("joint", ["", "_", "\u00a0", "字"])
+def test_toxicity_reads_texts_without_spaces(joint):
+    # The rude word and the texts around it are made up for the test.
+    rng = random.Random(8)
+
+    def text(toxic: int) -> str:
+        parts = ["".join(rng.choice("abcdefghij") for _ in range(rng.randrange(3, 9))) for _ in range(60)]
+        return joint.join(parts[:30] + ["zurkwolp"] * toxic + parts[30:])
+
+    labels = np.arange(600) % 2
+    texts = [text(x) for x in labels]
+    model = toxicity.ToxicityModel()
+    model.fit(texts[:400], labels[:400].astype(np.float32), 0.5)
+    words = WordHasher(fold_case=True, longest=toxicity.LONGEST).words(pa.array(texts[400:]))
+    assert ((model.scores(words) >= 0.5) == labels[400:]).mean() >= 0.95
+
+
 def test_top_k_equals_brute_force_with_ties(spark):
     rng = np.random.default_rng(1)
     vectors = rng.integers(-3, 4, (400, 4))
