@@ -28,6 +28,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     return [x or "" for x in rows.column("text").to_pylist()], rows.column("y").to_numpy().astype(np.float32)
 
 
+def label_share(labels: DataFrame, label: str) -> float | None:
+    """Share of label 1 among the labelled rows that are not held out."""
+    return labels.where(F.col(label).isNotNull() & ~held_out()).agg(F.avg(label)).first()[0]
+
+
 class Adam:
     """Adam steps for a dictionary of weight arrays."""
 

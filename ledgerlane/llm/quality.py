@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlane.llm import frames
-from ledgerlane.llm.learning import Adam, held_out, labelled_sample, sigmoid
+from ledgerlane.llm.learning import Adam, held_out, label_share, labelled_sample, sigmoid
 from ledgerlane.llm.words import WordHasher, chunks
 
 PASSAGE = 64
@@ -124,10 +124,9 @@ class QualityModel:
 def train_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Fit a model to ``labels`` (``doc_id``, ``quality``) of ``docs``."""
     texts, y = labelled_sample(docs, labels, "quality", PER_CLASS)
-    prior = labels.where("quality is not null").agg(F.avg("quality")).first()[0]
     features, sizes = passage_features(WordHasher(), pa.array(texts, pa.string()))
     model = QualityModel(features.shape[1])
-    model.fit(features, sizes, y, prior)
+    model.fit(features, sizes, y, label_share(labels, "quality"))
     return model
 
 

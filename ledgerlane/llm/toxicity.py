@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlane.llm import frames
-from ledgerlane.llm.learning import Adam, held_out, labelled_sample, sigmoid
+from ledgerlane.llm.learning import Adam, held_out, label_share, labelled_sample, sigmoid
 from ledgerlane.llm.words import WordHasher, Words, chunks, ranges
 
 WINDOW = 24
@@ -269,8 +269,7 @@ class ToxicityModel:
 def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit a model to ``labels`` (``doc_id``, ``toxic``) of ``docs``."""
     model = ToxicityModel()
-    prior = labels.where("toxic is not null").agg(F.avg("toxic")).first()[0]
-    model.fit(*labelled_sample(docs, labels, "toxic", PER_CLASS), prior)
+    model.fit(*labelled_sample(docs, labels, "toxic", PER_CLASS), label_share(labels, "toxic"))
     return model
 
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlane.llm import quality, toxicity, url_filter, vector_search, web_archive
+from ledgerlane.llm import learning, quality, toxicity, url_filter, vector_search, web_archive
 from ledgerlane.llm.words import WordHasher
 
 
@@ -53,6 +53,13 @@ def test_toxicity_reads_texts_without_spaces(joint):
     assert ((model.scores(words) >= 0.5) == labels[400:]).mean() >= 0.95
 
 
+def test_held_out_labels_have_no_part_in_the_share(spark):
+    ids = spark.range(200).withColumnRenamed("id", "doc_id")
+    labels = ids.withColumn("toxic", F.when(learning.held_out(), 1).otherwise(F.col("doc_id") % 2))
+    turned = labels.withColumn("toxic", F.when(learning.held_out(), 0).otherwise(F.col("toxic")))
+    assert 0 < learning.label_share(labels, "toxic") == learning.label_share(turned, "toxic") < 1
+
+
 def test_top_k_equals_brute_force_with_ties(spark):
     rng = np.random.default_rng(1)
     vectors = rng.integers(-3, 4, (400, 4))
