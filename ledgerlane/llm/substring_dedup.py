@@ -13,7 +13,9 @@ holds all places of a range of seeds, and every document sends each of its
 phrases to the one block that can hold an earlier copy.  A task first parses
 its documents against each other and sends only the first copy of what they
 share; a passage that a third of all documents hold so reaches its block once
-for every chunk of documents, not once for each document.
+for every chunk of documents, not once for each document.  Windows that reach
+over the edge of such a passage have its seed but differ.  Seeds that a sample of
+documents shows to be so common are dealt window by window, to all blocks.
 
 Defined cases: a null or empty text has no words; rows without a ``doc_id``
 lose nothing and are no reference; rows that share a ``doc_id`` count as one
@@ -30,13 +32,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlane.llm import frames
-from ledgerlane.llm.words import WordHasher, chunks, mix, ranges, sequence_hashes, sliding_min, within_text
+from ledgerlane.llm.words import WordHasher, Words, chunks, mix, ranges, sequence_hashes, sliding_min, within_text
 
 WINDOW = 20
 SEED = 8
 BLOCK_BYTES = 8 << 20
+SAMPLED = 32  # one in so many documents is read to find common seeds
+COMMON = 3000  # windows of the sample that make a seed common, about a fifteenth of a block in all documents
 
-_PHRASES = "block int, seeds binary, docs binary, starts binary, sizes binary, windows binary"
+_PHRASES = "block int, docs binary, starts binary, sizes binary, windows binary"
 _FACTORS = "doc_id long, start long, n_windows long, reference_doc_id long, reference_start long"
 
 
@@ -52,7 +56,30 @@ def _factors(doc: np.ndarray, at: np.ndarray, ref_doc: np.ndarray, ref_at: np.nd
         names=["doc_id", "start", "n_windows", "reference_doc_id", "reference_start"])
 
 
-def _phrases(blocks: int):
+def _seeds(words: Words, here: np.ndarray) -> np.ndarray:
+    return sliding_min(sequence_hashes(words.hash, SEED), WINDOW - SEED + 1)[here]
+
+
+def _count_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many windows of each chunk have a seed."""
+    hasher = WordHasher()
+    for chunk in chunks(batches, "text"):
+        words = hasher.words(chunk.column("text"))
+        here = np.flatnonzero(within_text(words.text_of(), WINDOW))
+        if len(here):
+            seeds, times = np.unique(_seeds(words, here), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(seeds.view(np.int64)), pa.array(times)], names=["seed", "times"])
+
+
+def _common_seeds(docs: DataFrame) -> np.ndarray:
+    """Seeds of so many windows that one block should not hold them all, in order."""
+    found = (docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0)
+             .mapInArrow(_count_seeds, "seed long, times long")
+             .groupBy("seed").agg(F.sum("times").alias("times")).where(F.col("times") >= COMMON))
+    return np.sort(np.array([x.seed for x in found.collect()], np.int64).view(np.uint64))
+
+
+def _phrases(blocks: int, common: np.ndarray):
     """Parse each chunk of documents against itself, and deal what is left out to the blocks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,8 +91,10 @@ def _phrases(blocks: int):
             here = np.flatnonzero(within_text(text_of, WINDOW))
             if not len(here):
                 continue
-            seed = sliding_min(sequence_hashes(words.hash, SEED), WINDOW - SEED + 1)[here]
+            seed = _seeds(words, here)
             window = sequence_hashes(words.hash, WINDOW)[here]
+            if len(common):
+                seed = np.where(common[np.minimum(np.searchsorted(common, seed), len(common) - 1)] == seed, window, seed)
             doc = chunk.column("doc_id").to_numpy()[text_of[here]]
             at = here - words.first[text_of[here]]
 
@@ -81,11 +110,11 @@ def _phrases(blocks: int):
             copy = np.flatnonzero(reference >= 0)
             if len(copy):
                 found = _factors(doc[copy], at[copy], doc[reference[copy]], at[reference[copy]])
-                columns = [found.column(i).to_numpy().tobytes() for i in range(5)]
+                columns = np.stack([found.column(i).to_numpy() for i in range(5)]).tobytes()
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([-1 - int(window[0] % np.uint64(blocks))], pa.int32()),
-                     *(pa.array([x], pa.binary()) for x in columns)],
-                    names=["block", "seeds", "docs", "starts", "sizes", "windows"])
+                     *(pa.array([x], pa.binary()) for x in (b"", b"", b"", columns))],
+                    names=["block", "docs", "starts", "sizes", "windows"])
 
             left = np.flatnonzero(reference < 0)
             new = np.ones(len(left), bool)
@@ -99,38 +128,34 @@ def _phrases(blocks: int):
             lead, sent = left[first], left[ranges(first, size)]
             cuts = np.flatnonzero(np.diff(block, prepend=-1))
             ends, sums = np.append(cuts[1:], len(block)), np.append(0, np.cumsum(size))
-            parts = [seed[lead], doc[lead].astype(np.int64), at[lead].astype(np.int32), size.astype(np.uint8)]
-            low = window[sent].astype(np.uint32)
+            parts = [doc[lead].astype(np.int64), at[lead].astype(np.int32), size.astype(np.uint8)]
+            sent = window[sent]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(block[cuts]),
                  *(pa.array([x[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary()) for x in parts),
-                 pa.array([low[sums[a]:sums[b]].tobytes() for a, b in zip(cuts, ends)], pa.binary())],
-                names=["block", "seeds", "docs", "starts", "sizes", "windows"])
+                 pa.array([sent[sums[a]:sums[b]].tobytes() for a, b in zip(cuts, ends)], pa.binary())],
+                names=["block", "docs", "starts", "sizes", "windows"])
 
     return run
 
 
 def _parse_block(table: pa.Table) -> pa.Table:
     """Factor the phrases of one block against the earliest places of the same words."""
-    names = ["seeds", "docs", "starts", "sizes", "windows"]
+    names = ["docs", "starts", "sizes", "windows"]
     if table.num_rows and table.column("block")[0].as_py() < 0:  # found within a chunk
-        columns = [np.frombuffer(b"".join(table.column(x).to_pylist()), np.int64) for x in names]
+        columns = np.concatenate([np.frombuffer(x, np.int64).reshape(5, -1) for x in table.column("windows").to_pylist()], 1)
         return pa.table([pa.array(x) for x in columns],
                         names=["doc_id", "start", "n_windows", "reference_doc_id", "reference_start"])
-    kinds = [np.uint64, np.int64, np.int32, np.uint8, np.uint32]
-    seed, doc, at, size, window = (
+    kinds = [np.int64, np.int32, np.uint8, np.uint64]
+    doc, at, size, window = (
         np.frombuffer(b"".join(table.column(x).to_pylist()), kind) for x, kind in zip(names, kinds))
-    start = np.cumsum(size, dtype=np.int64) - size
-    ordered = np.sort(seed)
-    shared = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-    if not len(shared):
-        return pa.Table.from_batches([_factors(*[np.zeros(0, np.int64)] * 4)])
-    keep = np.flatnonzero(shared[np.minimum(np.searchsorted(shared, seed), len(shared) - 1)] == seed)
-    keep = keep[np.lexsort((at[keep], doc[keep]))]
-    size = size[keep].astype(np.int64)
-    key = mix(np.repeat(seed[keep], size)) ^ mix(window[ranges(start[keep], size)].astype(np.uint64) + np.uint64(1))
-    doc = np.repeat(doc[keep], size)
-    at = ranges(at[keep].astype(np.int64), size)
+    ordered = np.sort(window)
+    marked = np.zeros(1 << 22, bool)  # by the low bits of windows that stand here twice; others may pass, and match nothing
+    marked[ordered[1:][ordered[1:] == ordered[:-1]] & np.uint64(len(marked) - 1)] = True
+    keep = np.flatnonzero(marked[window & np.uint64(len(marked) - 1)])
+    doc, at = np.repeat(doc, size)[keep], ranges(at.astype(np.int64), size.astype(np.int64))[keep]
+    by_place = np.lexsort((at, doc))
+    doc, at, key = doc[by_place], at[by_place], window[keep[by_place]]
     order = np.argsort(key, kind="stable")
     new = np.ones(len(order), bool)
     new[1:] = key[order[1:]] != key[order[:-1]]
@@ -149,7 +174,8 @@ def duplicate_factors(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     blocks = frames.blocks_for(docs, "text", BLOCK_BYTES)
-    phrases = docs.mapInArrow(_phrases(blocks), _PHRASES)
+    common = _common_seeds(docs) if blocks > 1 else np.zeros(0, np.uint64)
+    phrases = docs.mapInArrow(_phrases(blocks, common), _PHRASES)
     return phrases.groupBy("block").applyInArrow(_parse_block, _FACTORS)
 
 
