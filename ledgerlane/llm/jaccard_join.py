@@ -29,7 +29,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlane.llm import frames
@@ -136,15 +136,15 @@ def _signatures(elements: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[
 
 
 def _describe(n: int):
-    """Each document's set size and the hash of its set."""
+    """Each text's set size and the hash of its set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(fold_case=True)
         for chunk in chunks(batches, "text"):
             elements, sizes = _shingle_sets(hasher, chunk.column("text"), n)
             yield pa.RecordBatch.from_arrays(
-                [chunk.column("doc_id"), pa.array(sizes), pa.array(_set_hashes(elements, sizes))],
-                names=["doc_id", "n_shingles", "class"])
+                [chunk.column("doc_id"), chunk.column("text_key"), pa.array(sizes),
+                 pa.array(_set_hashes(elements, sizes))], names=["doc_id", "text_key", "n_shingles", "class"])
 
     return run
 
@@ -319,7 +319,7 @@ def _without_loners(docs: DataFrame, members: DataFrame, n: int, percent: int, b
     enough to find most of them, as the bound stays that for all elements.  An
     element that only looks shared, by a hash, keeps a document in and loses nothing.
     """
-    own = (docs.join(_held(members.select("doc_id")), "doc_id").select("text")
+    own = (docs.join(_held(members.select("doc_id", "text_key")), ["doc_id", "text_key"]).select("text")
            .mapInArrow(_sign(n, None, -(-blocks // 2)), _SIGNED)
            .groupBy("block").applyInArrow(_count_own, "class long, own long")
            .groupBy("class").agg(F.sum("own").alias("own")))
@@ -327,6 +327,11 @@ def _without_loners(docs: DataFrame, members: DataFrame, n: int, percent: int, b
                          .where(F.expr(f"own is null or 100 * own <= {100 - percent} * n_shingles")).drop("own"))
 
 
+def text_key() -> Column:
+    """Tells apart the texts of one ``doc_id``."""
+    return F.xxhash64("text")
+
+
 def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents (``doc_id``, ``text``) linked by the similarity of their word n-grams.
 
@@ -339,21 +344,26 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     empty set, which links with nothing.  Rows without ``doc_id`` take part,
     and a group of such rows alone has no ``component_id``.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    described = frames.settle(docs.mapInArrow(_describe(n), "doc_id long, n_shingles long, class long"))
+    return similar_texts(docs, n, percent).drop("text_key")
+
+
+def similar_texts(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+    """``similar_documents`` with the ``text_key`` of each row, for ids that have several texts."""
+    docs = docs.select(F.col("doc_id").cast("long"), "text", text_key().alias("text_key"))
+    described = frames.settle(docs.mapInArrow(_describe(n), "doc_id long, text_key long, n_shingles long, class long"))
     blocks = frames.blocks_for(docs, "text", BLOCK_BYTES)
     near = (docs.mapInArrow(_sign(n, percent, blocks), _SIGNED)
             .groupBy("block").applyInArrow(_gather, "a long, b long"))
     clusters = components(near)
     clusters = clusters.union(clusters.select("root", "root").distinct()).toDF("class", "cluster")
     members = (described.where("doc_id is not null").groupBy("class")
-               .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
-               .join(clusters, "class"))
+               .agg(F.min(F.struct("doc_id", "text_key")).alias("least"), F.first("n_shingles").alias("n_shingles"))
+               .select("class", "least.*", "n_shingles").join(clusters, "class"))
     members = _without_loners(docs, frames.settle(members), n, percent, blocks)
     parts = members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / CLUSTER_ELEMENTS).cast("int").alias("parts"))
     members = frames.settle(members.join(parts, "cluster").select(
-        "doc_id", "class", "cluster", "parts", F.pmod(F.xxhash64("class"), "parts").cast("int").alias("side")))
-    texts = (docs.join(_held(members), "doc_id").dropDuplicates(["class"])
+        "doc_id", "text_key", "class", "cluster", "parts", F.pmod(F.xxhash64("class"), "parts").cast("int").alias("side")))
+    texts = (docs.join(_held(members), ["doc_id", "text_key"]).dropDuplicates(["class"])
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .withColumns({"low": F.least("side", "other"), "high": F.greatest("side", "other")})
              .withColumn("task", F.pmod(F.xxhash64("cluster", "low", "high"), F.lit(4 * blocks))))
@@ -363,7 +373,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     placed = described.join(roots, "class", "left").withColumn("root", F.coalesce("root", "class"))
     least = placed.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return placed.join(least, "root").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id"))
+        "doc_id", "text_key", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id"))
         .otherwise(F.col("component_id")).alias("component_id"))
 
 
