@@ -71,10 +71,13 @@ def _best(k: int):
         scores = queries.astype(np.float64) @ middle.T
         slack = np.abs(queries).astype(np.float64) @ cell * 0.5
         slack += 1e-9 * (np.abs(queries).astype(np.float64) @ np.maximum(np.abs(low), np.abs(high)).astype(float)) + 1e-6
-        need = min(k + 1, len(ids))  # one more, for the query's own row
         for i, query in enumerate(query_ids):
-            floor = np.partition(scores[i], len(ids) - need)[len(ids) - need] - slack[i]
-            near = np.flatnonzero(scores[i] + slack[i] >= floor)
+            others = ids != query
+            need = min(k, int(others.sum()))
+            if not need:
+                continue
+            floor = np.partition(scores[i][others], -need)[-need] - slack[i]
+            near = np.flatnonzero(others & (scores[i] + slack[i] >= floor))
             near = near[np.argsort(-scores[i][near], kind="stable")]
             best: list[tuple[int, int]] = []
             for at in range(0, len(near), 32):
@@ -82,7 +85,7 @@ def _best(k: int):
                     break
                 part = near[at:at + 32]
                 exact = vectors[part] @ queries[i]
-                best = sorted(best + [(-int(s), int(v)) for s, v in zip(exact, ids[part]) if v != query])[:k]
+                best = sorted(best + [(-int(s), int(v)) for s, v in zip(exact, ids[part])])[:k]
             for score, vec in best:
                 yield int(query), vec, -score
 
@@ -111,8 +114,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     """
     vectors = vectors.where("vec_id is not null and vector is not null").select("vec_id", "vector")
     blocks = vectors.mapInArrow(_pack(BLOCK_ROWS), _PACKED)
-    queries = (frames.settle(vectors.where(is_query).coalesce(1 if frames.is_small(vectors.where(is_query), 20_000)
-                                                              else 64).mapInArrow(_pack(QUERY_ROWS), _PACKED))
+    asked = vectors.where(is_query).dropDuplicates(["vec_id", "vector"])
+    queries = (frames.settle(asked.coalesce(1 if frames.is_small(asked, 20_000) else 64)
+                             .mapInArrow(_pack(QUERY_ROWS), _PACKED))
                .toDF("width", "query_ids", "queries"))
     size = queries.agg(F.sum(F.octet_length("queries"))).first()[0] or 0
     if size <= BROADCAST_BYTES:

@@ -74,6 +74,13 @@ def test_top_k_equals_brute_force_with_ties(spark):
     assert got == want
 
 
+def test_repeated_query_rows_take_no_ranks(spark):
+    rows = [(0, [9, 9])] * 4 + [(i, [i, 0]) for i in range(1, 8)]
+    frame = spark.createDataFrame(rows, "vec_id long, vector array<long>").coalesce(1)
+    got = sorted(map(tuple, vector_search.top_k(frame, F.col("vec_id") == 0, 3).collect()))
+    assert got == [(0, 1, 7, 63), (0, 2, 6, 54), (0, 3, 5, 45)]
+
+
 def test_archive_round_trip(spark, work):
     rng = random.Random(2)
     long_text = "é" * 700
