@@ -2,8 +2,8 @@
 
 Documents are parsed against an index of all documents, cut into reference
 blocks.  A **factor** is a run of words that continues word by word in one
-earlier place; the parse takes each factor as long as it goes, then starts the
-next one.  Factors of at least ``WINDOW`` words are duplicate spans.  Because
+earlier place; a long one may come back as several that overlap, which cover the
+same words.  Factors of at least ``WINDOW`` words are duplicate spans.  Because
 the window that ends one factor may begin another, the parse moves by one
 word at a factor's end, so no window that straddles two factors is missed.
 
