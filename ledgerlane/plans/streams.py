@@ -75,12 +75,12 @@ def _run_and_close(spark: SparkSession, work: str, close_input: bool, run) -> No
 def publish_panes(spark: SparkSession, source: str, work: str, settings: PaneSettings, *,
                   clock: str = COLUMN_CLOCK, close_input: bool = False,
                   max_files_per_trigger: int | None = None,
-                  salt_buckets: int = jobs.DEFAULT_SALT_BUCKETS) -> DataFrame:
+                  buckets: int = jobs.DEFAULT_BUCKETS) -> DataFrame:
     """Publish panes of the transfers under ``source`` to ``<work>/panes``; return all panes so far."""
     session.use_utc(spark)
     stream = _validated_stream(spark, source, work, with_ticks=True,
                                max_files_per_trigger=max_files_per_trigger)
-    panes = jobs.pane_stream(stream, settings, clock=clock, salt_buckets=salt_buckets)
+    panes = jobs.pane_stream(stream, settings, clock=clock, buckets=buckets)
     _run_and_close(spark, work, close_input,
                    lambda: jobs.run_to_files(panes, f"{work}/panes", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/panes")

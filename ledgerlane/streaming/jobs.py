@@ -15,55 +15,84 @@ replayed after a failure rewrites the same files instead of adding copies.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlane import session
 from ledgerlane.functions import time as tm
 from ledgerlane.sources import stream as stream_source
 from ledgerlane.streaming.panes import PaneSettings
-from ledgerlane.streaming.processor import COLUMN_CLOCK, PANE_ROWS, WALL_CLOCK, PaneProcessor
-
-# Windows of one sender are spread over this many processor keys.  More
-# buckets split a busy sender's backlog across more tasks on a replay, but
-# every extra key costs a Python callback per micro-batch; on a live stream a
-# micro-batch touches only a sender's current windows, so little is gained.
-DEFAULT_SALT_BUCKETS = 4
+from ledgerlane.streaming.processor import (COLUMN_CLOCK, PANE_ROWS, SLOT_ROWS, SOURCE_CLOCKS, WALL_CLOCK, PaneProcessor,
+                                             combine)
+
+# Totals are dealt to this many buckets, each with its own state.  More of them
+# spread a stream over more tasks, but every one touched costs a Python call per
+# micro-batch.  The number is part of a checkpoint and must stay as it is.
+DEFAULT_BUCKETS = 8
+# Windows that end by arrival time share a state by blocks of this length.
+BLOCK = dt.timedelta(days=1)
 BATCH_COLUMN = "batch_id"
 
 
-def pane_stream(transfers: DataFrame, settings: PaneSettings, *, clock: str = COLUMN_CLOCK,
-                salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
-    """Panes of per-sender totals from a validated transfer stream.
+def pane_stream(transfers: DataFrame | list[DataFrame], settings: PaneSettings, *, clock: str = COLUMN_CLOCK,
+                disorder: dt.timedelta = dt.timedelta(0), sources: list[str] | None = None,
+                buckets: int = DEFAULT_BUCKETS, history: DataFrame | None = None) -> DataFrame:
+    """Panes of per-sender totals from one or several validated transfer streams.
 
     Output: ``window_start, window_end, from_account_id, total_amount, timing,
     pane_index, is_last`` (window bounds null for all-time panes).  Clock
     ticks in the input move the clock and produce nothing.
+
+    Rows may arrive out of order by up to ``disorder``; one further behind stops
+    the query.  Each of several streams has a clock of its own, and the slowest
+    counts, so a slow writer's rows are never behind those of a fast one.
+
+    With the clock ``sources``, rows with a ``source`` and no sender announce that
+    the source has sent everything up to ``timestamp_ms``; ``sources`` names all
+    whose word is awaited.  With ``wall``, ``disorder`` is how far event times may
+    go back before a window ends without them.  ``history``
+    (``from_account_id, total_amount``, one row each) is what all-time totals
+    start from.
     """
-    session.ship_package(transfers.sparkSession)
-    session.use_rocksdb_state(transfers.sparkSession)
-    size_ms = settings.size_ms
-    if size_ms is None:
-        window_ms = F.lit(0).cast("bigint")
-        salt = F.lit(0)
-    else:
-        window_ms = tm.window_start_ms("timestamp_ms", size_ms)
-        salt = F.pmod(F.floor(window_ms / F.lit(size_ms)), F.lit(salt_buckets)).cast("int")
-    if clock == COLUMN_CLOCK:
-        keyed = transfers.withWatermark("arrival_time", "1 millisecond")
-        time_mode = "EventTime"
-    elif clock == WALL_CLOCK:
-        keyed = stream_source.drop_clock_ticks(transfers)
-        time_mode = "ProcessingTime"
-    else:
+    streams = transfers if isinstance(transfers, list) else [transfers]
+    spark = streams[0].sparkSession
+    if clock not in (COLUMN_CLOCK, SOURCE_CLOCKS, WALL_CLOCK):
         raise ValueError(f"unknown clock {clock!r}")
-    keyed = keyed.select("from_account_id", salt.alias("salt"), "arrival_time",
-                         tm.arrival_ms("arrival_time").alias("arrival_ms"),
-                         window_ms.alias("window_ms"), "amount")
-    panes = (keyed.groupBy("from_account_id", "salt")
-             .transformWithState(PaneProcessor(settings, clock), PANE_ROWS, "Append", time_mode))
+    if history is not None and settings.size_ms is not None:
+        raise ValueError("only all-time totals can start from history")
+    session.ship_package(spark)
+    session.use_rocksdb_state(spark)
+    size_ms = settings.size_ms
+    start = F.lit(0).cast("bigint") if size_ms is None else tm.window_start_ms("timestamp_ms", size_ms)
+    block = F.lit(0).cast("bigint")
+    if size_ms is not None and clock == COLUMN_CLOCK:
+        block = F.floor(start / F.lit(max(size_ms, tm.to_ms(BLOCK)))).cast("bigint")
+    clocked = []
+    for stream in streams:
+        # Only derived columns go on: Spark would drop rows behind the watermark that carry its column.
+        if clock == WALL_CLOCK:
+            stream = (stream.withColumn("event_time", tm.event_time("timestamp_ms"))
+                      .withWatermark("event_time", f"{tm.to_ms(disorder)} milliseconds"))
+        else:
+            stream = stream.withWatermark("arrival_time", f"{tm.to_ms(disorder) + 1} milliseconds")
+        source = F.col("source") if "source" in stream.columns else F.lit(None).cast("string")
+        said = source.isNotNull() & F.col("from_account_id").isNull()
+        clocked.append(stream.select(
+            _bucket(F.col("from_account_id"), start, buckets), block.alias("block"),
+            F.col("from_account_id").alias("sender"), F.when(said, F.col("timestamp_ms")).otherwise(start).alias("start"),
+            tm.arrival_ms("arrival_time").alias("arrival"), "amount", F.when(said, source).alias("source")))
+    rows = functools.reduce(DataFrame.unionAll, clocked).mapInArrow(combine(settings, buckets), SLOT_ROWS)
+    first = None
+    if history is not None:
+        first = history.select(_bucket(F.col("from_account_id"), start, buckets), block.alias("block"),
+                               F.col("from_account_id").alias("sender"), F.col("total_amount").alias("total")
+                               ).groupBy("bucket", "block")
+    panes = rows.groupBy("bucket", "block").transformWithStateInPandas(
+        PaneProcessor(settings, clock, len(sources or [""])), PANE_ROWS, "Append",
+        "ProcessingTime" if clock == WALL_CLOCK else "EventTime", first)
     if size_ms is None:
         start = end = F.lit(None).cast("timestamp")
     else:
@@ -73,6 +102,10 @@ def pane_stream(transfers: DataFrame, settings: PaneSettings, *, clock: str = CO
                         "total_amount", "timing", "pane_index", "is_last")
 
 
+def _bucket(sender: Column, start: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(sender, start), F.lit(buckets)).cast("int").alias("bucket")
+
+
 def running_sender_totals(transfers: DataFrame) -> DataFrame:
     """All-time total per sender, re-published in update mode whenever it changes."""
     return (stream_source.drop_clock_ticks(transfers)

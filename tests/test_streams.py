@@ -165,9 +165,10 @@ def test_rows_behind_the_clock_are_an_error(spark, work):
     for i, late_s in enumerate((0, 5, 6, 1, 10)):  # the fourth file is behind the two before it
         at = BASE_MS + 1000 * late_s
         _write_slices(spark, [(f"sender {i}", None, 5, at, at)], landing, 1)
-    with pytest.raises(RuntimeError, match="behind the stream's clock"):
-        streams.publish_panes(spark, landing, f"{work}/job", streams.TWENTY_MINUTE_PANES,
-                              max_files_per_trigger=1)
+    for _ in range(2):  # the next run doesn't pass over the row either
+        with pytest.raises(PySparkException, match="behind the stream's clock"):
+            streams.publish_panes(spark, landing, f"{work}/job", streams.TWENTY_MINUTE_PANES,
+                                  max_files_per_trigger=1)
 
 
 def test_periodic_report_writes_one_file_per_window_and_pane_over_a_restart(spark, work):
