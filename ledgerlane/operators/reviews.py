@@ -1,6 +1,7 @@
-"""Reviews of a whole transfer table: account statements, repeated records, the price of a grace period.
+"""Reviews of a whole transfer table.
 
-All three sum up in the map tasks first, so a very busy account sends a few
+Account statements, repeated records, the price of a grace period, peaks of
+sending and ids that look alike.  All sum up in the map tasks first, so a very busy account sends a few
 rows per task through the shuffle, not its transfers.
 """
 
@@ -73,3 +74,56 @@ def grace_period_profile(transfers: DataFrame, size: dt.timedelta = dt.timedelta
     return saved.join(complete, "grace_hours", "left").select(
         "grace_hours", "saved_transfers", "saved_amount", beyond("saved_transfers").alias("dropped_transfers"),
         beyond("saved_amount").alias("dropped_amount"), beyond("completed").alias("incomplete_totals"))
+
+
+def rolling_peaks(transfers: DataFrame, length: dt.timedelta = dt.timedelta(days=1)) -> DataFrame:
+    """The stretch of ``length`` in which each sender sent most, wherever it begins.
+
+    A stretch ends with a transfer and holds what was sent less than ``length``
+    before.  Output: ``from_account_id, peak_end, peak_amount, n_transfers``, the
+    earliest stretch if several tie.
+
+    What a sender sent within ``length`` only changes when a transfer enters or
+    leaves, so it is a running sum over these changes.  That is taken hour by
+    hour, on top of the sums of all earlier hours: no task needs the whole
+    history of a busy sender.
+    """
+    sent = (transfers.groupBy("from_account_id", "timestamp_ms")
+            .agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("n")))
+    changes = sent.select("from_account_id", F.inline(F.array(
+        F.struct(F.col("timestamp_ms").alias("at"), F.col("amount"), F.col("n"), F.lit(True).alias("enters")),
+        F.struct((F.col("timestamp_ms") + F.lit(tm.to_ms(length))).alias("at"), (-F.col("amount")).alias("amount"),
+                 (-F.col("n")).alias("n"), F.lit(False).alias("enters")))))
+    changes = changes.withColumn("hour", tm.window_start_ms("at", tm.HOUR_MS))
+    earlier = Window.partitionBy("from_account_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    begun = (changes.groupBy("from_account_id", "hour").agg(F.sum("amount").alias("amount"), F.sum("n").alias("n"))
+             .select("from_account_id", "hour", *(F.coalesce(F.sum(x).over(earlier), F.lit(0).cast("bigint")).alias(f"{x}_before")
+                                                  for x in ("amount", "n"))))
+    so_far = Window.partitionBy("from_account_id", "hour").orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
+    within = (changes.withColumn("amount", F.sum("amount").over(so_far)).withColumn("n", F.sum("n").over(so_far))
+              .where("enters").join(begun, ["from_account_id", "hour"]))
+    best = F.max(F.struct((F.col("amount") + F.col("amount_before")).alias("amount"), (-F.col("at")).alias("before"),
+                          (F.col("n") + F.col("n_before")).alias("n"))).alias("best")
+    return within.groupBy("from_account_id").agg(best).select(
+        "from_account_id", F.timestamp_millis(-F.col("best.before")).alias("peak_end"),
+        F.col("best.amount").alias("peak_amount"), F.col("best.n").alias("n_transfers"))
+
+
+def look_alike_senders(transfers: DataFrame) -> DataFrame:
+    """Sender ids that differ only in case, outer white space or leading zeros.
+
+    One row per ``base_id`` (the id without these) that several ids share:
+    ``account_ids`` in code point order, ``main_account_id``, which has the most
+    transfers, ``total_amount`` of all, and ``other_amount`` of all but the main one.
+    """
+    ids = (transfers.groupBy("from_account_id")
+           .agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("n")))
+    bare = F.regexp_replace("from_account_id", r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z", "")
+    # This collation has the rules of no language; upper() alone would follow the machine's.
+    base = F.collate(F.upper(F.collate(F.regexp_replace(bare, "^0+", ""), "UNICODE")), "UTF8_BINARY")
+    alike = (ids.groupBy(base.alias("base_id"))
+             .agg(F.array_sort(F.collect_list("from_account_id")).alias("account_ids"), F.sum("amount").alias("total_amount"),
+                  F.min(F.struct(-F.col("n"), "from_account_id", "amount")).alias("main"))
+             .where(F.size("account_ids") > 1))
+    return alike.select("base_id", "account_ids", F.col("main.from_account_id").alias("main_account_id"), "total_amount",
+                        (F.col("total_amount") - F.col("main.amount")).alias("other_amount"))

@@ -7,7 +7,8 @@ the session's checkpoint folder) and return what they published.
 
 Tables: ``transfer_stream`` (typed transfer records in arrival order),
 ``transfer_lines`` (lines of exported text files), ``upload_lines`` (lines of
-uploaded, unchecked text files) and the shared ``events`` table.
+uploaded, unchecked text files), ``branch_transfers`` and ``branch_clocks``
+(what several branches send and announce) and the shared ``events`` table.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from ledgerlane import session
 from ledgerlane.functions import format as fmt
 from ledgerlane.operators import events as ev
 from ledgerlane.operators import ingest, lateness, pane_backfill, reviews, totals
-from ledgerlane.plans import batch, streams
+from ledgerlane.plans import batch, nightly, streams
 from ledgerlane.sinks import text as text_sink
 from ledgerlane.sources import tables, text
 
@@ -140,6 +141,16 @@ def repeated_transfer_review(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reviews.repeated_transfers(_transfers(spark, tables_dir))
 
 
+def rolling_day_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 24 hours in which each sender sent most, wherever they begin."""
+    return reviews.rolling_peaks(_transfers(spark, tables_dir))
+
+
+def look_alike_senders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sender ids that differ only in case, outer white space or leading zeros, to find mistyped accounts."""
+    return reviews.look_alike_senders(_transfers(spark, tables_dir))
+
+
 # -- events-derived transfers -------------------------------------------------------------
 
 def events_to_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -253,6 +264,19 @@ def text_stream_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streams.publish_text_report(spark, landing, session.scratch_dir(spark, "text-stream-report"))
 
 
+def nightly_report_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10-minute report kept up to date by one run per export day: every total that a run set or corrected."""
+    lines = tables.read_transfer_lines(spark, tables.table_path(tables_dir, "transfer_lines"))
+    export_day = F.regexp_extract("file_name", r"(\d{4}/\d{2}/\d{2})/[^/]*$", 1)
+    days = sorted(x["day"] for x in lines.select(export_day.alias("day")).distinct().collect())
+    table = session.scratch_dir(spark, "nightly-report")
+    for day in days:
+        run_day = dt.datetime.strptime(day, "%Y/%m/%d").date()
+        nightly.add_export_day(spark, lines.where(F.col("file_name").contains(f"/{day}/")), table, run_day)
+    return nightly.read_updates(spark, table).select(
+        "run_day", "window_start", "window_end", "from_account_id", "previous_total", "total_amount")
+
+
 def accepted_uploads_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """10-minute report from uploaded files with no malformed line; rejected files listed."""
     uploads = tables.read_upload_lines(spark, tables.table_path(tables_dir, "upload_lines"))
@@ -341,6 +365,24 @@ def global_panes_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("from_account_id", "total_amount", "timing", "pane_index", "is_last"))
 
 
+def history_seeded_panes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All-time panes of the stream that go on from the totals of the exported lines."""
+    session.use_utc(spark)
+    lines = tables.read_transfer_lines(spark, tables.table_path(tables_dir, "transfer_lines"))
+    history = totals.sender_totals(ingest.parse_lines(lines, keep=()))
+    panes = streams.publish_panes(spark, _stream_path(tables_dir), session.scratch_dir(spark, "history-seeded-panes"),
+                                  streams.ALL_TIME_PANES, history=history, close_input=True)
+    return panes.select("from_account_id", "pane_index", "total_amount")
+
+
+def branch_pane_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every pane of 20-minute sender totals over several branches; the slowest branch's clock ends the windows."""
+    clocks = tables.table_path(tables_dir, "branch_clocks")
+    branches = [x["branch_id"] for x in tables.read_branch_clocks(spark, clocks).select("branch_id").distinct().collect()]
+    return streams.publish_branch_panes(spark, tables.table_path(tables_dir, "branch_transfers"), clocks,
+                                        session.scratch_dir(spark, "branch-panes"), branches, close_input=True)
+
+
 def stream_periodic_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest 20-minute sender totals with a 60-minute grace period."""
     return streams.latest_pane_totals(pane_log(spark, tables_dir))

@@ -347,6 +347,76 @@ FROM (SELECT DISTINCT need FROM needs) h JOIN needs n ON n.need >= h.need
 GROUP BY h.need
 """
 
+# The stream's all-time panes on top of each sender's total in the exported lines.
+HISTORY_SEEDED_PANES = f"""
+SELECT from_account_id, pane_index, CAST(total_amount + coalesce(before, 0) AS BIGINT) AS total_amount
+FROM ({GLOBAL_PANES}) LEFT JOIN (SELECT f[1] AS from_account_id, sum(amt) AS before
+                                 FROM ({_checked_lines('transfer_lines')}) GROUP BY f[1]) USING (from_account_id)
+"""
+
+# Windows end (c) and their grace periods (g) just before the last branch has announced so.
+BRANCH_PANE_LOG = f"""
+WITH RECURSIVE ticks AS (
+    SELECT branch_id, clock_ms, epoch_us(arrival_time) // 1000 AS a FROM branch_clocks
+), last_arrival AS (
+    SELECT max(a) AS a FROM (SELECT a FROM ticks UNION ALL SELECT epoch_us(arrival_time) // 1000 FROM branch_transfers)
+), sent AS (
+    SELECT from_account_id AS k, amount, epoch_us(arrival_time) // 1000 AS a, {_ws('timestamp_ms', 1_200_000)} + 1200000 AS e
+    FROM branch_transfers
+), reached AS (
+    SELECT m, branch_id, min(a) AS a
+    FROM (SELECT DISTINCT e AS m FROM sent UNION SELECT DISTINCT e + 3600000 FROM sent) JOIN ticks ON clock_ms >= m
+    GROUP BY m, branch_id
+), passed AS (
+    SELECT m, max(a) - 1 AS a FROM reached GROUP BY m
+    HAVING count(*) = (SELECT count(DISTINCT branch_id) FROM ticks)
+), kept AS (
+    SELECT k, e, amount, a, a > c AS late, CASE WHEN a > c THEN 300000 ELSE 600000 END AS delay, c, g
+    FROM (SELECT s.*, least(coalesce(p.a, l.a), l.a) AS c, least(coalesce(q.a, l.a), l.a) AS g
+          FROM sent s LEFT JOIN passed p ON p.m = s.e LEFT JOIN passed q ON q.m = s.e + 3600000, last_arrival l)
+    WHERE a <= g
+), due(k, e, late, c, g, t) AS (
+    SELECT k, e, late, c, g, min(a + delay) FROM kept GROUP BY k, e, late, c, g
+    UNION ALL
+    SELECT d.k, d.e, d.late, d.c, d.g, (SELECT min(r.a + r.delay) FROM kept r
+                                        WHERE r.k = d.k AND r.e = d.e AND r.late = d.late AND r.a > d.t)
+    FROM due d WHERE d.t IS NOT NULL
+), panes(k, e, timing, t, is_last) AS (
+    SELECT k, e, 'EARLY', t, false FROM due WHERE t IS NOT NULL AND NOT late AND t < c
+    UNION ALL
+    SELECT DISTINCT k, e, 'ON_TIME', c, c >= g FROM kept WHERE NOT late
+    UNION ALL
+    SELECT k, e, 'LATE', t, t >= g FROM due WHERE t IS NOT NULL AND late
+)
+SELECT {_ts('p.e - 1200000')} AS window_start, {_ts('p.e')} AS window_end, p.k AS from_account_id,
+       CAST(sum(r.amount) AS BIGINT) AS total_amount, p.timing,
+       CAST(row_number() OVER (PARTITION BY p.k, p.e ORDER BY p.t) - 1 AS BIGINT) AS pane_index, p.is_last
+FROM panes p JOIN kept r ON r.k = p.k AND r.e = p.e AND r.a <= p.t
+GROUP BY p.k, p.e, p.timing, p.t, p.is_last
+"""
+
+NIGHTLY_REPORT_UPDATES = f"""
+WITH added AS (
+    SELECT CAST(strptime(regexp_extract(file_name, '([0-9]+/[0-9]+/[0-9]+)/[^/]*$', 1), '%Y/%m/%d') AS DATE) AS run_day,
+           {_ws('(epoch_us(tm) // 1000)', 600_000)} AS ws, f[1] AS sender, sum(amt) AS amount
+    FROM ({_checked_lines('transfer_lines')}) GROUP BY ALL
+)
+SELECT run_day, {_ts('ws')} AS window_start, {_ts('ws + 600000')} AS window_end, sender AS from_account_id,
+       CAST(sum(amount) OVER (runs ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS BIGINT) AS previous_total,
+       CAST(sum(amount) OVER runs AS BIGINT) AS total_amount
+FROM added WINDOW runs AS (PARTITION BY ws, sender ORDER BY run_day)
+"""
+
+ROLLING_DAY_PEAKS = f"""
+SELECT from_account_id, {_ts("best['ends_at']")} AS peak_end, CAST(best['amount'] AS BIGINT) AS peak_amount, best['n'] AS n_transfers
+FROM (SELECT from_account_id, max({{'amount': amount, 'before': -ends_at, 'ends_at': ends_at, 'n': n}}) AS best
+      FROM (SELECT from_account_id, timestamp_ms AS ends_at, sum(amount) OVER day AS amount, count(*) OVER day AS n
+            FROM transfer_stream
+            WINDOW day AS (PARTITION BY from_account_id ORDER BY timestamp_ms
+                           RANGE BETWEEN 86399999 PRECEDING AND CURRENT ROW))
+      GROUP BY from_account_id)
+"""
+
 # Named jobs whose result these statements define.
 BY_JOB = {
     "sender_amounts": SENDER_AMOUNTS,
@@ -395,4 +465,8 @@ BY_JOB = {
     "batch_global_report": BATCH_GLOBAL_REPORT,
     "accepted_uploads_report": ACCEPTED_UPLOADS_REPORT,
     "read_transfer_text": READ_TRANSFER_TEXT,
+    "history_seeded_panes": HISTORY_SEEDED_PANES,
+    "branch_pane_log": BRANCH_PANE_LOG,
+    "nightly_report_updates": NIGHTLY_REPORT_UPDATES,
+    "rolling_day_peaks": ROLLING_DAY_PEAKS,
 }

@@ -12,27 +12,28 @@ running it again on the same work folder is an error.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlane import session
+from ledgerlane import schema, session
 from ledgerlane.functions import format as fmt
 from ledgerlane.functions import time as tm
 from ledgerlane.operators import ingest, totals
 from ledgerlane.operators import lateness as late_rows
+from ledgerlane.sinks import day_table
 from ledgerlane.sinks import text as text_sink
 from ledgerlane.sources import stream as stream_source
 from ledgerlane.sources import text as text_source
 from ledgerlane.streaming import jobs
 from ledgerlane.streaming.panes import PaneSettings, all_time
-from ledgerlane.streaming.processor import COLUMN_CLOCK
+from ledgerlane.streaming.processor import COLUMN_CLOCK, SOURCE_CLOCKS
 
-# The 20-minute windows of the reference's periodic-total tests: grace 60 min,
-# early delay 10 min, late delay 5 min.
+# 20-minute windows: grace 60 min, early delay 10 min, late delay 5 min.
 TWENTY_MINUTE_PANES = PaneSettings(dt.timedelta(minutes=20), dt.timedelta(minutes=60),
                                    dt.timedelta(minutes=10), dt.timedelta(minutes=5))
-# The reference's stream job: 10-second windows, grace 1 day, early 10 s, late 5 s.
+# 10-second windows: grace 1 day, early 10 s, late 5 s.
 TEN_SECOND_PANES = PaneSettings(dt.timedelta(seconds=10), dt.timedelta(days=1),
                                 dt.timedelta(seconds=10), dt.timedelta(seconds=5))
 # All-time totals published 10 minutes after a sender's first unreported transfer.
@@ -54,7 +55,17 @@ def _validated_stream(spark: SparkSession, source: str, work: str, *, with_ticks
                                               max_files_per_trigger=max_files_per_trigger)
 
 
-def _run_and_close(spark: SparkSession, work: str, close_input: bool, run) -> None:
+def _buckets(spark: SparkSession, work: str) -> int:
+    """How many buckets the totals of the stream in ``work`` are dealt to: one per core when it first ran, and so ever after."""
+    kept = session.read_bytes(spark, f"{work}/buckets")
+    if kept is None:
+        kept = str(max(jobs.DEFAULT_BUCKETS, spark.sparkContext.defaultParallelism)).encode()
+        session.write_bytes(spark, f"{work}/buckets", kept)
+    return int(kept)
+
+
+def _run_and_close(spark: SparkSession, work: str, close_input: bool, run: Callable[[], None],
+                   end_input: Callable[[], None] | None = None) -> None:
     """Run a replay over everything available; if closing, append a clock tick and run again.
 
     The tick goes in only after the data is consumed, so it can never pass
@@ -67,25 +78,72 @@ def _run_and_close(spark: SparkSession, work: str, close_input: bool, run) -> No
         raise RuntimeError(f"the stream in {work} is closed; take a new work folder for new rows")
     run()
     if close_input:
-        stream_source.write_clock_tick(spark, f"{work}/ticks")
+        if end_input is None:
+            stream_source.write_clock_tick(spark, f"{work}/ticks")
+        else:
+            end_input()
         run()
         session.write_bytes(spark, closed, b"")
 
 
-def publish_panes(spark: SparkSession, source: str, work: str, settings: PaneSettings, *,
-                  clock: str = COLUMN_CLOCK, close_input: bool = False,
-                  max_files_per_trigger: int | None = None,
-                  buckets: int = jobs.DEFAULT_BUCKETS) -> DataFrame:
-    """Publish panes of the transfers under ``source`` to ``<work>/panes``; return all panes so far."""
+def publish_panes(spark: SparkSession, source: str | list[str], work: str, settings: PaneSettings, *,
+                  clock: str = COLUMN_CLOCK, disorder: dt.timedelta = dt.timedelta(0),
+                  history: DataFrame | None = None, close_input: bool = False,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Publish panes of the transfers under ``source`` to ``<work>/panes``; return all panes so far.
+
+    Several landing folders have a clock each, and the slowest counts.
+    ``disorder`` is how far behind the latest arrival rows of one folder may
+    come.  All-time totals go on from ``history`` (``from_account_id,
+    total_amount``), which is summed once, before the stream first runs.
+    """
     session.use_utc(spark)
-    stream = _validated_stream(spark, source, work, with_ticks=True,
-                               max_files_per_trigger=max_files_per_trigger)
-    panes = jobs.pane_stream(stream, settings, clock=clock, buckets=buckets)
+    folders = [source] if isinstance(source, str) else source
+    transfers = [_validated_stream(spark, x, work, with_ticks=True, max_files_per_trigger=max_files_per_trigger)
+                 for x in folders]
+    if history is not None:
+        if not session.path_exists(spark, f"{work}/history/_SUCCESS"):
+            history.write.mode("overwrite").parquet(f"{work}/history")
+        history = spark.read.parquet(f"{work}/history")
+    panes = jobs.pane_stream(transfers, settings, clock=clock, disorder=disorder, history=history,
+                             buckets=_buckets(spark, work))
     _run_and_close(spark, work, close_input,
                    lambda: jobs.run_to_files(panes, f"{work}/panes", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/panes")
 
 
+def publish_branch_panes(spark: SparkSession, transfers: str, clocks: str, work: str, branches: list[int],
+                         settings: PaneSettings = TWENTY_MINUTE_PANES, *,
+                         disorder: dt.timedelta = dt.timedelta(minutes=10), close_input: bool = False,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Publish panes of the transfers of several ``branches``, whose windows end when all have announced so.
+
+    One branch that is cut off keeps every window open that it has not
+    announced the end of, so what it sends later still counts.  Early and late
+    panes follow arrival times.  When the input is closed, every branch
+    announces the end just after the last arrival.
+    """
+    session.use_utc(spark)
+    closing = f"{work}/closing"
+    stream_source.ensure_folder(spark, closing, schema.BRANCH_CLOCKS)
+    rows = stream_source.read_branch_streams(spark, transfers, clocks, closing,
+                                             max_files_per_trigger=max_files_per_trigger)
+    panes = jobs.pane_stream(rows, settings, clock=SOURCE_CLOCKS, disorder=disorder,
+                             sources=[str(x) for x in branches], buckets=_buckets(spark, work))
+
+    def end_input() -> None:
+        arrivals = (spark.read.schema(schema.BRANCH_TRANSFERS).parquet(transfers).select("arrival_time")
+                    .union(spark.read.schema(schema.BRANCH_CLOCKS).parquet(clocks).select("arrival_time")))
+        last = arrivals.agg(F.unix_millis(F.max("arrival_time"))).first()[0]
+        if last is None:
+            last = 0
+        stream_source.announce_end(spark, closing, branches, dt.datetime.fromtimestamp(last / 1000, dt.timezone.utc))
+
+    _run_and_close(spark, work, close_input,
+                   lambda: jobs.run_to_files(panes, f"{work}/panes", f"{work}/checkpoint"), end_input)
+    return spark.read.parquet(f"{work}/panes")
+
+
 def latest_pane_totals(panes: DataFrame) -> DataFrame:
     """The latest pane's total per (window, sender): the settled windowed totals."""
     latest = (panes.groupBy(*PANE_KEY)
@@ -125,44 +183,31 @@ def upsert_latest_totals(spark: SparkSession, source: str, work: str,
                          settings: PaneSettings = TWENTY_MINUTE_PANES, *,
                          close_input: bool = False,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Merge the pane stream into a table of one current total per (window, sender).
+    """Keep a table of one current total per (window, sender), each pane in place of the one before; return it.
 
-    Each micro-batch writes the newest pane per key it produced into its own
-    ``batch_id=<n>`` folder, replacing that folder, so a replayed batch leaves
-    the table unchanged.  Reading resolves each key to its newest batch and
-    pane (merge on read); :func:`compact_latest_totals` folds the log into one
-    row per key.
+    The table, ``<work>/latest_totals/rows``, has a folder for each UTC day of
+    windows.  A micro-batch rewrites the days that it has panes for, and one
+    that is run again after a failure leaves the table as it is.
     """
     session.use_utc(spark)
     stream = _validated_stream(spark, source, work, with_ticks=True,
                                max_files_per_trigger=max_files_per_trigger)
-    panes = jobs.pane_stream(stream, settings)
-    table = f"{work}/latest_totals"
+    panes = jobs.pane_stream(stream, settings, buckets=_buckets(spark, work))
+    columns = ["window_start", "window_end", "from_account_id", "total_amount", "pane_index"]
+    table = day_table.DayTable(spark, f"{work}/latest_totals", panes.select(*columns).schema)
+
+    def newest(rows: DataFrame) -> DataFrame:
+        latest = rows.groupBy(day_table.DAY, *PANE_KEY).agg(
+            F.max_by(F.struct("window_end", "total_amount", "pane_index"), "pane_index").alias("pane"))
+        return latest.select(day_table.DAY, *PANE_KEY, "pane.*")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        newest = latest_pane_totals(batch.select(*PANE_KEY, "window_end", "total_amount",
-                                                 "pane_index"))
-        newest.write.mode("overwrite").parquet(f"{table}/{jobs.BATCH_COLUMN}={batch_id}")
+        table.merge(batch.select(*columns, F.to_date("window_start").alias(day_table.DAY)), newest, str(batch_id))
 
     _run_and_close(spark, work, close_input,
                    lambda: jobs.run_batches(panes, merge, f"{work}/checkpoint",
                                             output_mode="append"))
-    return read_latest_totals(spark, table)
-
-
-def read_latest_totals(spark: SparkSession, table: str) -> DataFrame:
-    """The current total per (window, sender) of an upserted table."""
-    log = jobs.read_batch_folders(spark, table)
-    latest = (log.groupBy(*PANE_KEY)
-              .agg(F.max_by(F.struct("window_end", "total_amount"), F.col(jobs.BATCH_COLUMN))
-                   .alias("_p")))
-    return latest.select("window_start", F.col("_p.window_end").alias("window_end"),
-                         "from_account_id", F.col("_p.total_amount").alias("total_amount"))
-
-
-def compact_latest_totals(spark: SparkSession, table: str, out: str) -> None:
-    """Write the resolved one-row-per-key table of an upserted log to ``out``."""
-    read_latest_totals(spark, table).write.mode("overwrite").parquet(out)
+    return table.read().select("window_start", "window_end", "from_account_id", "total_amount")
 
 
 def _periodic_report_writer(work: str):
@@ -190,7 +235,7 @@ def _periodic_report_panes(spark: SparkSession, source: str, work: str, settings
     session.use_utc(spark)
     stream = _validated_stream(spark, source, work, with_ticks=with_ticks,
                                max_files_per_trigger=max_files_per_trigger)
-    return (jobs.pane_stream(stream, settings, clock=clock)
+    return (jobs.pane_stream(stream, settings, clock=clock, buckets=_buckets(spark, work))
             .withColumn("value", fmt.periodic_line()))
 
 
@@ -262,7 +307,7 @@ def publish_global_report(spark: SparkSession, source: str, work: str,
     """
     stream = _validated_stream(spark, source, work, with_ticks=True,
                                max_files_per_trigger=max_files_per_trigger)
-    panes = (jobs.pane_stream(stream, settings)
+    panes = (jobs.pane_stream(stream, settings, buckets=_buckets(spark, work))
              .select("from_account_id", "pane_index", fmt.global_line().alias("value")))
     report, log = f"{work}/report", f"{work}/log"
 

@@ -27,18 +27,15 @@ UPLOAD_LINES = T.StructType(TRANSFER_LINES.fields + [
     T.StructField("uploaded_at", T.TimestampType(), True),
 ])
 
-# Typed transfers made from text lines.
-PARSED_TRANSFERS = T.StructType([
-    T.StructField("line_id", T.LongType(), True),
-    T.StructField("from_account_id", T.StringType(), True),
-    T.StructField("to_account_id", T.StringType(), True),
-    T.StructField("amount", T.LongType(), True),
-    T.StructField("timestamp_ms", T.LongType(), True),
-    T.StructField("event_time", T.TimestampType(), True),
+# A transfer that a branch sent to a stream shared by several branches.
+BRANCH_TRANSFERS = T.StructType(TRANSFER_STREAM.fields[:4] + [
+    T.StructField("branch_id", T.LongType(), True),
+    T.StructField("arrival_time", T.TimestampType(), True),
 ])
 
-SENDER_TOTALS = "from_account_id string, total_amount bigint"
-WINDOW_TOTALS = ("window_start timestamp, window_end timestamp, "
-                 "from_account_id string, total_amount bigint")
-PANES = ("window_start timestamp, window_end timestamp, from_account_id string, "
-         "total_amount bigint, timing string, pane_index bigint, is_last boolean")
+# What a branch announces now and then: it has sent everything up to ``clock_ms``.
+BRANCH_CLOCKS = T.StructType([
+    T.StructField("branch_id", T.LongType(), True),
+    T.StructField("clock_ms", T.LongType(), True),
+    T.StructField("arrival_time", T.TimestampType(), True),
+])

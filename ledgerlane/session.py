@@ -8,7 +8,6 @@ taken when the session runs in local mode and names none.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -54,15 +53,6 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python can touch local folders in tests."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
-
-
 def ship_package(spark: SparkSession) -> None:
     """Make this package's code reach Python workers (stateful processors).
 
@@ -88,6 +78,19 @@ def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
         out.close()
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes | None:
+    """The content of a small file in the Hadoop file system of ``path``; None if there is none."""
+    if not path_exists(spark, path):
+        return None
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    source = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(hpath)
+    try:
+        return bytes(source.readAllBytes())
+    finally:
+        source.close()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """True when ``path`` names an existing plain file in its (Hadoop) file system."""
     jvm = spark.sparkContext._jvm

@@ -18,6 +18,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlane import schema, session
 
@@ -45,9 +46,45 @@ def read_transfer_stream(spark: SparkSession, path: str, *,
     return stream
 
 
-def _read_folder(spark: SparkSession, path: str, max_files_per_trigger: int | None) -> DataFrame:
+def read_branch_streams(spark: SparkSession, transfers: str, clocks: str, closing: str, *,
+                        max_files_per_trigger: int | None = None) -> list[DataFrame]:
+    """The transfers that several branches send, and the clocks that the branches announce.
+
+    An announcement has its branch as ``source``, what it announces as
+    ``timestamp_ms`` and no sender.  ``closing`` is a folder of further
+    announcements, whose arrivals move the clocks of both streams (see
+    :func:`announce_end`).
+    """
+    sent = reject_incomplete(_read_folder(spark, transfers, max_files_per_trigger, schema.BRANCH_TRANSFERS),
+                             ("from_account_id", "amount", "timestamp_ms", "branch_id", "arrival_time"))
+    said = reject_incomplete(_read_folder(spark, clocks, max_files_per_trigger, schema.BRANCH_CLOCKS),
+                             ("branch_id", "clock_ms", "arrival_time"))
+    ends = _read_folder(spark, closing, None, schema.BRANCH_CLOCKS)
+    nobody, nothing = F.lit(None).cast("string"), F.lit(None).cast("bigint")
+    sent = sent.select("from_account_id", "amount", "timestamp_ms", "arrival_time").unionByName(
+        ends.select(nobody.alias("from_account_id"), nothing.alias("amount"), nothing.alias("timestamp_ms"), "arrival_time"))
+    said = said.unionByName(ends).select(
+        nobody.alias("from_account_id"), nothing.alias("amount"), F.col("clock_ms").alias("timestamp_ms"), "arrival_time",
+        F.col("branch_id").cast("string").alias("source"))
+    return [sent, said]
+
+
+def announce_end(spark: SparkSession, folder: str, branches: list[int], last_arrival: dt.datetime) -> None:
+    """Let every branch announce, just after the last arrival, that no more will come; then move the clock to the end.
+
+    Does nothing in a ``folder`` where that was done before.
+    """
+    if spark.read.schema(schema.BRANCH_CLOCKS).parquet(folder).isEmpty():
+        after = last_arrival + dt.timedelta(milliseconds=1)
+        far = int(END_OF_INPUT.timestamp() * 1000)
+        rows = [(branch, far, after) for branch in branches] + [(None, None, END_OF_INPUT)]
+        spark.createDataFrame(rows, schema.BRANCH_CLOCKS).coalesce(1).write.mode("append").parquet(folder)
+
+
+def _read_folder(spark: SparkSession, path: str, max_files_per_trigger: int | None,
+                 columns: T.StructType = schema.TRANSFER_STREAM) -> DataFrame:
     """A file stream over a folder, or over one file through its folder and a name filter."""
-    reader = spark.readStream.schema(schema.TRANSFER_STREAM)
+    reader = spark.readStream.schema(columns)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if not session.is_file(spark, path):
@@ -56,13 +93,13 @@ def _read_folder(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.option("pathGlobFilter", name).parquet(folder or ".")
 
 
-def reject_incomplete(stream: DataFrame) -> DataFrame:
-    """Stop the query on a transfer record that lacks a required field."""
-    required = ["from_account_id", "amount", "timestamp_ms", "arrival_time"]
+def reject_incomplete(stream: DataFrame, required: tuple[str, ...] = ("from_account_id", "amount", "timestamp_ms",
+                                                                      "arrival_time")) -> DataFrame:
+    """Stop the query on a record that lacks a required field."""
     missing = F.lit(False)
     for name in required:
         missing = missing | F.col(name).isNull()
-    message = F.concat(F.lit("transfer record without a required field: "),
+    message = F.concat(F.lit("record without a required field: "),
                        F.to_json(F.struct(*[F.col(c) for c in stream.columns])))
     return stream.where(F.when(missing, F.raise_error(message)).otherwise(F.lit(True)))
 
@@ -72,10 +109,10 @@ def drop_clock_ticks(stream: DataFrame) -> DataFrame:
     return stream.where(~F.col("is_tick")).drop("is_tick")
 
 
-def ensure_folder(spark: SparkSession, folder: str) -> None:
+def ensure_folder(spark: SparkSession, folder: str, columns: T.StructType = schema.TRANSFER_STREAM) -> None:
     """Create an empty landing folder (schema only) unless one exists."""
     if not session.path_exists(spark, folder):
-        spark.createDataFrame([], schema.TRANSFER_STREAM).write.parquet(folder)
+        spark.createDataFrame([], columns).write.parquet(folder)
 
 
 def write_clock_tick(spark: SparkSession, folder: str,

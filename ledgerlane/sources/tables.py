@@ -41,3 +41,8 @@ def read_upload_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_events(spark: SparkSession, path: str) -> DataFrame:
     """The shared events table."""
     return spark.read.schema(EVENTS).parquet(path)
+
+
+def read_branch_clocks(spark: SparkSession, path: str) -> DataFrame:
+    """What branches announced of their clocks."""
+    return spark.read.schema(schema.BRANCH_CLOCKS).parquet(path)

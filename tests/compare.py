@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("transfer_stream", "transfer_lines", "upload_lines", "events")
+TABLES = ("transfer_stream", "transfer_lines", "upload_lines", "branch_transfers", "branch_clocks", "events")
 
 
 def data_dir(scale: str) -> str:

@@ -13,7 +13,7 @@ from panes_by_definition import all_time_panes, windowed_panes
 from pyspark.errors import PySparkException
 
 from ledgerlane.plans import streams
-from ledgerlane.schema import TRANSFER_STREAM
+from ledgerlane.schema import BRANCH_CLOCKS, BRANCH_TRANSFERS, TRANSFER_STREAM
 
 UTC = dt.timezone.utc
 BASE_MS = int(dt.datetime(2025, 3, 1, tzinfo=UTC).timestamp() * 1000)
@@ -137,20 +137,83 @@ def test_running_sender_totals_equal_batch_totals(spark, work):
     assert {r.from_account_id: r.total_amount for r in got.collect()} == want
 
 
-def test_upsert_keeps_one_current_total_per_window(spark, work):
+def test_upsert_stores_one_current_total_per_window(spark, work):
     rows = _rows(seed=13, n=120)
     landing = f"{work}/landing"
     _write_slices(spark, rows, landing, 3)
     streams.upsert_latest_totals(spark, landing, f"{work}/job", max_files_per_trigger=1)
-    table = streams.upsert_latest_totals(spark, landing, f"{work}/job", close_input=True)
+    streams.upsert_latest_totals(spark, landing, f"{work}/job", close_input=True)
     want = {k: panes[-1][2] for k, panes in
             windowed_panes(_as_definition(rows), 20 * MINUTE, 60 * MINUTE, 10 * MINUTE,
                            5 * MINUTE).items()}
+    stored = spark.read.parquet(f"{work}/job/latest_totals/rows").collect()
     got = {(r.from_account_id, int(r.window_start.replace(tzinfo=UTC).timestamp() * 1000)):
-           r.total_amount for r in table.collect()}
+           r.total_amount for r in stored}
+    assert got == want and len(stored) == len(want)
+
+
+def test_rows_may_arrive_out_of_order(spark, work):
+    rows = _rows(seed=23, n=160)
+    shuffled = [row for _, row in sorted((r[4] + random.Random(i).randrange(30 * MINUTE), r) for i, r in enumerate(rows))]
+    _write_slices(spark, shuffled, f"{work}/landing", 5)
+    panes = streams.publish_panes(spark, f"{work}/landing", f"{work}/job", streams.TWENTY_MINUTE_PANES,
+                                  disorder=30 * dt.timedelta(minutes=1), close_input=True, max_files_per_trigger=1)
+    assert _panes_by_window(panes) == windowed_panes(_as_definition(rows), 20 * MINUTE, 60 * MINUTE, 10 * MINUTE, 5 * MINUTE)
+
+
+def test_the_slowest_of_several_folders_sets_the_clock(spark, work):
+    rows = _rows(seed=29, n=120)
+    fast, slow = rows[::2], rows[1::2]
+    _write_slices(spark, fast, f"{work}/fast", 1)
+    _write_slices(spark, slow, f"{work}/slow", 4)
+    panes = streams.publish_panes(spark, [f"{work}/fast", f"{work}/slow"], f"{work}/job", streams.TWENTY_MINUTE_PANES,
+                                  close_input=True, max_files_per_trigger=1)
+    assert _panes_by_window(panes) == windowed_panes(_as_definition(rows), 20 * MINUTE, 60 * MINUTE, 10 * MINUTE, 5 * MINUTE)
+
+
+def test_all_time_panes_go_on_from_history_over_a_restart(spark, work):
+    rows, landing = _rows(seed=31, n=80), f"{work}/landing"
+    history = spark.createDataFrame([("hub", 1_000_000), ("a", -5), ("silent", 7)], "from_account_id string, total_amount long")
+    _write_slices(spark, rows[:40], landing, 2)
+    streams.publish_panes(spark, landing, f"{work}/job", streams.ALL_TIME_PANES, history=history, max_files_per_trigger=1)
+    _write_slices(spark, rows[40:], landing, 1)
+    panes = streams.publish_panes(spark, landing, f"{work}/job", streams.ALL_TIME_PANES, history=history, close_input=True)
+    before = {"hub": 1_000_000, "a": -5}
+    want = {s: [x + before.get(s, 0) for x in totals] for s, totals in all_time_panes(_as_definition(rows), 10 * MINUTE).items()}
+    got = {}
+    for r in sorted(panes.collect(), key=lambda r: r.pane_index):
+        got.setdefault(r.from_account_id, []).append(r.total_amount)
     assert got == want
 
 
+def test_a_branch_that_is_cut_off_keeps_windows_open(spark, work):
+    def at(minute):
+        return dt.datetime.fromtimestamp((BASE_MS + minute * MINUTE) / 1000, UTC)
+
+    def send(*rows):
+        spark.createDataFrame([(s, None, a, BASE_MS + e * MINUTE, b, at(arrival)) for b, s, a, e, arrival in rows],
+                              BRANCH_TRANSFERS).coalesce(1).write.mode("append").parquet(f"{work}/sent")
+
+    def announce(*ticks):
+        spark.createDataFrame([(b, BASE_MS + clock * MINUTE, at(arrival)) for b, clock, arrival in ticks],
+                              BRANCH_CLOCKS).coalesce(1).write.mode("append").parquet(f"{work}/said")
+
+    def run(**options):
+        return streams.publish_branch_panes(spark, f"{work}/sent", f"{work}/said", f"{work}/job", [1, 2], **options)
+
+    send((1, "a", 100, 5, 6), (2, "a", 10, 7, 8))
+    announce((1, 30, 31), (2, 9, 10))
+    run()
+    send((2, "a", 1, 15, 200), (1, "b", 5, 190, 191))  # branch 2 was cut off for three hours
+    announce((1, 200, 201), (2, 100, 205))
+    run()
+    send((1, "a", 1000, 1, 210), (1, "c", 3, 199, 212))  # the first is too late
+    announce((2, 215, 216))
+    got = _panes_by_window(run(close_input=True))
+    assert got["a", BASE_MS] == [("EARLY", 0, 110, False), ("ON_TIME", 1, 111, True)]
+    assert got["b", BASE_MS + 180 * MINUTE] == [("EARLY", 0, 5, False), ("ON_TIME", 1, 5, False)]
+
+
 def test_closed_stream_refuses_to_run_again(spark, work):
     landing = f"{work}/landing"
     _write_slices(spark, _rows(seed=2, n=20), landing, 1)
