@@ -10,10 +10,8 @@ pending deadline and the pane number are kept, so a group that spans many
 Arrow batches costs constant memory however long its window is.
 
 The panes are the same as the column-clock stream publishes (see
-``ledgerlane.streaming.panes``).  Windowed groups are (sender, window).  An
-all-time group is a sender's whole history: each deadline depends on the one
-before it, so one task walks it, in constant memory, over at most one row per
-millisecond of history.
+``ledgerlane.streaming.panes``).  All-time panes have a method of their own
+(:mod:`ledgerlane.operators.all_time_backfill`).
 """
 
 from __future__ import annotations
@@ -24,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlane.functions import time as tm
+from ledgerlane.operators.all_time_backfill import all_time_panes
 from ledgerlane.streaming.panes import EARLY, LATE, ON_TIME, PaneSettings
 
 PANE_GROUP_ROWS = ("from_account_id string, window_start_ms bigint, total_amount bigint, "
@@ -74,8 +73,7 @@ class _GroupWalk:
     covered sets ``due = a + early``, and the first row after ``due`` shows
     that the pane at ``due`` is complete.  When the on-time rows end, a
     pending early pane is published, then the ``ON_TIME`` pane at ``end - 1``.
-    Late rows run the same chain with the late delay.  All-time settings have
-    no end: every row runs the early chain and every pane is ``EARLY``.
+    Late rows run the same chain with the late delay.
     """
 
     __slots__ = ("sender", "start", "end", "close", "early", "late", "total", "due", "in_late",
@@ -83,8 +81,8 @@ class _GroupWalk:
 
     def __init__(self, settings: PaneSettings, sender, start: int) -> None:
         self.sender, self.start = sender, start
-        self.end = None if settings.size_ms is None else start + settings.size_ms
-        self.close = None if self.end is None else self.end + settings.lateness_ms - 1
+        self.end = start + settings.size_ms
+        self.close = self.end + settings.lateness_ms - 1
         self.early, self.late = settings.early_ms, settings.late_ms
         self.total = 0
         self.due = None
@@ -99,7 +97,7 @@ class _GroupWalk:
     def _fire(self, out: _Panes, total: int) -> None:
         if self.in_late:
             self._publish(out, total, LATE, self.due >= self.close)
-        elif self.end is None or self.due < self.end - 1:
+        elif self.due < self.end - 1:
             self._publish(out, total, EARLY, False)
         self.due = None
 
@@ -125,9 +123,6 @@ class _GroupWalk:
         self.in_late = True
 
     def feed(self, out: _Panes, a: np.ndarray, x: np.ndarray) -> None:
-        if self.end is None:
-            self._chain(out, a, x)
-            return
         split = int(np.searchsorted(a, self.end, side="left"))
         if split:
             self.has_on_time = True
@@ -138,10 +133,6 @@ class _GroupWalk:
             self._chain(out, a[split:], x[split:])
 
     def finish(self, out: _Panes) -> None:
-        if self.end is None:
-            if self.due is not None:
-                self._fire(out, self.total)
-            return
         if not self.in_late:
             self._end_on_time(out)
         elif self.due is not None:
@@ -203,23 +194,18 @@ def backfill_panes(transfers: DataFrame, settings: PaneSettings) -> DataFrame:
     partitions and leave at most one row per millisecond for the second.
     """
     size = settings.size_ms
-    a = tm.arrival_ms("arrival_time")
     if size is None:
-        kept = transfers.select("from_account_id", "amount", F.lit(0).cast("bigint").alias("_ws"),
-                                a.alias("_a"))
-    else:
-        ws = tm.window_start_ms("timestamp_ms", size)
-        kept = (transfers.select("from_account_id", "amount", ws.alias("_ws"), a.alias("_a"))
-                .where(F.col("_a") < F.col("_ws") + F.lit(size + settings.lateness_ms)))
+        panes, never = all_time_panes(transfers, settings.early_ms), F.lit(None).cast("timestamp")
+        return panes.select(never.alias("window_start"), never.alias("window_end"), "from_account_id", "total_amount",
+                            F.lit(EARLY).alias("timing"), "pane_index", F.lit(False).alias("is_last"))
+    ws = tm.window_start_ms("timestamp_ms", size)
+    kept = (transfers.select("from_account_id", "amount", ws.alias("_ws"), tm.arrival_ms("arrival_time").alias("_a"))
+            .where(F.col("_a") < F.col("_ws") + F.lit(size + settings.lateness_ms)))
     per_ms = (kept.groupBy("from_account_id", "_ws", "_a")
               .agg(F.sum("amount").alias("_amount"))
               .repartition("from_account_id", "_ws")
               .sortWithinPartitions("from_account_id", "_ws", "_a"))
     panes = per_ms.mapInPandas(partition_panes(settings), PANE_GROUP_ROWS)
-    if size is None:
-        start = end = F.lit(None).cast("timestamp")
-    else:
-        start = F.timestamp_millis("window_start_ms")
-        end = F.timestamp_millis(F.col("window_start_ms") + F.lit(size))
-    return panes.select(start.alias("window_start"), end.alias("window_end"),
+    return panes.select(F.timestamp_millis("window_start_ms").alias("window_start"),
+                        F.timestamp_millis(F.col("window_start_ms") + F.lit(size)).alias("window_end"),
                         "from_account_id", "total_amount", "timing", "pane_index", "is_last")

@@ -357,8 +357,7 @@ def global_panes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def global_panes_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The all-time panes of :func:`global_panes` computed as one batch job.
 
-    Each sender's history is walked by one task in constant memory; the
-    deadline chain is sequential per sender, as it is in the stream.
+    A busy sender's history is cut into blocks that are worked on in parallel.
     """
     session.ship_package(spark)
     return (pane_backfill.backfill_panes(_transfers(spark, tables_dir), streams.ALL_TIME_PANES)

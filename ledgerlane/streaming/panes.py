@@ -102,7 +102,7 @@ ROWS = pa.schema([("sender", pa.string()), ("start", pa.int64()), ("arrival", pa
 _NEW_GROUP = {"total": 0, "due": NONE, "index": 0, "has_on_time": False, "on_time_done": False}
 
 
-def _check_sums(group: np.ndarray, amount: np.ndarray, total: np.ndarray) -> None:
+def check_sums(group: np.ndarray, amount: np.ndarray, total: np.ndarray) -> None:
     """An error (like ANSI sums) if any running total leaves 64 bits; sums wrap silently otherwise."""
     reach = np.abs(total.astype(float)) + np.bincount(group, np.abs(amount.astype(float)), len(total))
     for g in np.flatnonzero(reach > 9.0e18):
@@ -191,7 +191,7 @@ class Totals:
         """Follow every group's deadlines over its ``rows``; publish those before ``until`` and return the pending ones."""
         n, total = len(self), self.state["total"]
         group, arrival, amount = self.group[rows], self.arrival[rows], self.amount[rows]
-        _check_sums(group, amount, total)
+        check_sums(group, amount, total)
         first, past = np.searchsorted(group, np.arange(n)), np.searchsorted(group, np.arange(n), "right")
         moments, rank = np.unique(arrival, return_inverse=True)
         width = len(moments) + 1

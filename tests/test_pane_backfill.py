@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from panes_by_definition import all_time_panes, windowed_panes
 
-from ledgerlane.operators import pane_backfill
-from ledgerlane.streaming.panes import PaneSettings, all_time
+from ledgerlane.operators import all_time_backfill, pane_backfill
+from ledgerlane.streaming.panes import PaneSettings
 
 MS = dt.timedelta(milliseconds=1)
 SMALL = PaneSettings(20 * MS, 60 * MS, 10 * MS, 5 * MS)
@@ -65,20 +67,47 @@ def test_partition_walker_with_short_grace_and_long_delays(rows, cuts):
     assert got == windowed_panes(rows, 30, 10, 35, 12)
 
 
-@settings(max_examples=200, deadline=None)
-@given(rows_strategy, st.lists(st.integers(0, 60), max_size=8))
-def test_all_time_walker_matches_definition(rows, cuts):
+def _batches(rows: list[tuple], names: str, cuts: list[int]) -> Iterator[pa.RecordBatch]:
+    """Sorted rows, missing values first, as record batches cut at ``cuts``."""
+    rows = sorted(rows, key=lambda r: (r[0], r[1], r[2] is not None, r[2]))
+    types = [pa.string(), *[pa.int64()] * (len(names.split()) - 1)]
+    columns = list(zip(*rows)) or [()] * len(types)
+    table = pa.table([pa.array(x, t) for x, t in zip(columns, types)], names.split())
+    bounds = [0, *sorted({c for c in cuts if 0 < c < len(rows)}), len(rows)]
+    return iter([b for lo, hi in zip(bounds, bounds[1:]) for b in table.slice(lo, hi - lo).to_batches()])
+
+
+def _all_time_in_blocks(rows: list[tuple], delay: int, cuts: list[int]) -> dict[str, list[int]]:
+    """The steps of the all-time backfill, one after the other."""
     sums = {}
     for sender, _event, arrival, amount in rows:
-        sums[(sender, arrival)] = sums.get((sender, arrival), 0) + amount
-    frame = pd.DataFrame([(s, 0, a, x) for (s, a), x in sorted(sums.items())],
-                         columns=["from_account_id", "_ws", "_a", "_amount"])
-    got = _walk(frame, cuts, all_time(10 * MS))
-    assert all(timing == "EARLY" and not last for panes in got.values()
-               for timing, _, _, last in panes)
-    totals = {sender: [p[2] for p in sorted(panes, key=lambda p: p[1])]
-              for (sender, _), panes in got.items()}
-    assert totals == all_time_panes(rows, 10)
+        key = (sender, arrival // (delay * all_time_backfill.BLOCK_DELAYS), arrival)
+        sums[key] = sums.get(key, 0) + amount
+    sums = [(*key, amount) for key, amount in sums.items()]
+
+    def values(batches):
+        return [tuple(row.values()) for batch in batches for row in batch.to_pylist()]
+
+    ways = values(all_time_backfill._ways_through(delay)(_batches(sums, "sender block arrival amount", cuts)))
+    entries = values(all_time_backfill._enter_blocks(delay)(_batches(ways, "sender block since due panes amount", cuts)))
+    both = entries + [(s, b, a, None, x, None) for s, b, a, x in sums]
+    panes = values(all_time_backfill._publish(delay)(_batches(both, "sender block arrival due amount index", cuts)))
+    out = {}
+    for sender, total, index in sorted(panes, key=lambda p: p[2]):
+        out.setdefault(sender, []).append(total)
+        assert len(out[sender]) == index + 1
+    return out
+
+
+@settings(max_examples=400, deadline=None)
+@given(rows_strategy, st.lists(st.integers(0, 60), max_size=8), st.sampled_from([1, 2, 3, 10]))
+def test_all_time_panes_in_blocks_match_definition(rows, cuts, delay):
+    assert _all_time_in_blocks(rows, delay, cuts) == all_time_panes(rows, delay)
+
+
+def test_all_time_panes_of_a_sender_without_a_pause():
+    rows = [("busy", 0, BASE + i, i % 7 - 3) for i in range(2000)] + [("rare", 0, BASE + i * 500, 1) for i in range(5)]
+    assert _all_time_in_blocks(rows, 10, [700, 1500]) == all_time_panes(rows, 10)
 
 
 def test_group_cut_by_every_batch_boundary():
