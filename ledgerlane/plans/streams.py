@@ -218,8 +218,7 @@ def _periodic_report_writer(work: str):
         try:
             name = F.concat_ws("-", F.unix_millis("window_start").cast("string"),
                                F.concat(F.col("pane_index").cast("string"), F.lit(".txt")))
-            text_sink.write_named_files(batch.select(name.alias("file"), "value"),
-                                        f"{report}/{jobs.BATCH_COLUMN}={batch_id}")
+            text_sink.write_named_files(batch.select(name.alias("file"), "value"), report, extend=True)
             (batch.select("window_start", "window_end", "from_account_id", "pane_index",
                           "timing", "value")
              .write.mode("overwrite").parquet(f"{log}/{jobs.BATCH_COLUMN}={batch_id}"))
@@ -245,8 +244,9 @@ def publish_periodic_report(spark: SparkSession, source: str, work: str,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Write every pane as a report line, one text file per window and pane index.
 
-    Text goes to ``<work>/report/batch_id=<n>/<window start in ms>-<pane index>.txt``
-    and a typed log of the same panes to ``<work>/log``.  Returns the log:
+    Text goes to ``<work>/report/<window start in ms>-<pane index>.txt``, where a
+    later micro-batch adds the lines of further senders, and a typed log of the
+    same panes to ``<work>/log``.  Returns the log:
     ``window_start, window_end, from_account_id, pane_index, timing, value``.
     """
     panes = _periodic_report_panes(spark, source, work, settings, clock, True,

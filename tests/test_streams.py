@@ -244,7 +244,7 @@ def test_periodic_report_writes_one_file_per_window_and_pane_over_a_restart(spar
     want = windowed_panes(_as_definition(rows), 20 * MINUTE, 60 * MINUTE, 10 * MINUTE, 5 * MINUTE)
     assert len(log) == sum(map(len, want.values()))
     written = []
-    for name in glob.glob(f"{work}/job/report/batch_id=*/*.txt"):
+    for name in glob.glob(f"{work}/job/report/*.txt"):
         start, pane = os.path.basename(name)[:-4].split("-")
         written += [(int(start), int(pane), line) for line in open(name).read().splitlines()]
     assert sorted(written) == sorted(
