@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +13,8 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> tuple[list[str], np.ndarray]:
-    """Texts and labels (0, 1) of at most ``per_class`` documents of either label, none held out.
+def labelled_rows(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> DataFrame:
+    """``text`` and label ``y`` (0, 1) of at most ``per_class`` documents of either label, none held out, in one partition.
 
     Documents are picked by a hash of their id, so the sample is the same each
     time.  Rows without id or label are left out.
@@ -23,11 +24,20 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     for y in (0, 1):
         own = known.where(F.col("y") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
         picked = own if picked is None else picked.union(own)
-    rows = (docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").dropDuplicates(["doc_id"])
-            .orderBy("doc_id").select("text", "y").limit(2 * per_class).toArrow())
+    return (docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").dropDuplicates(["doc_id"])
+            .orderBy("doc_id").select("text", "y").limit(2 * per_class))
+
+
+def texts_and_labels(rows: pa.Table) -> tuple[list[str], np.ndarray]:
+    """The columns of ``labelled_rows`` as a model takes them."""
     return [x or "" for x in rows.column("text").to_pylist()], rows.column("y").to_numpy().astype(np.float32)
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> tuple[list[str], np.ndarray]:
+    """The texts and labels of ``labelled_rows``, brought to the driver."""
+    return texts_and_labels(labelled_rows(docs, labels, label, per_class).toArrow())
+
+
 def label_share(labels: DataFrame, label: str) -> float | None:
     """Share of label 1 among the labelled rows that are not held out."""
     return labels.where(F.col(label).isNotNull() & ~held_out()).agg(F.avg(label)).first()[0]

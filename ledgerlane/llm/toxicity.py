@@ -21,6 +21,7 @@ is the label there is, or 0.
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlane.llm import frames
-from ledgerlane.llm.learning import Adam, held_out, label_share, labelled_sample, sigmoid
+from ledgerlane.llm.learning import Adam, held_out, label_share, labelled_rows, sigmoid, texts_and_labels
 from ledgerlane.llm.words import WordHasher, Words, chunks, ranges
 
 WINDOW = 24
@@ -53,16 +54,21 @@ _BLOCK = 4096
 class Vocabulary:
     """Rows of the words that several documents share; all other words have one row together."""
 
-    def __init__(self, words: Words):
+    def __init__(self, keys: np.ndarray):
+        self.keys = keys
+        self.slots = np.full(_SLOTS, len(keys) - 1, np.int16)
+        self.slots[(keys[:-1] % np.uint64(_SLOTS)).astype(np.int64)] = np.arange(len(keys) - 1)
+
+    @classmethod
+    def of(cls, words: Words) -> Vocabulary:
+        """The words that most texts hold."""
         text = words.text_of()
         order = np.lexsort((text, words.hash))
         found, text = words.hash[order], text[order]
         once = np.append(True, (found[1:] != found[:-1]) | (text[1:] != text[:-1])) if len(found) else []
         keys, times = np.unique(found[once], return_counts=True)
         best = np.argsort(-times, kind="stable")[:_WORDS - 2]
-        self.keys = np.append(keys[best[times[best] >= KNOWN_IN]], np.uint64(0))
-        self.slots = np.full(_SLOTS, len(self.keys) - 1, np.int16)
-        self.slots[(self.keys[:-1] % np.uint64(_SLOTS)).astype(np.int64)] = np.arange(len(self.keys) - 1)
+        return cls(np.append(keys[best[times[best] >= KNOWN_IN]], np.uint64(0)))
 
     def rows(self, hashes: np.ndarray) -> np.ndarray:
         row = self.slots[(hashes % np.uint64(_SLOTS)).astype(np.int64)].astype(np.int64)
@@ -122,6 +128,26 @@ class ToxicityModel:
         self.slope, self.shift = 1.0, 0.0
         self.constant: float | None = None
 
+    def to_bytes(self) -> bytes:
+        """All that was learned, for ``from_bytes``."""
+        out = io.BytesIO()
+        rest = {"known": self.vocabulary.keys} if self.vocabulary else {"constant": np.array(self.constant)}
+        np.savez(out, line=np.array([self.slope, self.shift]), **rest, **{f"w_{k}": x for k, x in self.weights.items()})
+        return out.getvalue()
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> ToxicityModel:
+        """The model whose ``to_bytes`` gave ``data``."""
+        model = cls()
+        with np.load(io.BytesIO(data)) as kept:
+            model.weights = {k: kept[f"w_{k}"] for k in model.weights}
+            model.slope, model.shift = kept["line"].tolist()
+            if "known" in kept:
+                model.vocabulary = Vocabulary(kept["known"])
+            else:
+                model.constant = float(kept["constant"])
+        return model
+
     def _read(self, gates: np.ndarray, keep: list | None = None) -> np.ndarray:
         """States of both directions side by side; ``gates`` has time first, and ``keep`` gets what training needs."""
         steps, n_windows = gates.shape[:2]
@@ -219,7 +245,7 @@ class ToxicityModel:
         rank = np.arange(len(text)) - np.searchsorted(text, text[place])
         use = np.sort(place[rank < WINDOWS])
         start, size, text = start[use], size[use], text[use]
-        self.vocabulary = Vocabulary(words)
+        self.vocabulary = Vocabulary.of(words)
         word = np.append(self.vocabulary.rows(words.hash), _WORDS - 1)
         triples = np.zeros((len(word), LONGEST), np.uint16)
         for a in range(0, len(word) - 1, 1 << 16):
@@ -267,9 +293,20 @@ class ToxicityModel:
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Fit a model to ``labels`` (``doc_id``, ``toxic``) of ``docs``."""
+    """Fit a model to ``labels`` (``doc_id``, ``toxic``) of ``docs``, in one task."""
+    prior = label_share(labels, "toxic")
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sample, model = list(batches), ToxicityModel()
+        if sample:
+            model.fit(*texts_and_labels(pa.Table.from_batches(sample)), prior)
+            yield pa.RecordBatch.from_arrays([pa.array([model.to_bytes()])], names=["model"])
+
+    found = labelled_rows(docs, labels, "toxic", PER_CLASS).mapInArrow(fit, "model binary").collect()
+    if found:
+        return ToxicityModel.from_bytes(found[0]["model"])
     model = ToxicityModel()
-    model.fit(*labelled_sample(docs, labels, "toxic", PER_CLASS), label_share(labels, "toxic"))
+    model.constant = 0.0
     return model
 
 
