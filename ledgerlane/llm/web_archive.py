@@ -15,8 +15,10 @@ from __future__ import annotations
 import json
 import zlib
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import NativeFile
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,13 +71,11 @@ def write_archives(pages: DataFrame, folder: str) -> None:
      .write.text(folder, compression="gzip", lineSep=_END.decode()))
 
 
-def _inflate(content: memoryview) -> Iterator[bytes]:
+def _inflate(file: NativeFile) -> Iterator[bytes]:
     """The inflated content of a gzip file of one or more members, piece by piece."""
-    at, stream = 0, zlib.decompressobj(31)
-    while at < len(content):
-        piece = content[at:at + _STEP]
-        at += len(piece)
-        while len(piece):
+    stream = zlib.decompressobj(31)
+    while piece := file.read(_STEP):
+        while piece:
             out = stream.decompress(piece, 4 * _STEP)
             if out:
                 yield out
@@ -90,10 +90,10 @@ def parse_headers(head: bytes) -> dict[str, str]:
     return {"": first} | {k.lower(): v.strip() for k, _, v in (x.partition(":") for x in lines)}
 
 
-def _records(content: memoryview) -> Iterator[tuple[str, bytes]]:
+def _records(file: NativeFile) -> Iterator[tuple[str, bytes]]:
     """Each record's id and bytes, from its first line to the empty lines that end it."""
     held, need = bytearray(), 0
-    for piece in _inflate(content):
+    for piece in _inflate(file):
         held += piece
         while len(held) >= need:
             head = held.find(_END)
@@ -111,36 +111,38 @@ def _records(content: memoryview) -> Iterator[tuple[str, bytes]]:
 
 
 def normalise(spark: SparkSession, archives: str, folder: str) -> DataFrame:
-    """Rewrite all ``*.gz`` archives of one folder into another, a gzip member for each record.
+    """Rewrite all ``*.gz`` archives below one folder into another, a gzip member for each record.
 
-    Beside ``NAME.warc.gz`` stands its index ``NAME.idx``, one JSON line for
-    each record.  Returns the same rows: ``archive`` (path), ``offset`` and
-    ``length`` of the member, and ``record_id``.
+    An archive keeps its name and its place below the folder.  Beside ``NAME``
+    stands its index ``NAME.idx``, one JSON line for each record.  Returns the
+    same rows: ``archive`` (path), ``offset`` and ``length`` of the member, and
+    ``record_id``.  Files are read and written as streams, whatever their size.
     """
-    store, path = open_folder(folder)
-    store.create_dir(path, recursive=True)
+    top = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(archives)
+    top = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(top).toUri().getPath()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = open_folder(folder)
-        for batch in batches:
-            for source, content in zip(batch.column("path"), batch.column("content")):
-                name = source.as_py().rpartition("/")[2].split(".")[0]
-                rows, at = [], 0
-                with complete_file(store, f"{path}/{name}.warc.gz") as out:
-                    for record_id, record in _records(memoryview(content.as_buffer())):
-                        pack = zlib.compressobj(4, zlib.DEFLATED, 31)
-                        member = pack.compress(record) + pack.flush()
-                        out.write(member)
-                        rows.append({"archive": f"{path}/{name}.warc.gz", "offset": at, "length": len(member),
-                                     "record_id": record_id})
-                        at += len(member)
-                with complete_file(store, f"{path}/{name}.idx") as out:
-                    out.write("".join(json.dumps(x) + "\n" for x in rows).encode())
-                if rows:
-                    yield pa.RecordBatch.from_pylist(rows)
-
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(archives)
-    return frames.settle(files.select("path", "content").mapInArrow(run, _INDEX))
+        target, path = open_folder(folder)
+        for source in (x for batch in batches for x in batch.column("path").to_pylist()):
+            archive = f"{path}/{source[source.index(top) + len(top):].strip('/')}"
+            target.create_dir(archive.rpartition("/")[0], recursive=True)
+            store, whole = open_folder(quote(source, safe="/:@"))
+            rows, at = [], 0
+            with store.open_input_stream(whole, compression=None) as file, complete_file(target, archive) as out:
+                for record_id, record in _records(file):
+                    pack = zlib.compressobj(4, zlib.DEFLATED, 31)
+                    member = pack.compress(record) + pack.flush()
+                    out.write(member)
+                    rows.append({"archive": archive, "offset": at, "length": len(member), "record_id": record_id})
+                    at += len(member)
+            with complete_file(target, f"{archive}.idx") as out:
+                out.write("".join(json.dumps(x) + "\n" for x in rows).encode())
+            if rows:
+                yield pa.RecordBatch.from_pylist(rows)
+
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").option("recursiveFileLookup", "true")
+             .load(archives))
+    return frames.settle(files.select("path").mapInArrow(run, _INDEX))
 
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 import random
@@ -99,6 +100,20 @@ def test_archive_round_trip(spark, work):
     assert got["<urn:page:40>"].headers["warc-refers-to"] == "<urn:page:41>"
 
 
+def test_archives_with_similar_names_stay_apart(spark, work):
+    for i, name in enumerate(["a.1.warc.gz", "a.2.warc.gz", "x/a.1.warc.gz"]):
+        record = f"WARC/1.1\r\nWARC-Record-ID: <{i}>\r\nContent-Length: 5\r\n\r\nabc {i}\r\n\r\n"
+        os.makedirs(os.path.dirname(f"{work}/in put/{name}"), exist_ok=True)
+        with gzip.open(f"{work}/in put/{name}", "wb") as out:
+            out.write(record.encode() * (i + 1))
+    index = web_archive.normalise(spark, f"{work}/in put", f"{work}/out").collect()
+    assert sorted(x.record_id for x in index) == ["<0>", "<1>", "<1>", "<2>", "<2>", "<2>"]
+    for x in index:
+        with open(x.archive, "rb") as file:
+            file.seek(x.offset)
+            assert gzip.decompress(file.read(x.length)).endswith(f"abc {x.record_id[1]}\r\n\r\n".encode())
+
+
 def test_longest_rule_wins_and_models_judge_the_rest(spark):
     urls = ["http://www.example.com/en/1", "http://example.com/en/1?x", "https://A.NET/es/", "http://net", "x.com/", None,
             "http://shop.com/", "http://a.org/es/x"]
