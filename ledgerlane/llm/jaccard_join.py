@@ -17,8 +17,7 @@ group left untouched, whose equal subset both send, so no pair is lost.
 
 What follows is linear in the corpus.  Equal sets are one class from the start.
 Classes that share a signature are gathered in clusters through one class each,
-never as all pairs.  A first eighth of the signatures finds most clusters; for
-the rest of the search, the members of each count as one class.  Members whose elements are mostly their own leave.  Inside a cluster the sets themselves are compared, in
+never as all pairs.  Members whose elements are mostly their own leave.  Inside a cluster the sets themselves are compared, in
 blocks of bounded size where a cluster is large, and only the links that join
 two groups are returned.
 """
@@ -41,7 +40,6 @@ BLOCK_BYTES = 8 << 20
 CLUSTER_ELEMENTS = 1_000_000
 BROADCAST_ROWS = 400_000
 DIFFERENCES, PARTS = 1, 3  # differences that a group may hold, and its parts
-FIRST_BITS = 3  # signatures whose hash begins with so many zeros are searched first
 _BITS = np.uint64(50)
 _U = np.uint64
 _SIGNED = "block int, classes binary, counts binary, signatures binary"
@@ -147,11 +145,10 @@ def _describe(n: int):
     return run
 
 
-def _sign(n: int, percent: int | None, blocks: int, first: bool = False):
-    """Deal the signatures of each chunk's distinct sets to blocks: the ``first`` ones to be searched, or the others.
+def _sign(n: int, percent: int | None, blocks: int):
+    """Deal the signatures of each chunk's distinct sets to blocks.
 
-    Sets that have a ``cluster`` sign for that.  Without ``percent``, deal their
-    elements, those of the lower half of the hash range.
+    Without ``percent``, deal their elements, those of the lower half of the hash range.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,31 +156,20 @@ def _sign(n: int, percent: int | None, blocks: int, first: bool = False):
         for chunk in chunks(batches, "text"):
             elements, sizes = _shingle_sets(hasher, chunk.column("text"), n)
             classes = _set_hashes(elements, sizes)
-            once = np.unique(classes, return_index=True)[1]
-            distinct = np.zeros(len(classes), bool)
-            distinct[once] = True
-            elements = elements[np.repeat(distinct, sizes)]
-            classes, sizes = classes[distinct], sizes[distinct]
+            first = np.zeros(len(classes), bool)
+            first[np.unique(classes, return_index=True)[1]] = True
+            elements = elements[np.repeat(first, sizes)]
+            classes, sizes = classes[first], sizes[first]
             if percent is None:
                 signature, owner = mix(elements + _U(1)), np.repeat(np.arange(len(sizes)), sizes)
                 lower = signature >> _U(63) == 0
                 signature, owner = signature[lower] << _U(1), owner[lower]
             else:
                 signature, owner = _signatures(elements, sizes, percent)
-                chosen = (signature >> _U(64 - FIRST_BITS) == 0) == first
-                signature, owner = mix(signature[chosen]), owner[chosen]
-                if "cluster" in chunk.schema.names:
-                    cluster = chunk.column("cluster").filter(pa.array(distinct))
-                    joined = cluster.is_valid().to_numpy(zero_copy_only=False)
-                    classes = np.where(joined, cluster.fill_null(0).to_numpy(zero_copy_only=False), classes)
-                    classes, place = np.unique(classes, return_inverse=True)
-                    owner = place[owner]
             if not len(signature):
                 continue
             block = ((signature >> _U(32)) * _U(blocks) >> _U(32)).astype(np.int64)
             order = np.sort((block * len(classes) + owner).astype(_U) << _U(32) | (signature & _U(0xFFFFFFFF)))
-            if percent is not None:
-                order = order[np.append(True, order[1:] != order[:-1])]
             pair = (order >> _U(32)).astype(np.int64)
             lead = np.flatnonzero(np.diff(pair, prepend=-1))
             counts = np.diff(np.append(lead, len(pair))).astype(np.int32)
@@ -351,8 +337,9 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     smallest ``doc_id`` that links lead to, its own included.
 
     A text of fewer than ``n`` words is one sequence; a null or empty one is an
-    empty set, which links with nothing.  A row without ``doc_id`` is only in the
-    group of rows with the same set; one of such rows alone has no ``component_id``.
+    empty set, which links with nothing.  A row without ``doc_id`` is
+    only in the group of rows with the same set; one of such rows alone has no
+    ``component_id``.
     """
     return similar_texts(docs, n, percent).drop("text_key")
 
@@ -362,13 +349,9 @@ def similar_texts(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text", text_key().alias("text_key"))
     described = frames.settle(docs.mapInArrow(_describe(n), "doc_id long, text_key long, n_shingles long, class long"))
     blocks = frames.blocks_for(docs, "text", BLOCK_BYTES)
-    clusters = components(docs.select("text").mapInArrow(_sign(n, percent, -(-blocks >> FIRST_BITS), True), _SIGNED)
-                          .groupBy("block").applyInArrow(_gather, "a long, b long")).toDF("class", "cluster")
-    joined = described.join(clusters, "class").select("doc_id", "text_key", "cluster").distinct()
-    near = (docs.join(_held(joined), ["doc_id", "text_key"], "left").select("text", "cluster")
-            .mapInArrow(_sign(n, percent, blocks), _SIGNED)
+    near = (docs.mapInArrow(_sign(n, percent, blocks), _SIGNED)
             .groupBy("block").applyInArrow(_gather, "a long, b long"))
-    clusters = components(near.union(clusters))
+    clusters = components(near)
     clusters = clusters.union(clusters.select("root", "root").distinct()).toDF("class", "cluster")
     members = (described.where("doc_id is not null").groupBy("class")
                .agg(F.min(F.struct("doc_id", "text_key")).alias("least"), F.first("n_shingles").alias("n_shingles"))
