@@ -31,6 +31,7 @@ from ledgerlane.llm.words import WordHasher, chunks, ranges, sequence_hashes, wi
 MIN_TILE = 5
 MIN_COVERAGE = 0.8
 PART_BYTES = 16 << 20
+PAIRS = 1 << 20  # of equal seeds in a text and the items that are held at a time
 _FILTER = 1 << 22
 
 
@@ -65,13 +66,56 @@ def tile(pairs: list[tuple[int, int]], n: int = MIN_TILE) -> list[tuple[int, int
     return tiles
 
 
+def tile_words(text: np.ndarray, item: np.ndarray, n: int = MIN_TILE) -> list[tuple[int, int, int]]:
+    """The tiles of ``tile`` from the word hashes of both, in memory that does not grow with the number of matches.
+
+    The longest match that is free is found by halving the range of its length,
+    with hashes of all free sequences of a length; then all of that length are marked.
+    """
+    free, tiles = (np.ones(len(text), bool), np.ones(len(item), bool)), []
+
+    def sequences(size: int) -> tuple[np.ndarray, np.ndarray, dict[int, list[int]]]:
+        """Places and hashes in the text that also stand in the item, and where they stand there."""
+        (at, own), (places, known) = (
+            (np.flatnonzero((taken := np.append(0, np.cumsum(~open_)))[size:] == taken[:-size]), sequence_hashes(words, size))
+            for words, open_ in zip((text, item), free))
+        known, own, found = known[places], own[at], {}
+        for place, x in zip(places.tolist(), known.tolist()):
+            found.setdefault(x, []).append(place)
+        known = np.unique(known)
+        if not len(known):
+            return at[:0], own[:0], found
+        shared = known[np.minimum(np.searchsorted(known, own), len(known) - 1)] == own
+        return at[shared], own[shared], found
+
+    most = min(len(text), len(item))
+    while True:
+        least = n - 1
+        while least < most:
+            size = (least + most + 1) // 2
+            least, most = (size, most) if len(sequences(size)[0]) else (least, size - 1)
+        if most < n:
+            return tiles
+        at, own, found = sequences(most)
+        end = 0
+        for a, x in zip(at.tolist(), own.tolist()):
+            places = found[x]
+            while places and not free[1][places[0]:places[0] + most].all():
+                places.pop(0)
+            if places and a >= end:
+                end = a + most
+                free[0][a:end] = free[1][places[0]:places[0] + most] = False
+                tiles.append((a, places[0], most))
+        most -= 1
+
+
 class _Items:
     """Seeds of benchmark items, ready to look up."""
 
     def __init__(self, ids: list, texts: list[str]):
         self.ids = ids
         self.hasher = WordHasher(fold_case=True, letters_only=True)
-        words = self.hasher.words(pa.array(texts, pa.string()))
+        words = self.words = self.hasher.words(pa.array(texts, pa.string()))
         self.sizes = words.counts
         owner = words.text_of()
         keep = np.flatnonzero(within_text(owner, MIN_TILE))
@@ -87,28 +131,55 @@ class _Items:
         words = self.hasher.words(column)
         seeds = sequence_hashes(words.hash, MIN_TILE)
         near = np.flatnonzero(self.known[(seeds % np.uint64(_FILTER)).astype(np.int64)])
+        row = np.searchsorted(words.first, near, "right") - 1
+        inside = near + MIN_TILE <= words.first[row + 1]
+        near, row = near[inside], row[inside]
         low, high = (np.searchsorted(self.seeds, seeds[near], side) for side in ("left", "right"))
+        pairs = np.bincount(row, high - low, len(column))
+        many = pairs > PAIRS
+        for i in np.flatnonzero(many):
+            yield from self._in_repeated_words(int(i), words.hash[words.first[i]:words.first[i + 1]], np.unique(low[(row == i) & (high > low)]))
+        part = (np.cumsum(np.where(many, 0, pairs)) // PAIRS)[row]
+        part[many[row]] = -1
+        for i in np.unique(part[part >= 0]):
+            own = part == i
+            yield from self._in_pairs(row[own], near[own] - words.first[row[own]], low[own], high[own])
+
+    def _covers(self, item: int, places: np.ndarray) -> bool:
+        """Whether seeds at these places of an item cover enough of it; no tiling covers more than they do."""
+        reach = np.zeros(self.sizes[item] + 1, np.int64)
+        places = np.unique(places)
+        np.add.at(reach, places, 1)
+        np.add.at(reach, places + MIN_TILE, -1)
+        return np.count_nonzero(np.cumsum(reach)[:-1]) >= MIN_COVERAGE * self.sizes[item]
+
+    def _leak(self, row: int, item: int, tiles: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, float, int]]:
+        covered = sum(x[2] for x in tiles) / self.sizes[item]
+        if covered >= MIN_COVERAGE:
+            yield row, item, float(covered), len(tiles)
+
+    def _in_pairs(self, row: np.ndarray, at: np.ndarray, low: np.ndarray, high: np.ndarray):
+        """Leaks from all pairs of equal seeds in some rows and the items."""
         times = high - low
-        entry, at = ranges(low, times), np.repeat(near, times)
-        row = np.searchsorted(words.first, at, "right") - 1
-        inside = at + MIN_TILE <= words.first[row + 1]
-        row, at, entry = row[inside], at[inside] - words.first[row[inside]], entry[inside]
+        row, at, entry = np.repeat(row, times), np.repeat(at, times), ranges(low, times)
         order = np.lexsort((self.owner[entry], row))
         row, at, entry = row[order], at[order], entry[order]
         item = self.owner[entry]
         cuts = np.flatnonzero(np.append(True, (np.diff(row) != 0) | (np.diff(item) != 0))) if len(row) else []
         for a, b in zip(cuts, np.append(cuts[1:], len(row))):
-            size, places = self.sizes[item[a]], self.place[entry[a:b]]
-            reach = np.zeros(size + 1, np.int64)
-            places_once = np.unique(places)
-            np.add.at(reach, places_once, 1)
-            np.add.at(reach, places_once + MIN_TILE, -1)
-            if np.count_nonzero(np.cumsum(reach)[:size]) < MIN_COVERAGE * size:
-                continue  # no tiling covers more than all seeds together
-            tiles = tile(list(zip(at[a:b].tolist(), places.tolist())))
-            covered = sum(x[2] for x in tiles) / size
-            if covered >= MIN_COVERAGE:
-                yield int(row[a]), int(item[a]), float(covered), len(tiles)
+            places = self.place[entry[a:b]]
+            if self._covers(item[a], places):
+                yield from self._leak(int(row[a]), int(item[a]), tile(list(zip(at[a:b].tolist(), places.tolist()))))
+
+    def _in_repeated_words(self, row: int, text: np.ndarray, low: np.ndarray):
+        """Leaks of a text whose seeds, at ``low`` in the index, make too many pairs."""
+        entry = ranges(low, np.searchsorted(self.seeds, self.seeds[low], "right") - low)
+        entry = entry[np.argsort(self.owner[entry], kind="stable")]
+        item = self.owner[entry]
+        for own in np.split(entry, np.flatnonzero(np.diff(item)) + 1):
+            i = int(self.owner[own[0]])
+            if self._covers(i, self.place[own]):
+                yield from self._leak(row, i, tile_words(text, self.words.hash[self.words.first[i]:self.words.first[i + 1]]))
 
 
 def _parts(items: DataFrame) -> Iterator[tuple[list, list[str]]]:

@@ -19,6 +19,7 @@ ids are judged each by its own text.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,8 @@ SMOOTHING = 50
 UNSEEN = {True: 0.5, False: 0.01}  # share of random and of ordinary strings that the samples do not resemble
 _CLASSES = {"digit": 10, "lower": 26, "upper": 26, "other": 6}  # kinds of characters and how many there are
 _SPAN = "array<struct<start:bigint,kind:int,end:bigint>>"
+_SPANS = "_secret_spans"
+BLOCK = 128  # items that one step of a walk over an array takes
 
 
 def _class(code: int) -> str:
@@ -43,22 +46,58 @@ def _class(code: int) -> str:
     return "digit" if x.isdigit() else "lower" if x.islower() else "upper" if x.isupper() else "other"
 
 
-def _matches(text: Column, pattern: str, kind: int, keep=None) -> Column:
-    """Code point spans of all matches, leftmost first; ``keep`` tells from a match's number if it counts."""
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _scan(items: Column, begin: dict[str, Column], step: Callable[[Column, Column], tuple[dict[str, Column], Column]]) -> Column:
+    """Walk an array with a running state and return all spans that the steps give.
+
+    Appending to an array copies it, so spans are gathered in blocks; the time for
+    an array of n items grows with n * ``BLOCK`` rather than with its square.
+    """
+    def state(values: dict[str, Column], **more: Column) -> Column:
+        return F.struct(*(x.alias(name) for name, x in (values | more).items()))
+
+    def add(own: Column, x: Column) -> Column:
+        values, spans = step(own, x)
+        return state(values, out=F.concat(own["out"], spans))
+
+    def walk(items: Column) -> Column:
+        return F.flatten(F.aggregate(
+            F.sequence(F.lit(0), F.floor((F.size(items) - 1) / BLOCK).cast("int")),
+            state(begin, done=F.array().cast(f"array<{_SPAN}>")),
+            lambda all_, i: F.aggregate(
+                F.slice(items, i * BLOCK + 1, BLOCK), state({x: all_[x] for x in begin}, out=_no_spans()), add,
+                lambda own: state({x: own[x] for x in begin}, done=F.concat(all_["done"], F.array(own["out"])))))["done"])
+
+    return _once(items, lambda x: F.when(F.size(x) > 0, walk(x)).otherwise(_no_spans()))
+
+
+def _no_spans() -> Column:
+    return F.array().cast(_SPAN)
+
+
+def _span(start: Column, kind: int, end: Column) -> Column:
+    return F.array(F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"))).cast(_SPAN)
+
+
+def _matches(text: Column, pattern: str, kind: int, keep: Callable[[Column], Column] | None = None, group: int = 0) -> Column:
+    """Code point spans of all matches, leftmost first; ``keep`` tells from a match's ``group`` if it counts."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern, -1)
-    keep = keep or (lambda _: F.lit(True))
+    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
+    kept = F.transform(values, keep or (lambda _: F.lit(True)))
+    pieces = F.zip_with(F.zip_with(F.split(text, pattern, -1), found, lambda gap, x: F.struct(
+        F.length(gap).alias("gap"), F.length(x).alias("size"))), kept, lambda x, counts: F.struct(
+            x["gap"].alias("gap"), x["size"].alias("size"), counts.alias("counts")))
 
-    def add(state: Column, i: Column) -> Column:
-        start = state["at"] + F.length(between[i])
-        end = start + F.length(found[i])
-        span = F.array(F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"))).cast(_SPAN)
-        return F.struct(end.cast("long").alias("at"),
-                        F.when(keep(i), F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
+    def step(state: Column, x: Column) -> tuple[dict[str, Column], Column]:
+        start = state["at"] + x["gap"]
+        end = start + x["size"]  # null for what follows the last match
+        return {"at": end}, F.when(x["counts"], _span(start, kind, end)).otherwise(_no_spans())
 
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(_SPAN).alias("spans"))
-    spans = F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), start, add)["spans"]
-    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(_SPAN))
+    return F.when(text.rlike(pattern), _scan(pieces, {"at": F.lit(0).cast("long")}, step)).otherwise(_no_spans())
 
 
 def _assigned(text: Column) -> Column:
@@ -66,11 +105,30 @@ def _assigned(text: Column) -> Column:
 
 
 def _by_pattern(text: Column) -> Column:
-    values = _assigned(text)
-    return F.concat(_matches(text, ASSIGN, 0, lambda i: F.length(values[i]) >= MIN_ASSIGNED),
+    return F.concat(_matches(text, ASSIGN, 0, lambda x: F.length(x) >= MIN_ASSIGNED, 2),
                     _matches(text, ACCESS, 1), _matches(text, HEX, 2))
 
 
+def _apart(tokens: Column, named: Column) -> Column:
+    """The spans of ``tokens``, which do not overlap each other, that overlap none of ``named``.
+
+    In order of start, a token waits until the next one shows that no later span can reach it.
+    """
+    last = _span(F.lit(2 ** 62), 3, F.lit(2 ** 62))
+
+    def step(state: Column, x: Column) -> tuple[dict[str, Column], Column]:
+        token = x["kind"] == 3
+        waits = F.when(token, state["covered"] <= x["start"]).otherwise(state["waits"] & (x["start"] >= state["end"]))
+        return ({"covered": F.when(token, state["covered"]).otherwise(F.greatest(state["covered"], x["end"])),
+                 "waits": waits, "start": F.when(token, x["start"]).otherwise(state["start"]),
+                 "end": F.when(token, x["end"]).otherwise(state["end"])},
+                F.when(token & state["waits"], _span(state["start"], 3, state["end"])).otherwise(_no_spans()))
+
+    zero = F.lit(0).cast("long")
+    return _scan(F.array_sort(F.concat(tokens, named, last)),
+                 {"covered": zero, "waits": F.lit(False), "start": zero, "end": zero}, step)
+
+
 def randomness_model(docs: DataFrame) -> list[float]:
     """Log ratios of character transitions, random over ordinary, at ``128 * first + second``.
 
@@ -82,8 +140,8 @@ def randomness_model(docs: DataFrame) -> list[float]:
     named = F.concat(
         F.when(text.rlike(ASSIGN), F.filter(_assigned(text), lambda x: F.length(x) >= MIN_ASSIGNED)).otherwise(none),
         F.regexp_extract_all(text, F.lit(ACCESS), F.lit(0)), F.regexp_extract_all(text, F.lit(HEX), F.lit(0)))
-    tokens = F.filter(F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0)),
-                      lambda x: ~F.exists("named", lambda y: F.contains(x, y)))
+    rest = F.when(F.size("named") > 0, F.regexp_replace("text", f"{ASSIGN}|{ACCESS}|{HEX}", " ")).otherwise(F.col("text"))
+    tokens = F.regexp_extract_all(rest, F.lit(TOKEN), F.lit(0))
     samples = docs.select(text.alias("text"), named.alias("named")).select(F.explode(F.concat(
         F.transform("named", lambda x: F.struct(F.lit(True).alias("secret"), x.alias("token"))),
         F.transform(tokens, lambda x: F.struct(F.lit(False).alias("secret"), x.alias("token"))))).alias("x"))
@@ -111,41 +169,51 @@ def randomness_model(docs: DataFrame) -> list[float]:
     return [round(a - b, 3) for a, b in zip(logs[True], logs[False])]
 
 
-def find_secrets(docs: DataFrame, model: list[float]) -> DataFrame:
-    """``docs`` with ``secrets``: spans (``start``, ``kind`` as a number of ``KINDS``, ``end``) in order.
+def find_secrets(docs: DataFrame, model: list[float], column: str = "secrets") -> DataFrame:
+    """``docs`` with ``column``: spans (``start``, ``kind`` as a number of ``KINDS``, ``end``) in order.
 
-    A random token that a pattern's span overlaps is not named twice.
+    A random token that a pattern's span overlaps is not named twice.  A column
+    of that name in ``docs`` is replaced.
     """
     text = F.coalesce("text", F.lit(""))
     ratios = F.split(F.lit(",".join(map(str, model))), ",").cast("array<double>")
 
-    def ratio(token: Column) -> Column:
+    def random(token: Column) -> Column:
         start = F.struct(F.lit(0.0).alias("sum"), F.lit(0).alias("last"))
         return F.aggregate(F.split(token, ""), start, lambda state, x: F.struct(
             (state["sum"] + F.when((state["last"] > 0) & (F.ascii(x) > 0), F.get(ratios, 128 * state["last"] + F.ascii(x)))
-             .otherwise(0.0)).alias("sum"), F.ascii(x).alias("last")))["sum"]
+             .otherwise(0.0)).alias("sum"), F.ascii(x).alias("last")))["sum"] >= MIN_RATIO
 
     tokens = F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0))
-    unlike = F.when(F.exists(tokens, lambda x: ratio(x) >= MIN_RATIO),
-                    _matches(text, TOKEN, 3, lambda i: ratio(tokens[i]) >= MIN_RATIO)).otherwise(F.array().cast(_SPAN))
-    named = docs.withColumn("_named", _by_pattern(text)).withColumn("_unlike", unlike)
-    alone = F.filter("_unlike", lambda x: ~F.exists(
-        "_named", lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"])))
-    return named.withColumn("secrets", F.array_sort(F.concat("_named", alone))).drop("_named", "_unlike")
+    unlike = F.when(F.exists(tokens, random), _matches(text, TOKEN, 3, random)).otherwise(_no_spans())
+    both = F.struct(_by_pattern(text).alias("named"), unlike.alias("unlike"))
+    return docs.withColumn(column, _once(both, lambda x: F.when(F.size(x["unlike"]) == 0, F.array_sort(x["named"])).otherwise(
+        F.array_sort(F.concat(x["named"], _apart(x["unlike"], x["named"]))))))
 
 
 def redact_secrets(docs: DataFrame, model: list[float], mark: str = "[secret]") -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by ``mark``; other texts stay as they are."""
-    def cut(state: Column, x: Column) -> Column:
-        between = F.substring(F.col("text"), (state["at"] + 1).cast("int"), (x["start"] - state["at"]).cast("int"))
-        return F.struct(F.when(x["start"] >= state["at"], F.concat(state["out"], between, F.lit(mark)))
-                        .otherwise(state["out"]).alias("out"), F.greatest(state["at"], x["end"]).alias("at"))
-
-    begin = F.struct(F.lit("").alias("out"), F.lit(0).cast("long").alias("at"))
-    rest = F.aggregate("secrets", begin, cut, lambda state: F.concat(
-        state["out"], F.substring(F.col("text"), (state["at"] + 1).cast("int"), F.length("text"))))
-    return find_secrets(docs, model).withColumn(
-        "text", F.when(F.size("secrets") > 0, rest).otherwise(F.col("text"))).select(*docs.columns)
+    """``docs`` with every secret in ``text`` replaced by ``mark``; other texts and columns stay as they are."""
+    def cut(text: Column, begin: Column):
+        def run(state: Column, x: Column) -> Column:
+            between = F.substring(text, (state["at"] - begin + 1).cast("int"), (x["start"] - state["at"]).cast("int"))
+            return F.struct(F.greatest(state["at"], x["end"]).alias("at"), F.when(
+                x["start"] >= state["at"], F.concat(state["out"], between, F.lit(mark))).otherwise(state["out"]).alias("out"))
+        return run
+
+    def block(state: Column, i: Column) -> Column:  # only its own part of the text is searched for places
+        own = F.slice(spans, i * BLOCK + 1, BLOCK)
+        part = F.substring(F.col("text"), (state["at"] + 1).cast("int"), (F.element_at(own, -1)["start"] - state["at"]).cast("int"))
+        return _once(part, lambda part: F.aggregate(
+            own, F.struct(state["at"].alias("at"), F.lit("").alias("out")), cut(part, state["at"]),
+            lambda x: F.struct(x["at"].alias("at"), F.concat(state["done"], F.array(x["out"])).alias("done"))))
+
+    spans = F.col(_SPANS)
+    begin = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("done"))
+    clean = F.aggregate(
+        F.sequence(F.lit(0), F.floor((F.size(spans) - 1) / BLOCK).cast("int")), begin, block,
+        lambda x: F.concat(F.array_join(x["done"], ""), F.substring(F.col("text"), (x["at"] + 1).cast("int"), F.length("text"))))
+    return find_secrets(docs, model, _SPANS).withColumn(
+        "text", F.when(F.size(spans) > 0, clean).otherwise(F.col("text"))).select(*docs.columns)
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
