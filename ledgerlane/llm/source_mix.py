@@ -2,12 +2,14 @@
 
 Each source gets a share of all words by its weight, at most ``MOST_COPIES``
 times its own; what a small source cannot take is shared out again by weight.
-The share over the source's size is the number of copies expected of each of
-its documents.  The whole part of it is certain.  For the rest, every document
-draws ``u`` and is ranked by its random odds over its odds of inclusion,
-``(u / (1 - u)) / (p / (1 - p))``, and the lowest ranks are taken until the
-source's words are used up.  The last place goes to the document whose size
-fits best what is still missing.
+The whole part of the share over the source's size is certain copies of each of
+its documents.  For the rest, a document's probability of inclusion ``p`` grows
+with the root of its length, so that long documents are repeated sooner than
+fragments, and is set so that all of them together expect the words that are
+missing.  Every document draws ``u`` and is ranked by its random odds over its
+odds of inclusion, ``(u / (1 - u)) / (p / (1 - p))``, and the lowest ranks are
+taken until the source's words are used up.  The last place goes to the
+document whose size fits best what is still missing.
 
 ``u`` comes from a hash of the document, so reruns agree.  The cut in a source
 is found from sums over slices of the ranking, then inside one slice, so a
@@ -62,11 +64,37 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> Data
                     F.least(F.col("limit").cast("double"), F.col("level") * F.col("weight")).alias("target")))
 
 
+def _pull() -> Column:
+    """How much a document's length speaks for it; alike for lengths between two powers of two."""
+    return F.pow(F.lit(2.0), F.floor(F.log2("size")) / 2)
+
+
+def _most() -> Column:
+    """The highest probability in a source; below 1, so that chance has a part in every rank."""
+    return (1 + F.col("p")) / 2
+
+
+def _levels(sized: DataFrame, plan: DataFrame) -> DataFrame:
+    """``level`` of each source: probabilities ``level * pull``, up to the highest, expect ``rest`` words.
+
+    With the longest documents first, it is the highest level that any prefix
+    of them at the highest probability leaves to the others.
+    """
+    longer = Window.partitionBy("source").orderBy(F.desc("pull"))
+    words = sized.where("size > 0").groupBy("source", _pull().alias("pull")).agg(F.sum("size").alias("words"))
+    full = F.coalesce(F.sum("words").over(longer.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    others = F.sum(F.col("pull") * F.col("words")).over(longer.rowsBetween(0, Window.unboundedFollowing))
+    return (_joined(words, plan.select("source", "p", "rest"))
+            .withColumn("level", (F.col("rest") - _most() * full) / others)
+            .groupBy("source").agg(F.max("level").alias("level")))
+
+
 def _with_plan(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Join the one row of each document's source, and rank the document in it."""
     plan = plan.withColumnRenamed("source", "plan_source")
     u = (F.pmod(F.xxhash64("doc_id", "size", F.lit(11)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    rank = F.when(F.col("p") > 0, u / (1 - u) * (1 - F.col("p")) / F.col("p"))
+    own = F.least(_most(), F.col("level") * _pull())
+    rank = F.when((F.col("p") > 0) & (F.col("size") > 0), u / (1 - u) * (1 - own) / own)
     return (docs.join(plan, F.col("source").eqNullSafe(F.col("plan_source"))).drop("plan_source")
             .withColumn("rank", F.struct(rank.alias("odds"), F.coalesce("doc_id", F.lit(-1)).alias("id"),
                                          F.col("size").alias("size")))
@@ -79,6 +107,7 @@ def _plan(sized: DataFrame, weights: tuple[int, ...]) -> DataFrame:
     plan = frames.settle(source_targets(sized, weights).withColumn("whole", F.floor(ratio))
                          .withColumn("p", ratio - F.col("whole"))
                          .withColumn("rest", F.col("p") * F.col("source_size")))
+    plan = frames.settle(_joined(plan, _levels(sized, plan)))
     small = frames.is_small(plan, BROADCAST_SOURCES)
     hold = F.broadcast if small else lambda df: df
     ranked = _with_plan(sized, hold(plan)).where("p > 0 and size > 0")
