@@ -205,12 +205,21 @@ def _count_own(table: pa.Table) -> pa.Table:
 
 
 def _gather(table: pa.Table) -> pa.Table:
-    """Join all classes that share a signature to the smallest of them."""
+    """Join all classes that signatures of a block connect to the smallest of them, one row for each class."""
     classes, lead, size = _by_signature(table)
-    least = np.repeat(np.minimum.reduceat(classes, lead), size) if len(lead) else classes
-    apart = classes != least
-    pairs = np.unique(np.stack([classes[apart], least[apart]]), axis=1)
-    return pa.table({"a": pa.array(pairs[0]), "b": pa.array(pairs[1])})
+    shared = np.repeat(size > 1, size)
+    size = size[size > 1]
+    ids, member = np.unique(classes[shared], return_inverse=True)
+    group, lead = np.arange(len(ids)), np.cumsum(size) - size
+    while len(ids):  # groups grow together until all members of each signature are in one
+        joined = group.copy()
+        np.minimum.at(joined, member, np.repeat(np.minimum.reduceat(group[member], lead), size))
+        joined = joined[joined]
+        if (joined == group).all():
+            break
+        group = joined
+    apart = np.flatnonzero(group != np.arange(len(ids)))
+    return pa.table({"a": pa.array(ids[apart]), "b": pa.array(ids[group[apart]])})
 
 
 def _links(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> list[tuple[int, int]]:
