@@ -38,6 +38,7 @@ from ledgerlane.llm.words import WordHasher, chunks, mix, ranges, sequence_hashe
 
 BLOCK_BYTES = 8 << 20
 CLUSTER_ELEMENTS = 1_000_000
+COUNTED_ELEMENTS = 4_000_000  # that one task counts
 BROADCAST_ROWS = 400_000
 DIFFERENCES, PARTS = 1, 3  # differences that a group may hold, and its parts
 _BITS = np.uint64(50)
@@ -316,7 +317,7 @@ def _held(members: DataFrame) -> DataFrame:
     return F.broadcast(members) if frames.is_small(members, BROADCAST_ROWS) else members
 
 
-def _without_loners(docs: DataFrame, members: DataFrame, n: int, percent: int, blocks: int) -> DataFrame:
+def _without_loners(docs: DataFrame, members: DataFrame, n: int, percent: int) -> DataFrame:
     """Members of clusters that can have a link: at most 100 - ``percent`` of their elements are their own.
 
     A common line may chain documents to one cluster that have nothing else in
@@ -324,8 +325,10 @@ def _without_loners(docs: DataFrame, members: DataFrame, n: int, percent: int, b
     enough to find most of them, as the bound stays that for all elements.  An
     element that only looks shared, by a hash, keeps a document in and loses nothing.
     """
+    elements = members.agg(F.sum("n_shingles")).first()[0] or 0
+    blocks = max(1, -(-elements // 2 // COUNTED_ELEMENTS))
     own = (docs.join(_held(members.select("doc_id", "text_key")), ["doc_id", "text_key"]).select("text")
-           .mapInArrow(_sign(n, None, -(-blocks // 2)), _SIGNED)
+           .mapInArrow(_sign(n, None, blocks), _SIGNED)
            .groupBy("block").applyInArrow(_count_own, "class long, own long")
            .groupBy("class").agg(F.sum("own").alias("own")))
     return frames.settle(members.join(own, "class", "left")
@@ -365,7 +368,7 @@ def similar_texts(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     members = (described.where("doc_id is not null").groupBy("class")
                .agg(F.min(F.struct("doc_id", "text_key")).alias("least"), F.first("n_shingles").alias("n_shingles"))
                .select("class", "least.*", "n_shingles").join(clusters, "class"))
-    members = _without_loners(docs, frames.settle(members), n, percent, blocks)
+    members = _without_loners(docs, frames.settle(members), n, percent)
     parts = members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / CLUSTER_ELEMENTS).cast("int").alias("parts"))
     members = frames.settle(members.join(parts, "cluster").select(
         "doc_id", "text_key", "class", "cluster", "parts", F.pmod(F.xxhash64("class"), "parts").cast("int").alias("side")))
