@@ -9,11 +9,14 @@ equal.  The signatures of a set are all subsets of so many parts in all groups:
 similar sets of a band share at least one.  A set whose partner may lie in the
 next band also signs for that one.
 
-Subsets with few elements would be alike in unrelated sets.  Spare groups
-(``_spare``) make up for them: a set leaves out all signatures of fewer than
-``w`` elements, for the largest ``w`` at which no more groups than the spare
-ones are touched.  Of two similar sets, the one with the larger ``w`` has a good
-group left untouched, whose equal subset both send, so no pair is lost.
+Subsets with few elements would be alike in unrelated sets, and so would those
+that only hold elements of a line that very many documents share.  Each subset
+has a *weight*: its elements that are not common count, and others only where
+there are none.  Spare groups (``_spare``) make up for light subsets: a set leaves
+out all signatures of a weight below ``w``, for the largest ``w`` at which no
+more groups than the spare ones are touched.  Of two similar sets, the one with
+the larger ``w`` has a good group left untouched, whose equal subset both send,
+so no pair is lost, whichever elements are taken as common.
 
 What follows is linear in the corpus.  Equal sets are one class from the start.
 Classes that share a signature are gathered in clusters through one class each,
@@ -40,7 +43,12 @@ BLOCK_BYTES = 8 << 20
 CLUSTER_ELEMENTS = 1_000_000
 COUNTED_ELEMENTS = 4_000_000  # that one task counts
 BROADCAST_ROWS = 400_000
+SAMPLED = 8000  # documents read to find common elements
+COMMON = 8  # of them that hold a common element
+MOST_COMMON = 1 << 18  # elements taken as common
 DIFFERENCES, PARTS = 1, 3  # differences that a group may hold, and its parts
+HEAVY = 4  # elements beyond which a subset gets no heavier
+_SLOTS = 1 << 22
 _BITS = np.uint64(50)
 _U = np.uint64
 _SIGNED = "block int, classes binary, counts binary, signatures binary"
@@ -89,18 +97,25 @@ def _bands(percent: int, largest: int) -> np.ndarray:
     return np.array(ends)
 
 
-def _signatures(elements: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """All signatures and the set each belongs to."""
+def _slots(elements: np.ndarray) -> np.ndarray:
+    """Places of elements in a table of ``_SLOTS`` marks."""
+    return (elements >> _U(28)).astype(np.int64)
+
+
+def _signatures(elements: np.ndarray, sizes: np.ndarray, percent: int,
+                common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All signatures and the set each belongs to; ``common`` marks the slots of common elements."""
     differ, parts = DIFFERENCES, PARTS
     subsets = list(combinations(range(parts), parts - differ))
     ends = _bands(percent, int(sizes.max(initial=0)) * 100 // percent + 1)
-    own = np.searchsorted(ends, sizes)
+    narrowest = np.searchsorted(ends, sizes)
     found, owners = [], []
     begin = np.cumsum(sizes) - sizes
+    rare = ~common[_slots(elements)]
     for up in (0, 1):
-        band = own + up
+        band = narrowest + up
         allowed = 2 * ends[np.minimum(band, len(ends) - 1)] * (100 - percent) // (100 + percent)
-        use = np.flatnonzero((sizes > 0) & (allowed > 0) & ((up == 0) | (sizes * 100 // percent > ends[own])))
+        use = np.flatnonzero((sizes > 0) & (allowed > 0) & ((up == 0) | (sizes * 100 // percent > ends[narrowest])))
         if not len(use):
             continue
         spare = _spare(allowed[use])
@@ -111,20 +126,22 @@ def _signatures(elements: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[
         element = elements[member]
         part = (((element >> _U(18)) * (parts * groups[which]).astype(_U)) >> _U(32)).astype(np.int64) + parts * base[which]
         cuts = np.flatnonzero(np.diff(part, prepend=-1))
-        sums, counts = np.zeros(parts * groups.sum(), _U), np.zeros(parts * groups.sum(), np.int64)
+        sums, counts = np.zeros(parts * groups.sum(), _U), np.zeros((2, parts * groups.sum()), np.int64)
         sums[part[cuts]] = np.add.reduceat(mix(element + _U(1)), cuts)
-        counts[part[cuts]] = np.diff(np.append(cuts, len(part)))
-        sums, counts = sums.reshape(-1, parts), counts.reshape(-1, parts)
-        held = np.stack([counts[:, list(x)].sum(1) for x in subsets], 1)
+        counts[0, part[cuts]] = np.diff(np.append(cuts, len(part)))
+        counts[1, part[cuts]] = np.add.reduceat(rare[member], cuts, dtype=np.int64)
+        sums, counts = sums.reshape(-1, parts), counts.reshape(2, -1, parts)
+        held, own = np.minimum(np.stack([counts[:, :, list(x)].sum(2) for x in subsets], 2), HEAVY)
+        weight = np.where(own > 0, HEAVY + own, held)
         owner = np.repeat(np.arange(len(use)), groups)
-        least, fewest = np.zeros(len(use), np.int64), held.min(1)
-        for w in range(1, 5):
-            least[np.bincount(owner, fewest < w, len(use)) <= spare] = w
+        least, lightest = np.zeros(len(use), np.int64), weight.min(1)
+        for w in range(1, 2 * HEAVY + 1):
+            least[np.bincount(owner, lightest < w, len(use)) <= spare] = w
         number = np.arange(len(owner)) - base[owner]
         place = mix((band[use][owner] * 3 + 1).astype(_U) << _U(32) | number.astype(_U))
         sums = mix(sums + np.arange(1, parts + 1, dtype=_U))
         value = np.stack([mix(sums[:, x].sum(1, dtype=_U) + place + _U(i)) for i, x in enumerate(map(list, subsets))], 1)
-        keep = held >= least[owner][:, None]
+        keep = weight >= least[owner][:, None]
         found.append(value[keep])
         owners.append(np.broadcast_to(use[owner][:, None], keep.shape)[keep])
     if not found:
@@ -146,14 +163,40 @@ def _describe(n: int):
     return run
 
 
-def _sign(n: int, percent: int | None, blocks: int):
+def _count_elements(n: int):
+    """How many texts of each chunk hold an element."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher(fold_case=True)
+        for chunk in chunks(batches, "text"):
+            slots, times = np.unique(_slots(_shingle_sets(hasher, chunk.column("text"), n)[0]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(times)], names=["slot", "times"])
+
+    return run
+
+
+def _common_slots(docs: DataFrame, rows: int, n: int) -> np.ndarray:
+    """Slots of elements that many documents of a sample hold, at most ``MOST_COMMON``.
+
+    They decide which signatures are sent, not which documents link.
+    """
+    found = (docs.where(F.pmod("text_key", F.lit(max(1, rows // SAMPLED))) == 0).select("text")
+             .mapInArrow(_count_elements(n), "slot int, times long")
+             .groupBy("slot").agg(F.sum("times").alias("times")).where(F.col("times") >= COMMON)
+             .orderBy(F.desc("times"), "slot").limit(MOST_COMMON))
+    return np.array([x.slot for x in found.select("slot").collect()], np.int32)
+
+
+def _sign(n: int, percent: int | None, blocks: int, common: np.ndarray | None = None):
     """Deal the signatures of each chunk's distinct sets to blocks.
 
     Without ``percent``, deal their elements, those of the lower half of the hash range.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher(fold_case=True)
+        hasher, marks = WordHasher(fold_case=True), np.zeros(_SLOTS, bool)
+        if common is not None:
+            marks[common] = True
         for chunk in chunks(batches, "text"):
             elements, sizes = _shingle_sets(hasher, chunk.column("text"), n)
             classes = _set_hashes(elements, sizes)
@@ -166,7 +209,7 @@ def _sign(n: int, percent: int | None, blocks: int):
                 lower = signature >> _U(63) == 0
                 signature, owner = signature[lower] << _U(1), owner[lower]
             else:
-                signature, owner = _signatures(elements, sizes, percent)
+                signature, owner = _signatures(elements, sizes, percent, marks)
             if not len(signature):
                 continue
             block = ((signature >> _U(32)) * _U(blocks) >> _U(32)).astype(np.int64)
@@ -361,7 +404,8 @@ def similar_texts(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text", text_key().alias("text_key"))
     described = frames.settle(docs.mapInArrow(_describe(n), "doc_id long, text_key long, n_shingles long, class long"))
     blocks = frames.blocks_for(docs, "text", BLOCK_BYTES)
-    near = (docs.mapInArrow(_sign(n, percent, blocks), _SIGNED)
+    common = _common_slots(docs, described.count(), n)
+    near = (docs.mapInArrow(_sign(n, percent, blocks, common), _SIGNED)
             .groupBy("block").applyInArrow(_gather, "a long, b long"))
     clusters = components(near)
     clusters = clusters.union(clusters.select("root", "root").distinct()).toDF("class", "cluster")
