@@ -20,7 +20,8 @@ so no pair is lost, whichever elements are taken as common.
 
 What follows is linear in the corpus.  Equal sets are one class from the start.
 Classes that share a signature are gathered in clusters through one class each,
-never as all pairs.  Members whose elements are mostly their own leave.  Inside a cluster the sets themselves are compared, in
+never as all pairs.  A first eighth of the signatures finds most clusters; for
+the rest of the search, the members of each count as one class.  Members whose elements are mostly their own leave.  Inside a cluster the sets themselves are compared, in
 blocks of bounded size where a cluster is large, and only the links that join
 two groups are returned.
 """
@@ -47,6 +48,7 @@ SAMPLED = 8000  # documents read to find common elements
 COMMON = 8  # of them that hold a common element
 MOST_COMMON = 1 << 18  # elements taken as common
 DIFFERENCES, PARTS = 1, 3  # differences that a group may hold, and its parts
+FIRST_BITS = 3  # signatures whose hash begins with so many zeros are searched first
 HEAVY = 4  # elements beyond which a subset gets no heavier
 _SLOTS = 1 << 22
 _BITS = np.uint64(50)
@@ -187,10 +189,10 @@ def _common_slots(docs: DataFrame, rows: int, n: int) -> np.ndarray:
     return np.array([x.slot for x in found.select("slot").collect()], np.int32)
 
 
-def _sign(n: int, percent: int | None, blocks: int, common: np.ndarray | None = None):
-    """Deal the signatures of each chunk's distinct sets to blocks.
+def _sign(n: int, percent: int | None, blocks: int, common: np.ndarray | None = None, first: bool = False):
+    """Deal the signatures of each chunk's distinct sets to blocks: the ``first`` ones to be searched, or the others.
 
-    Without ``percent``, deal their elements, those of the lower half of the hash range.
+    Sets that have a ``cluster`` sign for that.  Without ``percent``, deal their elements, those of the lower half of the hash range.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,20 +202,30 @@ def _sign(n: int, percent: int | None, blocks: int, common: np.ndarray | None =
         for chunk in chunks(batches, "text"):
             elements, sizes = _shingle_sets(hasher, chunk.column("text"), n)
             classes = _set_hashes(elements, sizes)
-            first = np.zeros(len(classes), bool)
-            first[np.unique(classes, return_index=True)[1]] = True
-            elements = elements[np.repeat(first, sizes)]
-            classes, sizes = classes[first], sizes[first]
+            distinct = np.zeros(len(classes), bool)
+            distinct[np.unique(classes, return_index=True)[1]] = True
+            elements = elements[np.repeat(distinct, sizes)]
+            classes, sizes = classes[distinct], sizes[distinct]
             if percent is None:
                 signature, owner = mix(elements + _U(1)), np.repeat(np.arange(len(sizes)), sizes)
                 lower = signature >> _U(63) == 0
                 signature, owner = signature[lower] << _U(1), owner[lower]
             else:
                 signature, owner = _signatures(elements, sizes, percent, marks)
+                chosen = (signature >> _U(64 - FIRST_BITS) == 0) == first
+                signature, owner = mix(signature[chosen]), owner[chosen]
+                if "cluster" in chunk.schema.names:
+                    cluster = chunk.column("cluster").filter(pa.array(distinct))
+                    classes = np.where(cluster.is_valid().to_numpy(zero_copy_only=False),
+                                       cluster.fill_null(0).to_numpy(zero_copy_only=False), classes)
+                    classes, place = np.unique(classes, return_inverse=True)
+                    owner = place[owner]
             if not len(signature):
                 continue
             block = ((signature >> _U(32)) * _U(blocks) >> _U(32)).astype(np.int64)
             order = np.sort((block * len(classes) + owner).astype(_U) << _U(32) | (signature & _U(0xFFFFFFFF)))
+            if percent is not None:
+                order = order[np.append(True, order[1:] != order[:-1])]
             pair = (order >> _U(32)).astype(np.int64)
             lead = np.flatnonzero(np.diff(pair, prepend=-1))
             counts = np.diff(np.append(lead, len(pair))).astype(np.int32)
@@ -405,9 +417,13 @@ def similar_texts(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     described = frames.settle(docs.mapInArrow(_describe(n), "doc_id long, text_key long, n_shingles long, class long"))
     blocks = frames.blocks_for(docs, "text", BLOCK_BYTES)
     common = _common_slots(docs, described.count(), n)
-    near = (docs.mapInArrow(_sign(n, percent, blocks, common), _SIGNED)
+    clusters = components(docs.select("text").mapInArrow(_sign(n, percent, -(-blocks >> FIRST_BITS), common, True), _SIGNED)
+                          .groupBy("block").applyInArrow(_gather, "a long, b long")).toDF("class", "cluster")
+    joined = described.join(clusters, "class").select("doc_id", "text_key", "cluster").distinct()
+    near = (docs.join(_held(joined), ["doc_id", "text_key"], "left").select("text", "cluster")
+            .mapInArrow(_sign(n, percent, blocks, common), _SIGNED)
             .groupBy("block").applyInArrow(_gather, "a long, b long"))
-    clusters = components(near)
+    clusters = components(near.union(clusters))
     clusters = clusters.union(clusters.select("root", "root").distinct()).toDF("class", "cluster")
     members = (described.where("doc_id is not null").groupBy("class")
                .agg(F.min(F.struct("doc_id", "text_key")).alias("least"), F.first("n_shingles").alias("n_shingles"))
