@@ -43,12 +43,12 @@ BLOCK_BYTES = 8 << 20
 CLUSTER_ELEMENTS = 1_000_000
 COUNTED_ELEMENTS = 4_000_000  # that one task counts
 BROADCAST_ROWS = 400_000
-SAMPLED = 8000  # documents read to find common elements
-COMMON = 8  # of them that hold a common element
+COMMON = 8, 1000  # the least number of documents, and one in how many, that hold a common element
 MOST_COMMON = 1 << 18  # elements taken as common
 DIFFERENCES, PARTS = 1, 3  # differences that a group may hold, and its parts
 HEAVY = 4  # elements beyond which a subset gets no heavier
 _SLOTS = 1 << 22
+_COUNTED_BLOCKS = 64
 _BITS = np.uint64(50)
 _U = np.uint64
 _SIGNED = "block int, classes binary, counts binary, signatures binary"
@@ -164,26 +164,38 @@ def _describe(n: int):
 
 
 def _count_elements(n: int):
-    """How many texts of each chunk hold an element."""
+    """How many texts of a task hold an element of each slot, in ``_COUNTED_BLOCKS`` blocks of slots."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher(fold_case=True)
+        hasher, times = WordHasher(fold_case=True), np.zeros(_SLOTS, np.int32)
         for chunk in chunks(batches, "text"):
-            slots, times = np.unique(_slots(_shingle_sets(hasher, chunk.column("text"), n)[0]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(times)], names=["slot", "times"])
+            slots, new = np.unique(_slots(_shingle_sets(hasher, chunk.column("text"), n)[0]), return_counts=True)
+            times[slots] += new.astype(np.int32)
+        for block, part in enumerate(np.split(times, _COUNTED_BLOCKS)):
+            if part.any():
+                yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([part.tobytes()], pa.binary())],
+                                                 names=["block", "times"])
 
     return run
 
 
+def _add_counts(table: pa.Table) -> pa.Table:
+    """The slots of a block with the texts of all tasks that hold them; those of few texts are left out."""
+    times = np.zeros(_SLOTS // _COUNTED_BLOCKS, np.int64)
+    for part in table.column("times"):
+        times += np.frombuffer(part.as_buffer(), np.int32)
+    held = np.flatnonzero(times >= COMMON[0])
+    return pa.table({"slot": pa.array(held + table.column("block")[0].as_py() * len(times)), "times": pa.array(times[held])})
+
+
 def _common_slots(docs: DataFrame, rows: int, n: int) -> np.ndarray:
-    """Slots of elements that many documents of a sample hold, at most ``MOST_COMMON``.
+    """Slots of elements that many of all documents hold, at most ``MOST_COMMON``.
 
     They decide which signatures are sent, not which documents link.
     """
-    found = (docs.where(F.pmod("text_key", F.lit(max(1, rows // SAMPLED))) == 0).select("text")
-             .mapInArrow(_count_elements(n), "slot int, times long")
-             .groupBy("slot").agg(F.sum("times").alias("times")).where(F.col("times") >= COMMON)
-             .orderBy(F.desc("times"), "slot").limit(MOST_COMMON))
+    found = (docs.select("text").mapInArrow(_count_elements(n), "block int, times binary")
+             .groupBy("block").applyInArrow(_add_counts, "slot long, times long")
+             .where(F.col("times") >= max(COMMON[0], rows // COMMON[1])).orderBy(F.desc("times"), "slot").limit(MOST_COMMON))
     return np.array([x.slot for x in found.select("slot").collect()], np.int32)
 
 
