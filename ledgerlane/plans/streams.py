@@ -28,7 +28,7 @@ from ledgerlane.sources import stream as stream_source
 from ledgerlane.sources import text as text_source
 from ledgerlane.streaming import jobs
 from ledgerlane.streaming.panes import PaneSettings, all_time
-from ledgerlane.streaming.processor import COLUMN_CLOCK, SOURCE_CLOCKS
+from ledgerlane.streaming.processor import COLUMN_CLOCK, SOURCE_CLOCKS, WALL_CLOCK
 
 # 20-minute windows: grace 60 min, early delay 10 min, late delay 5 min.
 TWENTY_MINUTE_PANES = PaneSettings(dt.timedelta(minutes=20), dt.timedelta(minutes=60),
@@ -55,11 +55,11 @@ def _validated_stream(spark: SparkSession, source: str, work: str, *, with_ticks
                                               max_files_per_trigger=max_files_per_trigger)
 
 
-def _buckets(spark: SparkSession, work: str) -> int:
-    """How many buckets the totals of the stream in ``work`` are dealt to: one per core when it first ran, and so ever after."""
+def _buckets(spark: SparkSession, work: str, per_core: int = 1) -> int:
+    """How many buckets the totals of the stream in ``work`` are dealt to: some per core when it first ran, and so ever after."""
     kept = session.read_bytes(spark, f"{work}/buckets")
     if kept is None:
-        kept = str(max(jobs.DEFAULT_BUCKETS, spark.sparkContext.defaultParallelism)).encode()
+        kept = str(max(jobs.DEFAULT_BUCKETS, per_core * spark.sparkContext.defaultParallelism)).encode()
         session.write_bytes(spark, f"{work}/buckets", kept)
     return int(kept)
 
@@ -234,7 +234,9 @@ def _periodic_report_panes(spark: SparkSession, source: str, work: str, settings
     session.use_utc(spark)
     stream = _validated_stream(spark, source, work, with_ticks=with_ticks,
                                max_files_per_trigger=max_files_per_trigger)
-    return (jobs.pane_stream(stream, settings, clock=clock, buckets=_buckets(spark, work))
+    # By the wall clock all windows of a bucket share one state, so it takes more buckets to keep these small.
+    buckets = _buckets(spark, work, 4 if clock == WALL_CLOCK else 1)
+    return (jobs.pane_stream(stream, settings, clock=clock, buckets=buckets)
             .withColumn("value", fmt.periodic_line()))
 
 
