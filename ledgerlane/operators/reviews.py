@@ -14,6 +14,14 @@ from pyspark.sql import functions as F
 
 from ledgerlane.functions import time as tm
 
+TASK_ROWS = 1_000_000  # that one task sorts
+
+
+def _in_small_tasks(rows: DataFrame, n: int, *keys: str) -> DataFrame:
+    """Deal ``n`` rows to tasks by ``keys``, to more than usual if these would get over ``TASK_ROWS`` each."""
+    tasks = -(-n // TASK_ROWS)
+    return rows.repartition(tasks, *keys) if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) else rows
+
 
 def daily_statements(transfers: DataFrame) -> DataFrame:
     """``day, account_id, sent, received, net_to_date`` per UTC day on which an account sent or received.
@@ -88,13 +96,14 @@ def rolling_peaks(transfers: DataFrame, length: dt.timedelta = dt.timedelta(days
     hour, on top of the sums of all earlier hours: no task needs the whole
     history of a busy sender.
     """
-    sent = (transfers.groupBy("from_account_id", "timestamp_ms")
-            .agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("n")))
+    n = transfers.count()
+    sent = (_in_small_tasks(transfers.select("from_account_id", "timestamp_ms", "amount"), n, "from_account_id", "timestamp_ms")
+            .groupBy("from_account_id", "timestamp_ms").agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("n")))
     changes = sent.select("from_account_id", F.inline(F.array(
         F.struct(F.col("timestamp_ms").alias("at"), F.col("amount"), F.col("n"), F.lit(True).alias("enters")),
         F.struct((F.col("timestamp_ms") + F.lit(tm.to_ms(length))).alias("at"), (-F.col("amount")).alias("amount"),
                  (-F.col("n")).alias("n"), F.lit(False).alias("enters")))))
-    changes = changes.withColumn("hour", tm.window_start_ms("at", tm.HOUR_MS))
+    changes = _in_small_tasks(changes.withColumn("hour", tm.window_start_ms("at", tm.HOUR_MS)), 2 * n, "from_account_id", "hour")
     earlier = Window.partitionBy("from_account_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     begun = (changes.groupBy("from_account_id", "hour").agg(F.sum("amount").alias("amount"), F.sum("n").alias("n"))
              .select("from_account_id", "hour", *(F.coalesce(F.sum(x).over(earlier), F.lit(0).cast("bigint")).alias(f"{x}_before")

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.errors import PySparkException
 
-from ledgerlane.operators import totals
+from ledgerlane.operators import reviews, totals
 from ledgerlane.plans import batch
 from ledgerlane.schema import TRANSFER_LINES, TRANSFER_STREAM
 
@@ -98,3 +98,12 @@ def test_reconciliation_is_consistent(spark):
                                r.consistent)
            for r in totals.reconcile_windows(_transfers(spark, rows)).collect()}
     assert got == {"s": (3, 3, 3, 3, True), "t": (0, 0, 0, 0, True)}
+
+
+def test_peaks_of_more_transfers_are_found_in_more_tasks(spark, monkeypatch):
+    sent = spark.range(200).selectExpr("'a' as from_account_id", "id * 3600000 as timestamp_ms", "id % 7 as amount")
+    usual = reviews.rolling_peaks(sent).collect()
+    monkeypatch.setattr(reviews, "TASK_ROWS", 10)
+    many = reviews.rolling_peaks(sent)
+    assert many.collect() == usual
+    assert "hour#" in (plan := many._jdf.queryExecution().toString()) and ", 40), REPARTITION_BY_NUM" in plan
