@@ -9,8 +9,9 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from ledgerlane import session
 from ledgerlane.plans.streams import ALL_TIME_PANES, TWENTY_MINUTE_PANES
-from ledgerlane.streaming import processor
+from ledgerlane.streaming import jobs, processor
 from ledgerlane.streaming.panes import Totals, run_rule
 
 MINUTE = 60_000
@@ -69,3 +70,26 @@ def test_a_long_batch_of_one_sender_is_never_held_whole(monkeypatch, settings):
     monkeypatch.setattr(Totals, "add", add)
     assert got == sorted(run_rule(settings, list(zip(event.tolist(), arrival.tolist(), amount.tolist())), END),
                          key=lambda x: (x[0], x[2]))
+
+
+def test_large_packets_reach_a_worker_in_bounded_batches(spark):
+    """Packets of a busy stream are large: a worker must not get thousands of them at once."""
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key)
+    stream = spark.readStream.format("rate").load().selectExpr(
+        "'a' as from_account_id", "value as amount", "value as timestamp_ms", "timestamp as arrival_time")
+    try:
+        jobs.pane_stream(stream, ALL_TIME_PANES)
+
+        def sizes(batches):
+            for batch in batches:
+                yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["bytes"])
+
+        packets = spark.range(0, 40, 1, 1).selectExpr("cast(repeat('x', 1000000) as binary) as transfers")
+        found = [x.bytes for x in packets.mapInArrow(sizes, "bytes long").collect()]
+        assert sum(found) >= 40_000_000 and max(found) <= session.ARROW_BATCH_BYTES + 1_100_000
+        spark.conf.set(key, "1m")
+        session.bound_arrow_batches(spark)
+        assert spark.conf.get(key) == str(1 << 20)
+    finally:
+        spark.conf.set(key, before)
