@@ -20,7 +20,10 @@ so no pair is lost, whichever elements are taken as common.
 
 What follows is linear in the corpus.  Equal sets are one class from the start.
 Classes that share a signature are gathered in clusters through one class each,
-never as all pairs.  Members whose elements are mostly their own leave.  Inside a cluster the sets themselves are compared, in
+never as all pairs.  Similar sets share most signatures, and would be joined anew
+by each block of them.  So each set also has a few *labels*, of which most
+similar sets share one: these join first, and a block of signatures only joins what no label
+has.  Members whose elements are mostly their own leave.  Inside a cluster the sets themselves are compared, in
 blocks of bounded size where a cluster is large, and only the links that join
 two groups are returned.
 """
@@ -39,19 +42,21 @@ from ledgerlane.llm import frames
 from ledgerlane.llm.components import components
 from ledgerlane.llm.words import WordHasher, chunks, mix, ranges, sequence_hashes, within_text
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 24 << 20
 CLUSTER_ELEMENTS = 1_000_000
 COUNTED_ELEMENTS = 4_000_000  # that one task counts
 BROADCAST_ROWS = 400_000
 COMMON = 8, 1000  # the least number of documents, and one in how many, that hold a common element
 MOST_COMMON = 1 << 18  # elements taken as common
 DIFFERENCES, PARTS = 1, 3  # differences that a group may hold, and its parts
+LABELS = 3  # of each set
+LABEL_BLOCKS = 8  # blocks of signatures for each block of labels
 HEAVY = 4  # elements beyond which a subset gets no heavier
 _SLOTS = 1 << 22
 _COUNTED_BLOCKS = 64
 _BITS = np.uint64(50)
 _U = np.uint64
-_SIGNED = "block int, classes binary, counts binary, signatures binary"
+_SIGNED = "block int, classes binary, counts binary, signatures binary, labels binary"
 
 
 def _shingle_sets(hasher: WordHasher, column: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -149,6 +154,34 @@ def _signatures(elements: np.ndarray, sizes: np.ndarray, percent: int,
     return np.concatenate(found), np.concatenate(owners)
 
 
+def _labels(elements: np.ndarray, sizes: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """32-bit labels of each set, each from its least elements in two random orders; common elements come last."""
+    begin, last = (np.cumsum(sizes) - sizes)[sizes > 0], common[_slots(elements)].astype(_U) << _U(63)
+    least = [np.minimum.reduceat(mix(elements + _U(i + 2)) >> _U(1) | last, begin) for i in range(2 * LABELS)]
+    labels = np.zeros((len(sizes), LABELS), np.uint32)
+    labels[sizes > 0] = np.stack([mix(least[i] + mix(least[i + 1])) >> _U(32) for i in range(0, 2 * LABELS, 2)], 1)
+    return labels
+
+
+def _packets(classes: np.ndarray, signature: np.ndarray, owner: np.ndarray, block: np.ndarray,
+             labels: np.ndarray | None = None) -> pa.RecordBatch:
+    """One row for each block, with the classes that have signatures there."""
+    order = np.sort((block * len(classes) + owner).astype(_U) << _U(32) | (signature & _U(0xFFFFFFFF)))
+    pair = (order >> _U(32)).astype(np.int64)
+    lead = np.flatnonzero(np.diff(pair, prepend=-1))
+    counts = np.diff(np.append(lead, len(pair))).astype(np.int32)
+    block, owner, low = pair[lead] // len(classes), pair[lead] % len(classes), order.astype(np.uint32)
+    cuts = np.flatnonzero(np.diff(block, prepend=-1))
+    ends, places = np.append(cuts[1:], len(lead)), np.append(lead, len(pair))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(block[cuts].astype(np.int32)),
+         pa.array([classes[owner[a:b]].tobytes() for a, b in zip(cuts, ends)], pa.binary()),
+         pa.array([counts[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary()),
+         pa.array([low[places[a]:places[b]].tobytes() for a, b in zip(cuts, ends)], pa.binary()),
+         pa.array([None if labels is None else labels[owner[a:b]].tobytes() for a, b in zip(cuts, ends)], pa.binary())],
+        names=["block", "classes", "counts", "signatures", "labels"])
+
+
 def _describe(n: int):
     """Each text's set size and the hash of its set."""
 
@@ -200,7 +233,7 @@ def _common_slots(docs: DataFrame, rows: int, n: int) -> np.ndarray:
 
 
 def _sign(n: int, percent: int | None, blocks: int, common: np.ndarray | None = None):
-    """Deal the signatures of each chunk's distinct sets to blocks.
+    """Deal the signatures and labels of each chunk's distinct sets to blocks.
 
     Without ``percent``, deal their elements, those of the lower half of the hash range.
     """
@@ -216,28 +249,22 @@ def _sign(n: int, percent: int | None, blocks: int, common: np.ndarray | None =
             first[np.unique(classes, return_index=True)[1]] = True
             elements = elements[np.repeat(first, sizes)]
             classes, sizes = classes[first], sizes[first]
+            labels = None
             if percent is None:
                 signature, owner = mix(elements + _U(1)), np.repeat(np.arange(len(sizes)), sizes)
                 lower = signature >> _U(63) == 0
                 signature, owner = signature[lower] << _U(1), owner[lower]
             else:
                 signature, owner = _signatures(elements, sizes, percent, marks)
+                labels = _labels(elements, sizes, marks)
             if not len(signature):
                 continue
-            block = ((signature >> _U(32)) * _U(blocks) >> _U(32)).astype(np.int64)
-            order = np.sort((block * len(classes) + owner).astype(_U) << _U(32) | (signature & _U(0xFFFFFFFF)))
-            pair = (order >> _U(32)).astype(np.int64)
-            lead = np.flatnonzero(np.diff(pair, prepend=-1))
-            counts = np.diff(np.append(lead, len(pair))).astype(np.int32)
-            block, owner, low = pair[lead] // len(classes), pair[lead] % len(classes), order.astype(np.uint32)
-            cuts = np.flatnonzero(np.diff(block, prepend=-1))
-            ends, places = np.append(cuts[1:], len(lead)), np.append(lead, len(pair))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(block[cuts].astype(np.int32)),
-                 pa.array([classes[owner[a:b]].tobytes() for a, b in zip(cuts, ends)], pa.binary()),
-                 pa.array([counts[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary()),
-                 pa.array([low[places[a]:places[b]].tobytes() for a, b in zip(cuts, ends)], pa.binary())],
-                names=["block", "classes", "counts", "signatures"])
+            yield _packets(classes, signature, owner, ((signature >> _U(32)) * _U(blocks) >> _U(32)).astype(np.int64), labels)
+            if labels is not None:  # they have blocks of their own, after those of the signatures
+                few, signed = -(-blocks // LABEL_BLOCKS), np.unique(owner)
+                for i in range(LABELS):
+                    label = labels[signed, i].astype(_U)
+                    yield _packets(classes, label, signed, blocks + i * few + (label * _U(few) >> _U(32)).astype(np.int64))
 
     return run
 
@@ -260,21 +287,42 @@ def _count_own(table: pa.Table) -> pa.Table:
     return pa.table({"class": pa.array(found), "own": pa.array(times)})
 
 
-def _gather(table: pa.Table) -> pa.Table:
-    """Join all classes that signatures of a block connect to the smallest of them, one row for each class."""
-    classes, lead, size = _by_signature(table)
-    shared = np.repeat(size > 1, size)
-    size = size[size > 1]
-    ids, member = np.unique(classes[shared], return_inverse=True)
-    group, lead = np.arange(len(ids)), np.cumsum(size) - size
-    while len(ids):  # groups grow together until all members of each signature are in one
+def _joined(n: int, member: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The least of the ``n`` places that lists connect each one to; lists of ``size`` follow each other in ``member``."""
+    group, lead = np.arange(n), np.cumsum(size) - size
+    while n:  # groups grow together until all members of each list are in one
         joined = group.copy()
         np.minimum.at(joined, member, np.repeat(np.minimum.reduceat(group[member], lead), size))
         joined = joined[joined]
         if (joined == group).all():
             break
         group = joined
-    apart = np.flatnonzero(group != np.arange(len(ids)))
+    return group
+
+
+def _lists(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places with equal keys, list after list, and the length of each list."""
+    return np.argsort(keys, kind="stable"), np.unique(keys, return_counts=True)[1]
+
+
+def _gather(table: pa.Table) -> pa.Table:
+    """Join all classes that signatures of a block connect to the smallest of them.
+
+    Classes with a label in common are joined in the block of that label, so one
+    row is enough for all of them here.
+    """
+    classes, lead, size = _by_signature(table)
+    shared = np.repeat(size > 1, size)
+    size = size[size > 1]
+    ids, member = np.unique(classes[shared], return_inverse=True)
+    known = np.arange(len(ids))
+    if len(ids) and not table.column("labels").null_count:
+        held, first = np.unique(np.frombuffer(b"".join(table.column("classes").to_pylist()), np.int64), return_index=True)
+        labels = np.frombuffer(b"".join(table.column("labels").to_pylist()), np.uint32).reshape(-1, LABELS)
+        labels = labels[first[np.searchsorted(held, ids)]]
+        known = _joined(len(ids), *map(np.concatenate, zip(*map(_lists, labels.T))))
+    group = _joined(len(ids), *map(np.concatenate, zip((member, size), _lists(known))))
+    apart = np.flatnonzero((known == np.arange(len(ids))) & (group != known))
     return pa.table({"a": pa.array(ids[apart]), "b": pa.array(ids[group[apart]])})
 
 
@@ -431,7 +479,7 @@ def similar_texts(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     texts = (docs.join(_held(members), ["doc_id", "text_key"]).dropDuplicates(["class"])
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .withColumns({"low": F.least("side", "other"), "high": F.greatest("side", "other")})
-             .withColumn("task", F.pmod(F.xxhash64("cluster", "low", "high"), F.lit(4 * blocks))))
+             .withColumn("task", F.pmod(F.xxhash64("cluster", "low", "high"), F.lit(12 * blocks))))
     links = (texts.select("task", "cluster", "low", "high", "side", "class", "text")
              .groupBy("task").applyInArrow(_compare(n, percent), "a long, b long"))
     roots = components(links).toDF("class", "root")
