rolling_day_peaks: shuffle transfers once, by sender

Symptom: Finding each sender's peak wrote 587 MB of shuffle data for 70 MB of transfers (3.8 million rows).
Evidence: Rows were shuffled by time, then twice over by hour, and most senders have so few transfers an hour that their hourly sums, shuffled twice more, were nearly as many as the rows.
Fix: Transfers are dealt to tasks by sender and summed up there. Only senders with too many for one task are still summed up hour by hour; a count per sender finds them, so the input is read three times instead of twice if there are any.
Effect: at 1 GB of input CPU 1041 -> 587 s, shuffle 7.25 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 1.06 GB, longest task 11 -> 17 s, peak JVM execution memory of a task 872 -> 537 MB; at 6 GB of input CPU 6338 -> 2704 s, shuffle 46.48 -> 6.10 GB, spill 0.00 -> 0.00 GB, read 2.13 -> 6.11 GB, longest task 11 -> 21 s, peak JVM execution memory of a task 470 -> 437 MB; with hot keys, at 1 GB of input CPU 848 -> 714 s, shuffle 6.42 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 1.03 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 872 -> 470 MB.

@@ -1,8 +1,8 @@
 """Reviews of a whole transfer table.
 
 Account statements, repeated records, the price of a grace period, peaks of
-sending and ids that look alike.  All sum up in the map tasks first, so a very busy account sends a few
-rows per task through the shuffle, not its transfers.
+sending and ids that look alike.  All but the peaks sum up in the map tasks first, so a very busy account
+sends a few rows per task through the shuffle, not its transfers; the peaks spread these over many tasks.
 """
 
 from __future__ import annotations
@@ -92,27 +92,67 @@ def rolling_peaks(transfers: DataFrame, length: dt.timedelta = dt.timedelta(days
     earliest stretch if several tie.
 
     What a sender sent within ``length`` only changes when a transfer enters or
-    leaves, so it is a running sum over these changes.  That is taken hour by
-    hour, on top of the sums of all earlier hours: no task needs the whole
-    history of a busy sender.
+    leaves, so it is a running sum over these changes.  Transfers are dealt to
+    tasks by sender, which takes one shuffle.  Only those of busy senders are
+    summed up hour by hour instead: no task needs the whole history of one.
     """
-    n = transfers.count()
-    sent = (_in_small_tasks(transfers.select("from_account_id", "timestamp_ms", "amount"), n, "from_account_id", "timestamp_ms")
-            .groupBy("from_account_id", "timestamp_ms").agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("n")))
-    changes = sent.select("from_account_id", F.inline(F.array(
+    sent = (transfers.select("from_account_id", "timestamp_ms", "amount")
+            .where("from_account_id is not null and timestamp_ms is not null"))
+    n_usual, n_busy, senders = _busy_senders(sent)
+    busy = F.col("from_account_id").isin(senders)
+    usual = _in_small_tasks(sent.where(~busy).withColumn("n", F.lit(1).cast("bigint")).repartition("from_account_id"),
+                            2 * n_usual, "from_account_id")
+    peaks = _highest(_so_far(_changes(usual, length), "from_account_id"))
+    return peaks.union(_highest(_within_hours(sent.where(busy), n_busy, length))) if senders else peaks
+
+
+def _busy_senders(sent: DataFrame) -> tuple[int, int, list[str]]:
+    """Senders whose transfers are too many for one task, after the number of transfers of all others and of these.
+
+    That is more than an even share of all for each task, or a tenth of
+    ``TASK_ROWS``, so there are few of them however many senders there are.
+    """
+    tasks = int(sent.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = sent.groupBy("from_account_id").agg(F.count(F.lit(1)).alias("n"))
+    is_busy = F.col("n") > F.least(F.lit(TASK_ROWS / 10), F.col("n_all") / tasks)
+    found = counts.crossJoin(F.broadcast(counts.agg(F.sum("n").alias("n_all")))).agg(
+        F.sum(F.when(is_busy, 0).otherwise(F.col("n"))).alias("n_usual"), F.sum(F.when(is_busy, F.col("n"))).alias("n_busy"),
+        F.collect_list(F.when(is_busy, F.col("from_account_id"))).alias("senders")).first()
+    return found.n_usual or 0, found.n_busy or 0, found.senders
+
+
+def _changes(sent: DataFrame, length: dt.timedelta) -> DataFrame:
+    """What enters a sender's stretch and leaves it ``length`` later: ``from_account_id, at, amount, n, enters``."""
+    return sent.select("from_account_id", F.inline(F.array(
         F.struct(F.col("timestamp_ms").alias("at"), F.col("amount"), F.col("n"), F.lit(True).alias("enters")),
         F.struct((F.col("timestamp_ms") + F.lit(tm.to_ms(length))).alias("at"), (-F.col("amount")).alias("amount"),
                  (-F.col("n")).alias("n"), F.lit(False).alias("enters")))))
-    changes = _in_small_tasks(changes.withColumn("hour", tm.window_start_ms("at", tm.HOUR_MS)), 2 * n, "from_account_id", "hour")
+
+
+def _so_far(changes: DataFrame, *group: str) -> DataFrame:
+    """The sums of all changes of a ``group`` up to each one that enters."""
+    so_far = Window.partitionBy(*group).orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
+    return changes.withColumn("amount", F.sum("amount").over(so_far)).withColumn("n", F.sum("n").over(so_far)).where("enters")
+
+
+def _within_hours(sent: DataFrame, n: int, length: dt.timedelta) -> DataFrame:
+    """The sums of :func:`_so_far` for senders of many transfers, taken in each hour on top of those of all earlier hours."""
+    sums = (_in_small_tasks(sent, n, "from_account_id", "timestamp_ms")
+            .groupBy("from_account_id", "timestamp_ms").agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("n")))
+    changes = _in_small_tasks(_changes(sums, length).withColumn("hour", tm.window_start_ms("at", tm.HOUR_MS)), 2 * n,
+                              "from_account_id", "hour")
     earlier = Window.partitionBy("from_account_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     begun = (changes.groupBy("from_account_id", "hour").agg(F.sum("amount").alias("amount"), F.sum("n").alias("n"))
              .select("from_account_id", "hour", *(F.coalesce(F.sum(x).over(earlier), F.lit(0).cast("bigint")).alias(f"{x}_before")
                                                   for x in ("amount", "n"))))
-    so_far = Window.partitionBy("from_account_id", "hour").orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
-    within = (changes.withColumn("amount", F.sum("amount").over(so_far)).withColumn("n", F.sum("n").over(so_far))
-              .where("enters").join(begun, ["from_account_id", "hour"]))
-    best = F.max(F.struct((F.col("amount") + F.col("amount_before")).alias("amount"), (-F.col("at")).alias("before"),
-                          (F.col("n") + F.col("n_before")).alias("n"))).alias("best")
+    return _so_far(changes, "from_account_id", "hour").join(begun, ["from_account_id", "hour"]).select(
+        "from_account_id", "at", (F.col("amount") + F.col("amount_before")).alias("amount"),
+        (F.col("n") + F.col("n_before")).alias("n"))
+
+
+def _highest(within: DataFrame) -> DataFrame:
+    """The greatest of each sender's sums, the earliest if several tie."""
+    best = F.max(F.struct("amount", (-F.col("at")).alias("before"), "n")).alias("best")
     return within.groupBy("from_account_id").agg(best).select(
         "from_account_id", F.timestamp_millis(-F.col("best.before")).alias("peak_end"),
         F.col("best.amount").alias("peak_amount"), F.col("best.n").alias("n_transfers"))

@@ -94,3 +94,25 @@ def test_rolling_peaks_across_midnight(spark):
     got = {r.from_account_id: (int(r.peak_end.replace(tzinfo=dt.timezone.utc).timestamp() * 1000), r.peak_amount, r.n_transfers)
            for r in reviews.rolling_peaks(rows).collect()}
     assert got == {"a": (25 * hour, 30, 2), "b": (-hour, -5, 1), "c": (5, 2, 2)}
+
+
+def test_rolling_peaks_are_the_same_for_busy_senders_and_leave_out_rows_without_sender_or_time(spark, monkeypatch):
+    hour = 3_600_000
+    sent = [(f"s{i % 9}", i * i % 11 - 2, i * 2 * hour // 3) for i in range(99)]
+    sent += sent[:7] + [("s1", 50, None), (None, 70, hour), ("timeless", 1, None), ("no amount", None, 2 * hour), ("one", 4, -hour)]
+    rows = spark.createDataFrame(sent, "from_account_id string, amount long, timestamp_ms long")
+    want = {("no amount", 2 * hour, None, 1), ("one", -hour, 4, 1)}
+    for sender in (f"s{i}" for i in range(9)):
+        own = [(at, amount) for who, amount, at in sent if who == sender and at is not None]
+        sums = [(sum(a for t, a in own if at - 24 * hour < t <= at), -at, sum(at - 24 * hour < t <= at for t, _ in own)) for at, _ in own]
+        amount, before, n = max(sums)
+        want.add((sender, -before, amount, n))
+    for task_rows in (reviews.TASK_ROWS, 100):  # of 100, more than 10 are too many for one sender
+        monkeypatch.setattr(reviews, "TASK_ROWS", task_rows)
+        got = reviews.rolling_peaks(rows).selectExpr("from_account_id", "unix_millis(peak_end)", "peak_amount", "n_transfers")
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
+
+
+def test_rolling_peaks_take_one_shuffle_unless_senders_are_busy(spark):
+    rows = spark.range(40).selectExpr("concat('s', id) as from_account_id", "id as amount", "id as timestamp_ms")
+    assert reviews.rolling_peaks(rows)._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
