totals_reconciliation: total each window size from the one before

Symptom: Checking window totals against all-time totals read 318 MB of shuffle data for 70 MB of transfers (3.8 million rows).
Evidence: The 10-minute totals were shuffled once and then read three times: for the hourly totals, for the daily ones and for the sums per sender.
Fix: Daily totals are made from hourly ones, and each step carries the sums of the finer totals along, so the totals of each size are read once. Sizes that do not divide each other still start from the finest.
Effect: at 1 GB of input CPU 797 -> 600 s, shuffle 2.27 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 3263 -> 2576 s, shuffle 17.71 -> 13.99 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 3.39 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 681 -> 568 s, shuffle 1.93 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -10,6 +10,7 @@ it, so a hot sender is pre-summed in every map task and never moves as rows.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,22 +44,24 @@ def sender_totals(transfers: DataFrame) -> DataFrame:
 
 
 def window_totals(transfers: DataFrame, size: dt.timedelta = TEN_MINUTES,
-                  ms_col: str = "timestamp_ms") -> DataFrame:
+                  ms_col: str = "timestamp_ms", also: Sequence[str] = ()) -> DataFrame:
     """Total per sender and fixed window; a sender has no row for an empty window.
 
+    Columns named in ``also`` are summed as well and follow the total.
+
     The window is grouped as its start in epoch milliseconds (a bigint key,
     cheaper to hash and sort than a struct) and turned into timestamps after
     the aggregate, on the much smaller result.
     """
     size_ms = tm.to_ms(size)
     return (transfers
-            .select("from_account_id", "amount",
+            .select("from_account_id", "amount", *also,
                     tm.window_start_ms(ms_col, size_ms).alias("_ws"))
             .groupBy("_ws", "from_account_id")
-            .agg(F.sum("amount").alias("total_amount"))
+            .agg(F.sum("amount").alias("total_amount"), *(F.sum(name).alias(name) for name in also))
             .select(F.timestamp_millis("_ws").alias("window_start"),
                     F.timestamp_millis(F.col("_ws") + F.lit(size_ms)).alias("window_end"),
-                    "from_account_id", "total_amount"))
+                    "from_account_id", "total_amount", *also))
 
 
 def reconcile_windows(transfers: DataFrame,
@@ -70,12 +73,11 @@ def reconcile_windows(transfers: DataFrame,
     ``<name>`` column per window size holding the sum of that sender's window
     totals as :func:`window_totals` reports them, and ``consistent``.
 
-    Plan: the rows are reduced once to totals of the finest window, and each
-    coarser size is totalled from those (every size is a multiple of the
-    finest, so a fine window lies in exactly one coarse window).  The window
-    totals of all sizes and the raw amounts are then tagged, unioned and
-    folded by one aggregate per sender — no joins, and every shuffle carries
-    pre-aggregated rows.
+    Plan: the rows are reduced once to totals of the finest window.  Each coarser
+    size is totalled from the one before it, which carries the sums of all finer
+    totals along, so no totals are read twice.  The last totals and the raw
+    amounts are then unioned and folded by one aggregate per sender — no joins,
+    and every shuffle carries pre-aggregated rows.
     """
     sizes = sizes or {"ten_minute_sum": dt.timedelta(minutes=10),
                       "hourly_sum": dt.timedelta(hours=1),
@@ -84,20 +86,36 @@ def reconcile_windows(transfers: DataFrame,
     finest = min(sizes_ms.values())
     if any(ms % finest for ms in sizes_ms.values()):
         raise ValueError("every window size must be a multiple of the smallest one")
-    fine = (window_totals(transfers, finest, ms_col)
-            .select("from_account_id", F.col("total_amount").alias("amount"),
-                    F.unix_millis("window_start").alias("timestamp_ms")))
-    tagged = transfers.select("from_account_id", "amount", F.lit("all_time_total").alias("_of"))
-    for name, size_ms in sizes_ms.items():
-        windows = fine if size_ms == finest else window_totals(fine, size_ms).select(
-            "from_account_id", F.col("total_amount").alias("amount"))
-        tagged = tagged.unionByName(
-            windows.select("from_account_id", "amount", F.lit(name).alias("_of")))
+    fine = window_totals(transfers, finest, ms_col)
+    rows = transfers.select("from_account_id", F.col("amount").alias("all_time_total"))
+    for chain in _chains(sizes_ms):
+        windows = fine
+        for i, name in enumerate(chain):
+            if sizes_ms[name] > finest:
+                finer = chain[:max(0, i - 1)]
+                windows = window_totals(
+                    windows.select("from_account_id", F.col("total_amount").alias("amount"),
+                                   F.unix_millis("window_start").alias("timestamp_ms"), *finer), sizes_ms[name], also=finer)
+                # A total is the sum of those just before it.
+                windows = windows.withColumns({x: F.col("total_amount") for x in chain[:i][-1:]})
+        rows = rows.unionByName(windows.select("from_account_id", *chain[:-1], F.col("total_amount").alias(chain[-1])),
+                                allowMissingColumns=True)
     names = ["all_time_total", *sizes_ms]
-    out = (tagged.groupBy("from_account_id")
-           .agg(*[F.sum(F.when(F.col("_of") == name, F.col("amount"))).alias(name)
-                  for name in names]))
+    out = rows.groupBy("from_account_id").agg(*[F.sum(name).alias(name) for name in names])
     same = F.lit(True)
     for name in sizes_ms:
         same = same & F.coalesce(F.col(name) == F.col("all_time_total"), F.lit(False))
     return out.select("from_account_id", *names, same.alias("consistent"))
+
+
+def _chains(sizes_ms: dict[str, int]) -> list[list[str]]:
+    """The names of sizes, from small to large, in lists in which each size divides the next."""
+    chains: list[list[str]] = []
+    for name in sorted(sizes_ms, key=sizes_ms.get):
+        for chain in chains:
+            if sizes_ms[name] > sizes_ms[chain[-1]] and sizes_ms[name] % sizes_ms[chain[-1]] == 0:
+                chain.append(name)
+                break
+        else:
+            chains.append([name])
+    return chains

@@ -68,6 +68,11 @@ def test_reconciliation_folds_a_union_without_joins(transfers, capsys):
     assert scans and all(s <= {"from_account_id", "amount", "timestamp_ms"} for s in scans), scans
 
 
+def test_reconciliation_shuffles_the_totals_of_each_size_once(transfers, capsys):
+    plan = _plan(totals.reconcile_windows(transfers), capsys)
+    assert len(_exchanges(plan)) == 4, plan  # three sizes and the sums per sender
+
+
 def _read_schema_fields(plan: str) -> list[set[str]]:
     """Distinct column sets read by the scans of ``plan``."""
     found = []

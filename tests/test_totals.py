@@ -100,6 +100,16 @@ def test_reconciliation_is_consistent(spark):
     assert got == {"s": (3, 3, 3, 3, True), "t": (0, 0, 0, 0, True)}
 
 
+def test_reconciliation_of_sizes_that_do_not_divide_each_other_and_of_odd_rows(spark):
+    minute = 60_000
+    sent = [("s", i, i * 7 * minute) for i in range(40)] + [("s", 4, None), ("t", None, 5), (None, 3, 9 * minute), (None, 3, 9 * minute)]
+    rows = spark.createDataFrame(sent, "from_account_id string, amount long, timestamp_ms long")
+    sizes = {"c": 30, "a": 10, "b": 20, "same": 10, "d": 120}
+    got = totals.reconcile_windows(rows, {name: dt.timedelta(minutes=m) for name, m in sizes.items()})
+    assert got.columns == ["from_account_id", "all_time_total", *sizes, "consistent"]
+    assert set(map(tuple, got.collect())) == {("s", *[784] * 6, True), ("t", *[None] * 6, False), (None, *[6] * 6, True)}
+
+
 def test_peaks_of_more_transfers_are_found_in_more_tasks(spark, monkeypatch):
     sent = spark.range(200).selectExpr("'a' as from_account_id", "id * 3600000 as timestamp_ms", "id % 7 as amount")
     usual = reviews.rolling_peaks(sent).collect()
